@@ -64,6 +64,8 @@ TEAM_BOXSCORES = (
     + [(f"{name}_opp", kind) for name, kind in TEAM_FIGURES]
     + [("poss", "double"), ("poss_opp", "double"), ("ortg", "double"),
        ("drtg", "double"), ("net_rtg", "double")]
+    # Written by the team box-score load; older stored rows read them as NULL.
+    + [("opp_team_id", "bigint"), ("win_flg", "boolean")]
 )
 
 # bad_gameids: reject log of games whose page could not be loaded into a table.

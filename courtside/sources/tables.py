@@ -84,8 +84,8 @@ class Warehouse:
                 if (m := _SEGMENT.match(s.getPath().getName()))]
         return max(used, default=-1) + 1
 
-    def _live_paths(self, name: str) -> list[str]:
-        segments = self._segments(name)
+    def _live_paths(self, name: str, before: int | None = None) -> list[str]:
+        segments = [s for s in self._segments(name) if before is None or s[0] < before]
         replaces = [i for i, (_, kind, _) in enumerate(segments) if kind == "replace"]
         if replaces:
             return [p for _, _, p in segments[replaces[-1]:]]
@@ -95,12 +95,16 @@ class Warehouse:
         return paths
 
     # -- public -------------------------------------------------------------
-    def has(self, name: str) -> bool:
-        return bool(self._live_paths(name))
+    def has(self, name: str, before: int | None = None) -> bool:
+        return bool(self._live_paths(name, before))
 
-    def read(self, name: str, columns: list[tuple[str, str]] | None = None) -> DataFrame:
-        """The table's current rows; an empty frame of ``columns`` if it has none yet."""
-        paths = self._live_paths(name)
+    def read(self, name: str, columns: list[tuple[str, str]] | None = None,
+             before: int | None = None) -> DataFrame:
+        """The table's current rows; an empty frame of ``columns`` if it has none yet.
+
+        ``before`` reads the table as it was before segment ``before`` (a
+        re-run of that segment's batch must not read its own output)."""
+        paths = self._live_paths(name, before)
         if not paths:
             if columns is None:
                 raise FileNotFoundError(f"table {name} has no data in {self.root}")
