@@ -35,9 +35,7 @@ def staged_player_sums(lines: DataFrame, context: DataFrame) -> DataFrame:
     """Player sums and means joined to the team context, with the keep filter
     (attempts, free throws, turnovers and minutes above zero, and a positive
     assist-share denominator) applied."""
-    aggs: list[Column] = [F.max("player").alias("player"),
-                          F.max("team_abbr").alias("line_abbr"),
-                          F.count(F.lit(1)).alias("gp")]
+    aggs: list[Column] = [F.count(F.lit(1)).alias("gp")]
     for c in LINE_COUNTS:
         aggs += [F.sum(c).alias(f"s_{c}"), F.avg(c).alias(f"m_{c}")]
     players = lines.groupBy(*PLAYER_KEYS).agg(*aggs)
@@ -50,6 +48,18 @@ def staged_player_sums(lines: DataFrame, context: DataFrame) -> DataFrame:
     return staged.where(keep)
 
 
+def player_names(lines: DataFrame) -> DataFrame:
+    """(player_id, player): one of each player's written names.  Distinct
+    (id, name) pairs collapse on the map side (a player keeps one name over
+    many games), so only a few rows per player reach the shuffle."""
+    return (lines.select("player_id", "player").where(F.col("player").isNotNull()).distinct()
+            .groupBy("player_id").agg(F.max("player").alias("player")))
+
+
+def with_names(staged: DataFrame, names: DataFrame) -> DataFrame:
+    return staged.join(names, "player_id", "left")
+
+
 def _s(c: str) -> Column:
     return dbl(F.col(f"s_{c}"))
 
@@ -134,7 +144,7 @@ def player_season_stats(staged: DataFrame) -> DataFrame:
     """All 55 columns of a player season row, load timestamp last."""
     shares = share_columns()
     return staged.select(
-        "player", "player_id", F.col("t_team").alias("team"),
+        "player", "player_id", "team",
         F.col("t_team_abbr").alias("team_abbr"), "team_id", "season",
         F.col("segment").alias("game_type"),
         *total_columns(), *per40_columns(), *shooting_columns(),

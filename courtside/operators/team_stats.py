@@ -52,14 +52,25 @@ def team_game_rows(team_box: DataFrame, segments: DataFrame, minutes: DataFrame,
     rows = team_box.where(F.col("team_id").isNotNull()).distinct()
     rows = rows.join(minutes.select("game_id", "team_id", F.col("mp").alias("team_mp")),
                      ["game_id", "team_id"], "left")
-    rows = rows.join(segments, "game_id")
-    team_name = (F.when(F.col("home_team_id") == F.col("team_id"), F.col("home_team"))
-                 .when(F.col("away_team_id") == F.col("team_id"), F.col("away_team")))
+    rows = rows.join(segments.select("game_id", "season", "segment"), "game_id")
     return rows.select(
         "game_id", "team_id",
         canonical_abbr(F.col("team_abbr"), aliases).alias("team_abbr"),
-        "season", "segment", team_name.alias("team"), "team_mp",
-        *BOTH_SIDES)
+        "season", "segment", "team_mp", *BOTH_SIDES)
+
+
+def team_names(segments: DataFrame) -> DataFrame:
+    """(team_id, season, segment, team): a team's display name in a season segment,
+    read from the games (home or away side).  Kept apart from the sums so the big
+    aggregation holds only fixed-width buffers (a hash aggregation); this one is
+    over two rows per game and is reduced on the map side."""
+    sides = F.explode(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team").alias("team")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team").alias("team"))))
+    named = segments.select("season", "segment", sides.alias("s")).select(
+        "s.team_id", "season", "segment", "s.team")
+    return (named.where(F.col("team_id").isNotNull() & F.col("team").isNotNull())
+            .groupBy(*SEASON_KEYS).agg(F.max("team").alias("team")))
 
 
 def staged_team_sums(rows: DataFrame) -> DataFrame:
@@ -69,7 +80,6 @@ def staged_team_sums(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("gp"),
         F.sum(F.when(F.col("pts") > F.col("pts_opp"), 1).otherwise(0)).alias("wins"),
         F.sum(F.when(F.col("pts") < F.col("pts_opp"), 1).otherwise(0)).alias("losses"),
-        F.max("team").alias("team"),
         F.sum("team_mp").alias("mp"),
     ]
     for c in BOTH_SIDES:
@@ -183,9 +193,10 @@ def team_four_factors(staged: DataFrame) -> DataFrame:
     return kept(staged).select(*key_columns(), *four_factor_columns())
 
 
-def team_season_stats(staged: DataFrame) -> DataFrame:
-    """All 68 columns of a team season row, load timestamp last."""
-    return kept(staged).select(
+def team_season_stats(staged: DataFrame, names: DataFrame) -> DataFrame:
+    """All 68 columns of a team season row, load timestamp last; ``names`` is
+    :func:`team_names` (one small row per team season segment)."""
+    return kept(staged).join(names, SEASON_KEYS, "left").select(
         "team", "team_abbr", "team_id", "season", F.col("segment").alias("game_type"),
         *record_columns(), *box_average_columns(), *efficiency_columns(),
         *four_factor_columns(), F.current_timestamp().alias("last_update_dts"))
@@ -201,11 +212,11 @@ def team_context(staged: DataFrame) -> DataFrame:
     per-game means, gp, mp and poss.  When a team wrote two abbreviations in
     one season, their kept rows are combined into one."""
     aggs = [F.sum("gp").alias("t_gp"), F.sum("mp").alias("t_mp"), F.max("poss").alias("t_poss"),
-            F.max("team").alias("t_team"), F.max("team_abbr").alias("t_team_abbr")]
+            F.max("team_abbr").alias("t_team_abbr")]
     for c in CONTEXT_COUNTS:
         aggs += [F.sum(f"s_{c}").alias(f"s_{c}"), F.sum(f"n_{c}").alias(f"n_{c}")]
     ctx = kept(staged).groupBy(*SEASON_KEYS).agg(*aggs)
     means = [_mean(c).alias(f"t_{c}") for c in CONTEXT_COUNTS]
-    out = ctx.select(*SEASON_KEYS, "t_gp", "t_mp", "t_poss", "t_team", "t_team_abbr", *means)
+    out = ctx.select(*SEASON_KEYS, "t_gp", "t_mp", "t_poss", "t_team_abbr", *means)
     return (out.withColumn("t_reb", F.col("t_oreb") + F.col("t_dreb"))
             .withColumn("t_reb_opp", F.col("t_oreb_opp") + F.col("t_dreb_opp")))

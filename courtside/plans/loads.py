@@ -92,9 +92,12 @@ def rebuild_season_stats(warehouse: Warehouse, aliases: dict[str, str] | None =
     inputs = SeasonInputs(warehouse.read(GAMES), warehouse.read(TEAMS),
                           warehouse.read(PLAYERS), aliases)
     staged = inputs.team_staged().checkpoint()
-    warehouse.replace(TS.team_season_stats(staged), TEAM_STATS)
-    lines = P.played_lines(inputs.player_box, inputs.segments())
+    names = inputs.team_names()
+    warehouse.replace(TS.team_season_stats(staged, names), TEAM_STATS)
+    lines = inputs.lines()
     players = P.staged_player_sums(lines, TS.team_context(staged))
+    players = P.with_names(players, P.player_names(lines))
+    players = players.join(names, ["team_id", "season", "segment"], "left")
     warehouse.replace(P.player_season_stats(players), PLAYER_STATS)
 
 

@@ -44,9 +44,19 @@ class SeasonInputs:
         rows = TS.team_game_rows(self.team_box, self.segments(), self.minutes(), self.aliases)
         return TS.staged_team_sums(rows)
 
+    def team_names(self) -> DataFrame:
+        return TS.team_names(self.segments())
+
+    def lines(self) -> DataFrame:
+        return P.played_lines(self.player_box, self.segments())
+
     def player_staged(self) -> DataFrame:
-        lines = P.played_lines(self.player_box, self.segments())
-        return P.staged_player_sums(lines, TS.team_context(self.team_staged()))
+        return P.staged_player_sums(self.lines(), TS.team_context(self.team_staged()))
+
+    def named_player_staged(self) -> DataFrame:
+        """Player sums with the player's name and the team's name."""
+        staged = P.with_names(self.player_staged(), P.player_names(self.lines()))
+        return staged.join(self.team_names(), ["team_id", "season", "segment"], "left")
 
 
 def _inputs(spark: SparkSession, folder: str) -> SeasonInputs:
@@ -106,14 +116,17 @@ def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_season_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The full 68-column team season table (record, averages, ratings, factors)."""
-    return TS.team_season_stats(_inputs(spark, folder).team_staged())
+    inputs = _inputs(spark, folder)
+    return TS.team_season_stats(inputs.team_staged(), inputs.team_names())
 
 
 # -- player season ------------------------------------------------------------
 
 def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Games, minutes, per-game averages and shooting per player season segment."""
-    return P.player_season_totals(_inputs(spark, folder).player_staged())
+    inputs = _inputs(spark, folder)
+    return P.player_season_totals(P.with_names(inputs.player_staged(),
+                                               P.player_names(inputs.lines())))
 
 
 def player_per40_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,4 +146,4 @@ def player_advanced_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_season_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The full 55-column player season table."""
-    return P.player_season_stats(_inputs(spark, folder).player_staged())
+    return P.player_season_stats(_inputs(spark, folder).named_player_staged())

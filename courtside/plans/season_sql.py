@@ -193,17 +193,19 @@ lines AS (
   FROM (SELECT DISTINCT * FROM player_boxscores) pb JOIN seg ON seg.game_id = pb.game_id
   WHERE pb.dnp_reason IS NULL AND pb.player_id IS NOT NULL
 ),
+names AS (SELECT player_id, max(player) AS player FROM lines GROUP BY player_id),
 players AS (
-  SELECT l.player_id, l.team_id, l.season, l.segment, max(l.player) AS player, count(*) AS gp,
+  SELECT l.player_id, l.team_id, l.season, l.segment, count(*) AS gp,
     {_PSUMS}
   FROM lines l GROUP BY l.player_id, l.team_id, l.season, l.segment
 ),
 pj AS (
-  SELECT p.*, c.* EXCLUDE (team_id, season, segment),
+  SELECT p.*, n.player, c.* EXCLUDE (team_id, season, segment),
     c.t_oreb + c.t_dreb AS t_reb, c.t_oreb_opp + c.t_dreb_opp AS t_reb_opp,
     CAST(p.s_mp AS DOUBLE) / nullif(CAST(c.t_mp AS DOUBLE) / 5.0, 0) AS share
   FROM players p JOIN ctx c
     ON c.team_id = p.team_id AND c.season = p.season AND c.segment = p.segment
+  LEFT JOIN names n ON n.player_id = p.player_id
 ),
 pstaged AS (
   SELECT *, share * t_fgm * CAST(t_gp AS DOUBLE) - CAST(s_fgm AS DOUBLE) AS ast_den FROM pj
