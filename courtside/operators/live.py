@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import NCAA_GROUP
 from courtside.operators import scoreboard as SB
 
 IN_PROGRESS = "In Progress"
@@ -32,19 +33,19 @@ def snapshot_key() -> Column:
     return F.struct(F.col("snapshot_ts"), F.col("received_ts"))
 
 
-def live_events(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot row and event, with the live game fields."""
+def live_events(snapshots: DataFrame, group_num: int = NCAA_GROUP) -> DataFrame:
+    """One row per snapshot row and event: the 49 realtime columns (the 45
+    scoreboard columns, win probabilities, clock, period) with the snapshot's
+    times and the event's position.  The live page carries no group, so its
+    games take ``group_num`` (by default the NCAA tournament group) and the
+    snapshot's date."""
     parsed = SB.parse_pages(snapshots.select("snapshot_ts", "received_ts", "html"))
     events = SB.page_events(parsed)
     ev = F.col("ev")
-    side = {**SB.side_columns(ev, 0, "home_team"), **SB.side_columns(ev, 1, "away_team")}
     return events.select(
         "snapshot_ts", "received_ts", "ev_pos",
-        ev["id"].try_cast("bigint").alias("game_id"),
-        ev["status"]["type"]["description"].alias("status"),
+        *SB.game_columns(ev, F.to_date("snapshot_ts"), F.lit(group_num)),
         *SB.live_columns(ev),
-        *SB.named(side, ["home_team_abbr", "away_team_abbr", "home_team_score", "away_team_score",
-                         "home_team_rank_seed", "away_team_rank_seed"]),
     )
 
 

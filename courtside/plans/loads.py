@@ -93,12 +93,12 @@ def rebuild_season_stats(warehouse: Warehouse, aliases: dict[str, str] | None =
                           warehouse.read(PLAYERS), aliases)
     staged = inputs.team_staged().checkpoint()
     names = inputs.team_names()
-    warehouse.replace(TS.team_season_stats(staged, names), TEAM_STATS)
+    warehouse.replace(TS.team_season_stats(staged, names), TEAM_STATS, partition_by=["season"])
     lines = inputs.lines()
     players = P.staged_player_sums(lines, TS.team_context(staged))
     players = P.with_names(players, P.player_names(lines))
     players = players.join(names, ["team_id", "season", "segment"], "left")
-    warehouse.replace(P.player_season_stats(players), PLAYER_STATS)
+    warehouse.replace(P.player_season_stats(players), PLAYER_STATS, partition_by=["season"])
 
 
 def nightly_refresh(warehouse: Warehouse, scoreboard_pages: DataFrame, player_pages: DataFrame,

@@ -68,6 +68,13 @@ TEAM_BOXSCORES = (
     + [("opp_team_id", "bigint"), ("win_flg", "boolean")]
 )
 
+# game_summaries_realtime: the games of one live snapshot, the 45 scoreboard
+# columns plus the live fields.
+GAME_SUMMARIES_REALTIME = [c for c in GAME_SUMMARIES if c[0] != "load_ts"] + [
+    ("home_team_win_pct", "double"), ("away_team_win_pct", "double"),
+    ("display_clock", "string"), ("period", "int"),
+]
+
 # bad_gameids: reject log of games whose page could not be loaded into a table.
 BAD_GAMEIDS = [("game_id", "bigint"), ("table_name", "string")]
 

@@ -117,19 +117,26 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> str:
         return self._write(df, name, "append")
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's new content.
 
         ``df`` may read the table itself: the new segment is written beside the
-        old ones, which stay readable until the write commits.
+        old ones, which stay readable until the write commits.  ``partition_by``
+        lays the segment out in folders by those columns, so readers that
+        filter on them prune whole folders.
         """
-        return self._write(df, name, "replace")
+        return self._write(df, name, "replace", partition_by)
 
-    def write_segment(self, df: DataFrame, name: str, kind: str, index: int) -> str:
+    def write_segment(self, df: DataFrame, name: str, kind: str, index: int,
+                      partition_by: list[str] | None = None) -> str:
         """Write segment ``index`` (re-running the same index overwrites it)."""
         path = f"{self.root}/{name}/{index:09d}.{kind}"
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
-    def _write(self, df: DataFrame, name: str, kind: str) -> str:
-        return self.write_segment(df, name, kind, self._next_index(name))
+    def _write(self, df: DataFrame, name: str, kind: str,
+               partition_by: list[str] | None = None) -> str:
+        return self.write_segment(df, name, kind, self._next_index(name), partition_by)

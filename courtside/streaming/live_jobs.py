@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside import schemas
 from courtside.operators import live as L
 from courtside.sources.tables import Warehouse
 
@@ -31,14 +32,10 @@ ALERT_WATERMARK = "1 day"
 LIVE_GAMES_TABLE = "live_games"
 LIVE_STATE_TABLE = "live_state"
 
-# Stored live rows keep received_ts (to order ties) beside the reported columns.
-STORED_LIVE_COLUMNS = [("game_id", "bigint"), ("snapshot_ts", "timestamp"),
-                       ("received_ts", "timestamp"), ("status", "string"), ("period", "int"),
-                       ("display_clock", "string"), ("home_team_abbr", "string"),
-                       ("away_team_abbr", "string"), ("home_team_score", "int"),
-                       ("away_team_score", "int"), ("home_team_rank_seed", "int"),
-                       ("away_team_rank_seed", "int"), ("home_team_win_pct", "double"),
-                       ("away_team_win_pct", "double")]
+# Stored live rows: the realtime table's 49 columns with the snapshot's times
+# (received_ts orders snapshots taken at the same time).
+STORED_LIVE_COLUMNS = ([("snapshot_ts", "timestamp"), ("received_ts", "timestamp")]
+                       + schemas.GAME_SUMMARIES_REALTIME)
 _STORED = [c for c, _ in STORED_LIVE_COLUMNS]
 
 
@@ -129,6 +126,13 @@ def read_live_games(warehouse: Warehouse) -> DataFrame:
             .where(F.col("game_id").isNotNull()).select(*L.LIVE_GAME_COLUMNS))
 
 
+def read_realtime_table(warehouse: Warehouse) -> DataFrame:
+    """The current live-games table with all 49 realtime columns and its snapshot time."""
+    return (warehouse.read(LIVE_GAMES_TABLE, STORED_LIVE_COLUMNS)
+            .where(F.col("game_id").isNotNull())
+            .select("snapshot_ts", *[c for c, _ in schemas.GAME_SUMMARIES_REALTIME]))
+
+
 def read_live_state(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LIVE_STATE_TABLE, STORED_LIVE_COLUMNS).select(
         "game_id", "snapshot_ts", "status", "period", "display_clock", "home_team_score",

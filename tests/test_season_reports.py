@@ -26,3 +26,22 @@ CASES = [
 def test_report_matches_sql(spark, tables_dir, scale, name, sql):
     folder = tables_dir(scale)
     assert_same(getattr(R, name)(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_team_season_laws(spark, tables_dir, scale):
+    rows = R.team_season_record(spark, tables_dir(scale)).collect()
+    keys = [(r["team_id"], r["team_abbr"], r["season"], r["game_type"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    gp = {k: r["gp"] for k, r in zip(keys, rows)}
+    for (tid, abbr, season, seg), r in zip(keys, rows):
+        assert r["wins"] + r["losses"] <= r["gp"]
+        if seg != "All" and (tid, abbr, season, "All") in gp:
+            assert gp[(tid, abbr, season, "All")] >= r["gp"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_player_keys_unique(spark, tables_dir, scale):
+    rows = R.player_season_stats(spark, tables_dir(scale)).collect()
+    keys = [(r["player_id"], r["team_id"], r["season"], r["game_type"]) for r in rows]
+    assert len(keys) == len(set(keys)) and len(rows[0]) == 55
