@@ -25,9 +25,14 @@ PLAYER_KEYS = ["player_id", "team_id", "season", "segment"]
 
 
 def played_lines(player_box: DataFrame, segments: DataFrame) -> DataFrame:
-    """Distinct played lines with a player id, once per segment of their game."""
+    """Distinct played lines with a player and team id, once per segment of their game.
+
+    The filter names every condition the later joins would infer, so the
+    season sums and the name lookup build the same distinct-lines exchange and
+    adaptive execution reuses it instead of shuffling the lines twice."""
     lines = (player_box.distinct()
-             .where(F.col("dnp_reason").isNull() & F.col("player_id").isNotNull()))
+             .where(F.col("dnp_reason").isNull() & F.col("player_id").isNotNull()
+                    & F.col("team_id").isNotNull() & F.col("game_id").isNotNull()))
     return lines.join(segments.select("game_id", "season", "segment"), "game_id")
 
 
@@ -52,7 +57,7 @@ def player_names(lines: DataFrame) -> DataFrame:
     """(player_id, player): one of each player's written names.  Distinct
     (id, name) pairs collapse on the map side (a player keeps one name over
     many games), so only a few rows per player reach the shuffle."""
-    return (lines.select("player_id", "player").where(F.col("player").isNotNull()).distinct()
+    return (lines.select("player_id", "player").distinct()
             .groupBy("player_id").agg(F.max("player").alias("player")))
 
 

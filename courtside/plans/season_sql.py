@@ -191,7 +191,7 @@ ctx AS (
 lines AS (
   SELECT pb.*, seg.season, seg.segment
   FROM (SELECT DISTINCT * FROM player_boxscores) pb JOIN seg ON seg.game_id = pb.game_id
-  WHERE pb.dnp_reason IS NULL AND pb.player_id IS NOT NULL
+  WHERE pb.dnp_reason IS NULL AND pb.player_id IS NOT NULL AND pb.team_id IS NOT NULL
 ),
 names AS (SELECT player_id, max(player) AS player FROM lines GROUP BY player_id),
 players AS (
