@@ -24,16 +24,27 @@ PER40_COUNTS = ["pts", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
 PLAYER_KEYS = ["player_id", "team_id", "season", "segment"]
 
 
-def played_lines(player_box: DataFrame, segments: DataFrame) -> DataFrame:
-    """Distinct played lines with a player and team id, once per segment of their game.
+def played() -> Column:
+    """A played line with a known player: no did-not-play reason and a player id
+    (never NULL itself, so its negation is exact)."""
+    return F.col("dnp_reason").isNull() & F.col("player_id").isNotNull()
+
+
+def played_rows(player_box: DataFrame) -> DataFrame:
+    """Distinct played lines with a player and team id, before any join.
 
     The filter names every condition the later joins would infer, so the
-    season sums and the name lookup build the same distinct-lines exchange and
-    adaptive execution reuses it instead of shuffling the lines twice."""
-    lines = (player_box.distinct()
-             .where(F.col("dnp_reason").isNull() & F.col("player_id").isNotNull()
-                    & F.col("team_id").isNotNull() & F.col("game_id").isNotNull()))
-    return lines.join(segments.select("game_id", "season", "segment"), "game_id")
+    season sums, the name lookup and the team minutes all build the same
+    distinct-lines exchange and adaptive execution shuffles the lines once."""
+    return (player_box.distinct()
+            .where(played() & F.col("team_id").isNotNull()
+                   & F.col("game_id").isNotNull()))
+
+
+def played_lines(player_box: DataFrame, segments: DataFrame) -> DataFrame:
+    """Distinct played lines, once per segment of their game."""
+    return played_rows(player_box).join(segments.select("game_id", "season", "segment"),
+                                        "game_id")
 
 
 def staged_player_sums(lines: DataFrame, context: DataFrame) -> DataFrame:

@@ -45,3 +45,41 @@ def test_player_keys_unique(spark, tables_dir, scale):
     rows = R.player_season_stats(spark, tables_dir(scale)).collect()
     keys = [(r["player_id"], r["team_id"], r["season"], r["game_type"]) for r in rows]
     assert len(keys) == len(set(keys)) and len(rows[0]) == 55
+
+
+def test_team_minutes_edge_rows(spark):
+    """Minutes per game and team against a plain-Python count over built rows."""
+    from courtside import schemas
+    from courtside.operators.team_stats import team_minutes
+
+    names = [c for c, _ in schemas.PLAYER_BOXSCORES]
+
+    def row(game, pid, team, mp, dnp=None, name="A"):
+        r = dict.fromkeys(names)
+        r.update(game_id=game, player=name, player_id=pid, team_abbr="X", team_id=team,
+                 starter_flg=False, mp=mp, pts=None if mp is None else 2, dnp_reason=dnp)
+        return tuple(r[c] for c in names)
+
+    rows = [
+        row(1, 10, 5, 30), row(1, 10, 5, 30),            # exact repeat counts once
+        row(1, 11, 5, 20, name="B "), row(1, 11, 5, 20, name="b"),  # differ in name only
+        row(1, None, 5, 7),                               # minutes without a player id
+        row(1, 12, 5, None, dnp="DNP-COACH'S DECISION"),
+        row(2, 20, 6, None, dnp="DNP-INJURY"),            # a team with no minutes at all
+        row(2, 21, None, 15),                              # no team id: left out
+        row(3, 30, 7, None),                               # played row lacking minutes
+    ]
+    df = spark.createDataFrame(rows, schemas.ddl(schemas.PLAYER_BOXSCORES))
+    got = {(r["game_id"], r["team_id"]): (r["mp"], r["players"])
+           for r in team_minutes(df).collect()}
+
+    expected = {}
+    for r in set(rows):
+        d = dict(zip(names, r))
+        if d["team_id"] is None:
+            continue
+        mp, n = expected.get((d["game_id"], d["team_id"]), (None, 0))
+        if d["mp"] is not None:
+            mp, n = (mp or 0) + d["mp"], n + 1
+        expected[(d["game_id"], d["team_id"])] = (mp, n)
+    assert got == expected == {(1, 5): (77, 4), (2, 6): (None, 0), (3, 7): (None, 0)}
