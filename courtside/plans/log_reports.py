@@ -1,4 +1,4 @@
-"""Game-log reports over a folder of stored tables: each takes a session and the
+"""Game-log and schedule reports over a folder of stored tables: each takes a session and the
 folder holding ``game_summaries``, ``team_boxscores`` and ``player_boxscores``."""
 
 from __future__ import annotations
@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import game_logs as GL
+from courtside.operators import schedule as SC
 from courtside.operators.team_stats import DEFAULT_ALIASES
 from courtside.sources.tables import read_table
 
@@ -20,3 +21,13 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's played lines of final games with running season averages."""
     return GL.player_game_log(read_table(spark, folder, "player_boxscores"),
                               read_table(spark, folder, "game_summaries"))
+
+
+def final_upsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Final games won by a team ranked at least four places lower, or unranked."""
+    return SC.final_upsets(read_table(spark, folder, "game_summaries"))
+
+
+def team_schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Win share, opponents' and opponents' opponents' win share, and their index."""
+    return SC.team_schedule_strength(team_game_log(spark, folder))

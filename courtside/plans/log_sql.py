@@ -1,34 +1,38 @@
-"""The game-log reports written as plain SQL (DuckDB dialect).
+"""The game-log and schedule reports written as plain SQL (DuckDB dialect).
 
-A second, independent statement of what the logs return: running figures are
-sums over every row of the same key dated on or before the row's date, written
-here as a correlated self-join rather than the per-day window the Spark plan
-uses.  The tests compare both row by row.
+A second, independent statement of what the reports return: running figures
+are sums over every row of the same key dated on or before the row's date,
+written here as a correlated self-join rather than the per-day window the
+Spark plan uses.  The tests compare both row by row.
 """
 
-# One row per game: 'Final' first, then a tournament row, then the newest load;
-# rows still tied are broken by the carried columns in order, largest first
-# (NULL lowest), the order a max over (preference, columns...) gives.
-_CANONICAL = """
+
+def _canonical(carried: list[str]) -> str:
+    """One row per game: 'Final' first, then a tournament row, then the newest
+    load; rows still tied are broken by the carried columns in order, largest
+    first (NULL lowest), the order a max over (preference, columns...) gives."""
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in carried)
+    return f"""
 canon AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY game_id
       ORDER BY coalesce(status = 'Final', false) DESC, (postseason_tourney IS NOT NULL) DESC,
-               load_ts DESC NULLS LAST, status DESC NULLS LAST, season DESC NULLS LAST,
-               date DESC NULLS LAST, game_type DESC NULLS LAST,
-               conference_game_flg DESC NULLS LAST, postseason_tourney DESC NULLS LAST,
-               home_team_id DESC NULLS LAST, away_team_id DESC NULLS LAST) AS rn
+               load_ts DESC NULLS LAST, {ties}) AS rn
     FROM game_summaries) WHERE rn = 1
 )"""
 
-_FINAL = _CANONICAL + """,
+
+_LOG_GAME_COLUMNS = ["status", "season", "date", "game_type", "conference_game_flg",
+                     "postseason_tourney", "load_ts", "home_team_id", "away_team_id"]
+
+_FINAL = _canonical(_LOG_GAME_COLUMNS) + """,
 fg AS (
   SELECT game_id, season, date, game_type, conference_game_flg, home_team_id, away_team_id
   FROM canon WHERE status = 'Final'
 )"""
 
-TEAM_GAME_LOG_SQL = f"""WITH {_FINAL},
+_TEAM_LOG = """
 log AS (
   SELECT tb.team_id,
          CASE WHEN tb.team_abbr = 'EKY' THEN 'EKU' ELSE tb.team_abbr END AS team_abbr,
@@ -42,7 +46,9 @@ log AS (
          tb.poss, tb.ortg, tb.drtg, tb.net_rtg
   FROM (SELECT DISTINCT * FROM team_boxscores WHERE team_id IS NOT NULL) tb
   JOIN fg ON fg.game_id = tb.game_id
-)
+)"""
+
+TEAM_GAME_LOG_SQL = f"""WITH {_FINAL},{_TEAM_LOG}
 SELECT l.*,
   CASE WHEN l.date IS NOT NULL THEN
     (SELECT count(*) FROM log p WHERE p.team_id = l.team_id AND p.season = l.season
@@ -86,3 +92,58 @@ FROM log LEFT JOIN run
   ON run.player_id = log.player_id AND run.team_id = log.team_id AND run.season = log.season
  AND run.date = log.date
 """
+
+_UPSET_GAME_COLUMNS = ["status", "season", "date", "game_type", "postseason_tourney", "load_ts",
+                       "home_team", "away_team", "home_team_id", "away_team_id",
+                       "home_team_score", "away_team_score",
+                       "home_team_rank_seed", "away_team_rank_seed"]
+
+FINAL_UPSETS_SQL = f"""WITH {_canonical(_UPSET_GAME_COLUMNS)},
+res AS (
+  SELECT game_id, season, date, game_type,
+    CASE WHEN home_team_score > away_team_score THEN home_team_id ELSE away_team_id END AS winner_team_id,
+    CASE WHEN home_team_score > away_team_score THEN home_team ELSE away_team END AS winner_team,
+    CASE WHEN home_team_score > away_team_score THEN home_team_rank_seed ELSE away_team_rank_seed END AS winner_rank,
+    CASE WHEN home_team_score > away_team_score THEN home_team_score ELSE away_team_score END AS winner_score,
+    CASE WHEN home_team_score > away_team_score THEN away_team_id ELSE home_team_id END AS loser_team_id,
+    CASE WHEN home_team_score > away_team_score THEN away_team ELSE home_team END AS loser_team,
+    CASE WHEN home_team_score > away_team_score THEN away_team_rank_seed ELSE home_team_rank_seed END AS loser_rank,
+    CASE WHEN home_team_score > away_team_score THEN away_team_score ELSE home_team_score END AS loser_score
+  FROM canon WHERE status = 'Final' AND home_team_score <> away_team_score
+)
+SELECT *, winner_rank - loser_rank AS rank_gap,
+  CASE WHEN winner_rank - loser_rank >= 4 THEN 'ranked' ELSE 'unranked winner' END AS kind
+FROM res
+WHERE winner_rank - loser_rank >= 4 OR (winner_rank IS NULL AND loser_rank IS NOT NULL)
+"""
+
+TEAM_SCHEDULE_STRENGTH_SQL = f"""WITH {_FINAL},{_TEAM_LOG},
+g AS (SELECT team_id, season, opp_team_id, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win FROM log),
+rec AS (SELECT team_id, season, count(*) AS games, sum(win) AS wins FROM g GROUP BY team_id, season),
+vs AS (
+  SELECT team_id, opp_team_id, season, count(*) AS h_games, sum(win) AS h_wins
+  FROM g WHERE opp_team_id IS NOT NULL GROUP BY team_id, opp_team_id, season
+),
+owp_rows AS (
+  SELECT g.team_id, g.season, g.opp_team_id,
+    CASE WHEN r.games - coalesce(v.h_games, 0) <> 0
+         THEN CAST(r.wins - coalesce(v.h_wins, 0) AS DOUBLE) / (r.games - coalesce(v.h_games, 0))
+    END AS opp_wp
+  FROM g
+  LEFT JOIN rec r ON r.team_id = g.opp_team_id AND r.season = g.season
+  LEFT JOIN vs v ON v.team_id = g.opp_team_id AND v.opp_team_id = g.team_id AND v.season = g.season
+  WHERE g.opp_team_id IS NOT NULL
+),
+owp AS (SELECT team_id, season, avg(opp_wp) AS owp FROM owp_rows GROUP BY team_id, season),
+oowp AS (
+  SELECT o.team_id, o.season, avg(w.owp) AS oowp
+  FROM owp_rows o LEFT JOIN owp w ON w.team_id = o.opp_team_id AND w.season = o.season
+  GROUP BY o.team_id, o.season
+)
+SELECT r.team_id, r.season, r.games, r.wins, CAST(r.wins AS DOUBLE) / r.games AS wp,
+  owp.owp, oowp.oowp,
+  0.25 * (CAST(r.wins AS DOUBLE) / r.games) + 0.5 * owp.owp + 0.25 * oowp.oowp AS rpi
+FROM rec r
+LEFT JOIN owp ON owp.team_id = r.team_id AND owp.season = r.season
+LEFT JOIN oowp ON oowp.team_id = r.team_id AND oowp.season = r.season
+"""

@@ -14,6 +14,8 @@ from tests.compare import assert_same, duck
 CASES = [
     ("team_game_log", S.TEAM_GAME_LOG_SQL),
     ("player_game_log", S.PLAYER_GAME_LOG_SQL),
+    ("final_upsets", S.FINAL_UPSETS_SQL),
+    ("team_schedule_strength", S.TEAM_SCHEDULE_STRENGTH_SQL),
 ]
 
 
@@ -89,3 +91,84 @@ def test_team_log_running_record(spark):
         6: ("EKU", "W", 2, 1, 1, 0),
     }
     assert got[(2, 1)]["opp_team_id"] == 1 and got[(2, 1)]["opp_team_abbr"] == "EKU"
+
+
+def test_schedule_strength_against_plain_python(spark):
+    from datetime import datetime
+
+    from courtside.operators import schedule as SC
+
+    t0 = datetime(2025, 1, 1)
+    # (game, home, away, home pts, away pts); team 5's box row has no team id
+    played = [(1, 1, 2, 70, 60), (2, 1, 3, 50, 55), (3, 2, 3, 80, 70), (4, 1, 2, 65, 64),
+              (5, 3, 4, 90, 80), (6, 1, 5, 61, 61), (7, 2, 4, 58, 66)]
+    games = [_game(g, "Final", 2025, date(2025, 1, g), t0, h, a) for g, h, a, _, _ in played]
+    teams = []
+    for g, h, a, hp, ap in played:
+        teams.append(_team(g, h, f"T{h}", hp, ap))
+        teams.append(_team(g, None if a == 5 else a, f"T{a}", ap, hp))
+    gdf = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    tdf = spark.createDataFrame(teams, schemas.ddl(schemas.TEAM_BOXSCORES))
+    got = {r["team_id"]: r for r in SC.team_schedule_strength(GL.team_game_log(tdf, gdf)).collect()}
+
+    rows = []  # (team, opponent, win) per team row with a team id
+    for g, h, a, hp, ap in played:
+        rows.append((h, a, hp > ap))
+        if a != 5:
+            rows.append((a, h, ap > hp))
+    rec, h2h = {}, {}
+    for t, o, w in rows:
+        n, k = rec.get(t, (0, 0))
+        rec[t] = (n + 1, k + w)
+        n, k = h2h.get((t, o), (0, 0))
+        h2h[(t, o)] = (n + 1, k + w)
+
+    def mean(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    def opp_wp(t, o):
+        if o not in rec:
+            return None
+        n, k = h2h.get((o, t), (0, 0))
+        return (rec[o][1] - k) / (rec[o][0] - n) if rec[o][0] - n else None
+
+    owp = {t: mean([opp_wp(t, o) for tt, o, _ in rows if tt == t]) for t in rec}
+    oowp = {t: mean([owp.get(o) for tt, o, _ in rows if tt == t]) for t in rec}
+    assert sorted(got) == sorted(rec) == [1, 2, 3, 4]
+    for t in rec:
+        r = got[t]
+        wp = rec[t][1] / rec[t][0]
+        assert (r["games"], r["wins"]) == rec[t]
+        assert r["wp"] == pytest.approx(wp)
+        assert r["owp"] == pytest.approx(owp[t])
+        assert r["oowp"] == pytest.approx(oowp[t])
+        assert r["rpi"] == pytest.approx(0.25 * wp + 0.5 * owp[t] + 0.25 * oowp[t])
+
+
+def test_final_upsets_built_games(spark):
+    from datetime import datetime
+
+    from courtside.operators import schedule as SC
+
+    names = [c for c, _ in schemas.GAME_SUMMARIES]
+
+    def ranked(gid, hr, ar, hs, as_, status="Final"):
+        r = dict(zip(names, _game(gid, status, 2025, date(2025, 2, 1), datetime(2025, 2, 2), 10, 20)))
+        r.update(home_team_rank_seed=hr, away_team_rank_seed=ar, home_team_score=hs,
+                 away_team_score=as_)
+        return tuple(r[c] for c in names)
+
+    games = [
+        ranked(1, 20, 3, 70, 60),          # home ranked 20 beats 3: gap 17
+        ranked(2, 5, 2, 70, 60),           # gap 3: not an upset
+        ranked(3, None, 1, 50, 60),        # ranked away team won
+        ranked(4, 1, None, 50, 60),        # unranked away team beat no. 1
+        ranked(5, 25, 1, 66, 66),          # tie: never an upset
+        ranked(6, 25, 1, 70, 60, "Scheduled"),
+        ranked(7, None, None, 70, 60),     # nobody ranked
+    ]
+    df = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    got = {r["game_id"]: (r["winner_team_id"], r["winner_rank"], r["loser_rank"], r["rank_gap"], r["kind"])
+           for r in SC.final_upsets(df).collect()}
+    assert got == {1: (10, 20, 3, 17, "ranked"), 4: (20, None, 1, None, "unranked winner")}
