@@ -124,3 +124,30 @@ SELECT page_date, group_num, game_id,
   json_extract_string(ev, '$.competitions[0].broadcasts[0].names[0]') AS broadcast
 FROM one
 """
+
+# Stored rows and page events as versions of a game: a 'Final' version first,
+# then the newest version time, then a page event over a stored row.
+INCREMENTAL_GAME_REFRESH_SQL = f"""WITH {_PAGES},
+versions AS (
+  SELECT game_id, status, season, home_team_id, away_team_id, home_team_score, away_team_score,
+         load_ts AS version_ts, false AS from_page
+  FROM game_summaries
+  UNION ALL
+  SELECT TRY_CAST(json_extract_string(ev, '$.id') AS BIGINT),
+         json_extract_string(ev, '$.status.type.description'),
+         TRY_CAST(json_extract_string(ev, '$.season.year') AS INTEGER),
+         TRY_CAST({_c(0, 'team.id')} AS BIGINT), TRY_CAST({_c(1, 'team.id')} AS BIGINT),
+         TRY_CAST({_c(0, 'score')} AS INTEGER), TRY_CAST({_c(1, 'score')} AS INTEGER),
+         fetched_ts, true
+  FROM events
+)
+SELECT * EXCLUDE (rn, from_page) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY game_id
+    ORDER BY coalesce(status = 'Final', false) DESC, version_ts DESC, from_page DESC,
+             status DESC NULLS LAST, season DESC NULLS LAST, home_team_id DESC NULLS LAST,
+             away_team_id DESC NULLS LAST, home_team_score DESC NULLS LAST,
+             away_team_score DESC NULLS LAST) AS rn
+  FROM versions)
+WHERE rn = 1
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("event_labels", game_reports.event_labels, SS.EVENT_LABELS_SQL),
     ("event_venue_location", game_reports.event_venue_location, SS.EVENT_VENUE_LOCATION_SQL),
     ("event_text_fields", game_reports.event_text_fields, SS.EVENT_TEXT_FIELDS_SQL),
+    ("incremental_game_refresh", game_reports.incremental_game_refresh_view,
+     SS.INCREMENTAL_GAME_REFRESH_SQL),
 ]
 
 
