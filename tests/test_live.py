@@ -12,9 +12,12 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from courtside.operators import live as L
 from courtside.plans import live_reports as LR
+from courtside.plans import live_sql as LS
+from tests.compare import assert_same, duck
 
 SCHEMA = pa.schema([("snapshot_ts", pa.timestamp("us", tz="UTC")),
                     ("received_ts", pa.timestamp("us", tz="UTC")), ("html", pa.string())])
@@ -144,3 +147,18 @@ def test_stored_snapshot_reports_run(spark, tables_dir):
     current = LR.live_snapshot_refresh(spark, folder).collect()
     assert len({r["game_id"] for r in current}) == len(current)
     assert len({r["snapshot_ts"] for r in current}) <= 1
+
+
+LIVE_SQL_CASES = [
+    ("upset_candidates", LS.UPSET_CANDIDATES_SQL),
+    ("live_activity_probe", LS.LIVE_ACTIVITY_PROBE_SQL),
+    ("live_snapshot_refresh", LS.LIVE_SNAPSHOT_REFRESH_SQL),
+    ("live_game_latest", LS.LIVE_GAME_LATEST_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name,sql", LIVE_SQL_CASES, ids=[c[0] for c in LIVE_SQL_CASES])
+def test_live_report_matches_sql(spark, tables_dir, scale, name, sql):
+    folder = tables_dir(scale)
+    assert_same(getattr(LR, name)(spark, folder), duck(folder), sql)
