@@ -4,6 +4,10 @@ strength of each team's schedule.
 ``final_upsets`` is the after-the-fact companion of the live upset alert: the
 same rank gap, applied to the final score of every canonical game.
 
+``conference_standings`` orders each conference's teams by their conference
+record; its window runs over one conference season (a few dozen team rows),
+never over games.
+
 ``team_schedule_strength`` gives the three parts of the rating percentage
 index per team and season: the team's win share (WP), its opponents' win share
 with the games against the team left out (OWP), and the mean OWP of its
@@ -15,7 +19,7 @@ broadcasts them or, when they are large, splits a hot opponent's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import ratio
@@ -106,3 +110,56 @@ def team_schedule_strength(log: DataFrame) -> DataFrame:
             .join(oowp, ["team_id", "season"], "left")
             .select("team_id", "season", "games", "wins", wp.alias("wp"), "owp", "oowp",
                     (w1 * wp + w2 * F.col("owp") + w3 * F.col("oowp")).alias("rpi")))
+
+
+STANDINGS_GAME_COLUMNS = ["status", "season", "conference_game_flg", "postseason_tourney",
+                          "load_ts", "home_team_id", "away_team_id",
+                          "home_team_conference_id", "away_team_conference_id",
+                          "home_team_score", "away_team_score"]
+
+
+def conference_standings(games: DataFrame) -> DataFrame:
+    """Per (season, conference_id, team_id): conference and overall wins and
+    losses over final canonical games, the conference win share, the rank in
+    the conference and games behind.
+
+    A team belongs to the conference its games name for it that season (a
+    team named under two conferences appears in both).  Ties count as neither
+    a win nor a loss.  Rank: conference win share (teams without a decided
+    conference game last), then conference wins, then overall win share; equal
+    teams share a rank.  Games behind = (best wins-minus-losses in the
+    conference - own) / 2."""
+    canon = G.canonical_games(games.select("game_id", *STANDINGS_GAME_COLUMNS),
+                              STANDINGS_GAME_COLUMNS)
+    final = canon.where(F.col("status") == G.FINAL)
+
+    def side(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_team_id").alias("team_id"),
+            F.col(f"{own}_team_conference_id").alias("conference_id"),
+            (F.col(f"{own}_team_score") > F.col(f"{other}_team_score")).cast("int").alias("win"),
+            (F.col(f"{own}_team_score") < F.col(f"{other}_team_score")).cast("int").alias("loss"))
+
+    rows = (final.select("season", F.coalesce(F.col("conference_game_flg"), F.lit(False)).alias("conf"),
+                         F.explode(F.array(side("home", "away"), side("away", "home"))).alias("t"))
+            .select("season", "conf", "t.*")
+            .where(F.col("team_id").isNotNull() & F.col("conference_id").isNotNull()))
+    in_conf = F.col("conf")
+    record = rows.groupBy("season", "conference_id", "team_id").agg(
+        F.sum(F.when(in_conf, F.col("win")).otherwise(0)).alias("conf_wins"),
+        F.sum(F.when(in_conf, F.col("loss")).otherwise(0)).alias("conf_losses"),
+        F.coalesce(F.sum("win"), F.lit(0)).alias("wins"),
+        F.coalesce(F.sum("loss"), F.lit(0)).alias("losses"))
+    conf_pct = ratio(F.col("conf_wins"), F.col("conf_wins") + F.col("conf_losses"))
+    win_pct = ratio(F.col("wins"), F.col("wins") + F.col("losses"))
+    record = (record.withColumn("conf_win_pct", conf_pct).withColumn("win_pct", win_pct)
+              .withColumn("conf_wins", F.coalesce("conf_wins", F.lit(0)))
+              .withColumn("conf_losses", F.coalesce("conf_losses", F.lit(0))))
+    conference = Window.partitionBy("season", "conference_id")
+    order = conference.orderBy(F.desc_nulls_last("conf_win_pct"), F.desc("conf_wins"),
+                               F.desc_nulls_last("win_pct"))
+    diff = F.col("conf_wins") - F.col("conf_losses")
+    return record.select(
+        "season", "conference_id", "team_id", "conf_wins", "conf_losses", "conf_win_pct",
+        "wins", "losses", "win_pct", F.rank().over(order).alias("conf_rank"),
+        ((F.max(diff).over(conference) - diff) / F.lit(2.0)).alias("games_behind"))

@@ -31,3 +31,8 @@ def final_upsets(spark: SparkSession, folder: str) -> DataFrame:
 def team_schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Win share, opponents' and opponents' opponents' win share, and their index."""
     return SC.team_schedule_strength(team_game_log(spark, folder))
+
+
+def conference_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conference's teams per season by conference record, with games behind."""
+    return SC.conference_standings(read_table(spark, folder, "game_summaries"))

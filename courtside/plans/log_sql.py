@@ -147,3 +147,46 @@ FROM rec r
 LEFT JOIN owp ON owp.team_id = r.team_id AND owp.season = r.season
 LEFT JOIN oowp ON oowp.team_id = r.team_id AND oowp.season = r.season
 """
+
+_STANDINGS_GAME_COLUMNS = ["status", "season", "conference_game_flg", "postseason_tourney",
+                           "load_ts", "home_team_id", "away_team_id",
+                           "home_team_conference_id", "away_team_conference_id",
+                           "home_team_score", "away_team_score"]
+
+CONFERENCE_STANDINGS_SQL = f"""WITH {_canonical(_STANDINGS_GAME_COLUMNS)},
+f AS (SELECT * FROM canon WHERE status = 'Final'),
+sides AS (
+  SELECT season, coalesce(conference_game_flg, false) AS conf, home_team_id AS team_id,
+         home_team_conference_id AS conference_id,
+         CAST(home_team_score > away_team_score AS INTEGER) AS win,
+         CAST(home_team_score < away_team_score AS INTEGER) AS loss
+  FROM f
+  UNION ALL
+  SELECT season, coalesce(conference_game_flg, false), away_team_id, away_team_conference_id,
+         CAST(away_team_score > home_team_score AS INTEGER),
+         CAST(away_team_score < home_team_score AS INTEGER)
+  FROM f
+),
+rec AS (
+  SELECT season, conference_id, team_id,
+         coalesce(sum(CASE WHEN conf THEN win ELSE 0 END), 0) AS conf_wins,
+         coalesce(sum(CASE WHEN conf THEN loss ELSE 0 END), 0) AS conf_losses,
+         coalesce(sum(win), 0) AS wins, coalesce(sum(loss), 0) AS losses
+  FROM sides WHERE team_id IS NOT NULL AND conference_id IS NOT NULL
+  GROUP BY season, conference_id, team_id
+),
+pct AS (
+  SELECT *,
+    CASE WHEN conf_wins + conf_losses <> 0
+         THEN CAST(conf_wins AS DOUBLE) / (conf_wins + conf_losses) END AS conf_win_pct,
+    CASE WHEN wins + losses <> 0 THEN CAST(wins AS DOUBLE) / (wins + losses) END AS win_pct
+  FROM rec
+)
+SELECT season, conference_id, team_id, conf_wins, conf_losses, conf_win_pct, wins, losses, win_pct,
+  rank() OVER (PARTITION BY season, conference_id
+               ORDER BY conf_win_pct DESC NULLS LAST, conf_wins DESC, win_pct DESC NULLS LAST)
+    AS conf_rank,
+  CAST(max(conf_wins - conf_losses) OVER (PARTITION BY season, conference_id)
+       - (conf_wins - conf_losses) AS DOUBLE) / 2 AS games_behind
+FROM pct
+"""

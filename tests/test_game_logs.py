@@ -16,6 +16,7 @@ CASES = [
     ("player_game_log", S.PLAYER_GAME_LOG_SQL),
     ("final_upsets", S.FINAL_UPSETS_SQL),
     ("team_schedule_strength", S.TEAM_SCHEDULE_STRENGTH_SQL),
+    ("conference_standings", S.CONFERENCE_STANDINGS_SQL),
 ]
 
 
@@ -172,3 +173,37 @@ def test_final_upsets_built_games(spark):
     got = {r["game_id"]: (r["winner_team_id"], r["winner_rank"], r["loser_rank"], r["rank_gap"], r["kind"])
            for r in SC.final_upsets(df).collect()}
     assert got == {1: (10, 20, 3, 17, "ranked"), 4: (20, None, 1, None, "unranked winner")}
+
+
+def test_conference_standings_built_games(spark):
+    from datetime import datetime
+
+    from courtside.operators import schedule as SC
+
+    names = [c for c, _ in schemas.GAME_SUMMARIES]
+
+    def conf_game(gid, home, away, hc, ac, hs, as_, conf=True):
+        r = dict(zip(names, _game(gid, "Final", 2025, date(2025, 2, gid), datetime(2025, 3, 1),
+                                  home, away)))
+        r.update(home_team_conference_id=hc, away_team_conference_id=ac, home_team_score=hs,
+                 away_team_score=as_, conference_game_flg=conf)
+        return tuple(r[c] for c in names)
+
+    games = [
+        conf_game(1, 1, 2, 7, 7, 70, 60), conf_game(2, 2, 3, 7, 7, 70, 60),
+        conf_game(3, 3, 1, 7, 7, 80, 60), conf_game(4, 1, 2, 7, 7, 66, 61),
+        conf_game(5, 1, 9, 7, 8, 50, 40, conf=False),      # outside the conference
+        conf_game(6, 3, 2, 7, 7, 55, 55),                  # tie: neither
+        conf_game(7, 4, 9, 7, 8, 60, 70, conf=None),       # unknown flag: not a conference game
+    ]
+    df = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    got = {(r["conference_id"], r["team_id"]): (r["conf_wins"], r["conf_losses"], r["wins"],
+                                                r["losses"], r["conf_rank"], r["games_behind"])
+           for r in SC.conference_standings(df).collect()}
+    assert got == {
+        (7, 1): (2, 1, 3, 1, 1, 0.0),
+        (7, 3): (1, 1, 1, 1, 2, 0.5),
+        (7, 2): (1, 2, 1, 2, 3, 1.0),
+        (7, 4): (0, 0, 0, 1, 4, 0.5),
+        (8, 9): (0, 0, 1, 1, 1, 0.0),
+    }
