@@ -116,5 +116,6 @@ def player_game_log(player_box: DataFrame, games: DataFrame) -> DataFrame:
         ratio(c["fg3m"], c["fg3a"]).alias("fg3_pct_to_date"),
         ratio(c["ftm"], c["fta"]).alias("ft_pct_to_date"),
     ]
-    return log.join(running.select(*PLAYER_LOG_KEYS, "date", *figures),
-                    PLAYER_LOG_KEYS + ["date"], "left")
+    running = running.select(*PLAYER_LOG_KEYS, "date", *figures)
+    return log.join(running, PLAYER_LOG_KEYS + ["date"], "left").select(
+        *log.columns, *[c for c in running.columns if c not in log.columns])
