@@ -41,10 +41,9 @@ def played_rows(player_box: DataFrame) -> DataFrame:
                    & F.col("game_id").isNotNull()))
 
 
-def played_lines(player_box: DataFrame, segments: DataFrame) -> DataFrame:
-    """Distinct played lines, once per segment of their game."""
-    return played_rows(player_box).join(segments.select("game_id", "season", "segment"),
-                                        "game_id")
+def played_lines(played: DataFrame, segments: DataFrame) -> DataFrame:
+    """Distinct played lines (:func:`played_rows`), once per segment of their game."""
+    return played.join(segments.select("game_id", "season", "segment"), "game_id")
 
 
 def staged_player_sums(lines: DataFrame, context: DataFrame) -> DataFrame:

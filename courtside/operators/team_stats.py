@@ -33,7 +33,7 @@ GROUP_KEYS = ["team_id", "team_abbr", "season", "segment"]
 SEASON_KEYS = ["team_id", "season", "segment"]
 
 
-def team_minutes(player_box: DataFrame) -> DataFrame:
+def team_minutes(player_box: DataFrame, played_lines: DataFrame | None = None) -> DataFrame:
     """(game_id, team_id, mp, players): player minutes per game and team.
 
     Identical repeated player rows count once; ``mp`` is NULL when no row has
@@ -41,11 +41,14 @@ def team_minutes(player_box: DataFrame) -> DataFrame:
     into played lines with a player id and the rest, so the minutes are summed
     from the same distinct-lines exchange the player sums use, plus the few
     remaining rows that carry minutes; the (game, team) keys come from a
-    two-column scan that collapses on the map side."""
+    two-column scan that collapses on the map side.  ``played_lines`` may pass
+    :func:`played_rows` of ``player_box`` already materialized."""
     with_team = player_box.where(F.col("team_id").isNotNull() & F.col("game_id").isNotNull())
     keys = (with_team.select("game_id", "team_id").distinct()
             .select("game_id", "team_id", F.lit(None).cast("int").alias("mp")))
-    lines = played_rows(player_box).select("game_id", "team_id", "mp")
+    if played_lines is None:
+        played_lines = played_rows(player_box)
+    lines = played_lines.select("game_id", "team_id", "mp")
     rest = (with_team.where(~played() & F.col("mp").isNotNull()).distinct()
             .select("game_id", "team_id", "mp"))
     return (keys.unionByName(lines).unionByName(rest)

@@ -87,10 +87,14 @@ def load_team_boxscores(warehouse: Warehouse, pages: DataFrame) -> None:
 
 
 def rebuild_season_stats(warehouse: Warehouse, aliases: dict[str, str] | None = None) -> None:
-    """Replace the team and player season tables; the team sums are computed
-    once (checkpointed) and feed both."""
-    inputs = SeasonInputs(warehouse.read(GAMES), warehouse.read(TEAMS),
-                          warehouse.read(PLAYERS), aliases)
+    """Replace the team and player season tables.  The distinct played lines
+    (the largest shuffle) and the team sums are each computed once and
+    checkpointed into the shared checkpoint folder; both tables read them, and
+    a lost executor never sends the job back to the raw box scores."""
+    player_box = warehouse.read(PLAYERS)
+    played = P.played_rows(player_box).checkpoint()
+    inputs = SeasonInputs(warehouse.read(GAMES), warehouse.read(TEAMS), player_box, aliases,
+                          played=played)
     staged = inputs.team_staged().checkpoint()
     names = inputs.team_names()
     warehouse.replace(TS.team_season_stats(staged, names), TEAM_STATS, partition_by=["season"])

@@ -20,11 +20,16 @@ class SeasonInputs:
     """The staged tables the season reports share, built lazily from DataFrames."""
 
     def __init__(self, games: DataFrame, team_box: DataFrame, player_box: DataFrame,
-                 aliases: dict[str, str] | None = None):
+                 aliases: dict[str, str] | None = None, played: DataFrame | None = None):
+        """``played`` may pass the distinct played lines of ``player_box``
+        already materialized (a job computing team and player tables as
+        separate actions checkpoints them once instead of deduplicating the
+        largest table twice)."""
         self.games = games
         self.team_box = team_box
         self.player_box = player_box
         self.aliases = TS.DEFAULT_ALIASES if aliases is None else aliases
+        self._played = played
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str,
@@ -37,8 +42,12 @@ class SeasonInputs:
         return G.final_game_segments(
             self.games, extra=["home_team", "away_team", "home_team_id", "away_team_id"])
 
+    def played(self) -> DataFrame:
+        """Distinct played lines with player and team id (before segments)."""
+        return self._played if self._played is not None else P.played_rows(self.player_box)
+
     def minutes(self) -> DataFrame:
-        return TS.team_minutes(self.player_box)
+        return TS.team_minutes(self.player_box, self.played())
 
     def team_staged(self) -> DataFrame:
         rows = TS.team_game_rows(self.team_box, self.segments(), self.minutes(), self.aliases)
@@ -48,7 +57,7 @@ class SeasonInputs:
         return TS.team_names(self.segments())
 
     def lines(self) -> DataFrame:
-        return P.played_lines(self.player_box, self.segments())
+        return P.played_lines(self.played(), self.segments())
 
     def player_staged(self) -> DataFrame:
         return P.staged_player_sums(self.lines(), TS.team_context(self.team_staged()))

@@ -96,3 +96,19 @@ def test_team_load_and_game_refresh_rerun(spark, tables_dir):
     loads.refresh_games(wh, pages)
     assert sorted(map(tuple, wh.read("game_summaries").collect())) == first
     assert len(first) == wh.read("game_summaries").select("game_id").distinct().count()
+
+
+def test_rebuilt_season_tables_equal_the_reports(spark, tables_dir):
+    """The nightly rebuild (checkpointed played lines and team sums, written
+    partitioned by season) writes the same rows the season reports return."""
+    from courtside.plans import season_reports
+
+    folder = tables_dir("odd")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=folder)
+    loads.rebuild_season_stats(wh)
+    for table, report in (("team_stats_agg", season_reports.team_season_stats),
+                          ("player_stats_agg", season_reports.player_season_stats)):
+        want = report(spark, folder).drop("last_update_dts")
+        got = wh.read(table).select(*want.columns)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
