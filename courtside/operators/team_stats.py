@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import dbl, positive, possessions, ratio
 from courtside.operators.games import canonical_abbr
-from courtside.operators.player_stats import played, played_rows
+from courtside.operators.player_stats import played
 
 # Alias map of renamed teams: old abbreviation -> current abbreviation.
 DEFAULT_ALIASES = {"EKY": "EKU"}
@@ -37,22 +37,26 @@ def team_minutes(player_box: DataFrame, played_lines: DataFrame | None = None) -
     """(game_id, team_id, mp, players): player minutes per game and team.
 
     Identical repeated player rows count once; ``mp`` is NULL when no row has
-    minutes, ``players`` counts rows with minutes.  Distinct rows split exactly
-    into played lines with a player id and the rest, so the minutes are summed
-    from the same distinct-lines exchange the player sums use, plus the few
-    remaining rows that carry minutes; the (game, team) keys come from a
-    two-column scan that collapses on the map side.  ``played_lines`` may pass
-    :func:`played_rows` of ``player_box`` already materialized."""
+    minutes, ``players`` counts rows with minutes.
+
+    Alone, this is one distinct of the rows (partial on the map side) and one
+    aggregation.  When the plan also needs the distinct played lines
+    (:func:`played_rows`), pass them as ``played_lines``: distinct rows split
+    exactly into played lines with a player id and the rest, so the minutes
+    are then summed from that shared exchange (or checkpoint), plus the few
+    remaining rows that carry minutes, with the (game, team) keys from a
+    two-column scan that collapses on the map side."""
     with_team = player_box.where(F.col("team_id").isNotNull() & F.col("game_id").isNotNull())
-    keys = (with_team.select("game_id", "team_id").distinct()
-            .select("game_id", "team_id", F.lit(None).cast("int").alias("mp")))
     if played_lines is None:
-        played_lines = played_rows(player_box)
-    lines = played_lines.select("game_id", "team_id", "mp")
-    rest = (with_team.where(~played() & F.col("mp").isNotNull()).distinct()
-            .select("game_id", "team_id", "mp"))
-    return (keys.unionByName(lines).unionByName(rest)
-            .groupBy("game_id", "team_id")
+        rows = with_team.distinct().select("game_id", "team_id", "mp")
+    else:
+        keys = (with_team.select("game_id", "team_id").distinct()
+                .select("game_id", "team_id", F.lit(None).cast("int").alias("mp")))
+        lines = played_lines.select("game_id", "team_id", "mp")
+        rest = (with_team.where(~played() & F.col("mp").isNotNull()).distinct()
+                .select("game_id", "team_id", "mp"))
+        rows = keys.unionByName(lines).unionByName(rest)
+    return (rows.groupBy("game_id", "team_id")
             .agg(F.sum("mp").alias("mp"), F.count("mp").alias("players")))
 
 

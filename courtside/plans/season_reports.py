@@ -46,11 +46,16 @@ class SeasonInputs:
         """Distinct played lines with player and team id (before segments)."""
         return self._played if self._played is not None else P.played_rows(self.player_box)
 
-    def minutes(self) -> DataFrame:
-        return TS.team_minutes(self.player_box, self.played())
-
-    def team_staged(self) -> DataFrame:
-        rows = TS.team_game_rows(self.team_box, self.segments(), self.minutes(), self.aliases)
+    def minutes(self, with_lines: bool = False) -> DataFrame:
+        """Team minutes per game; summed from the played lines when the plan
+        uses them anyway (``with_lines``) or they are already materialized."""
+        if with_lines or self._played is not None:
+            return TS.team_minutes(self.player_box, self.played())
+        return TS.team_minutes(self.player_box)
+
+    def team_staged(self, with_lines: bool = False) -> DataFrame:
+        rows = TS.team_game_rows(self.team_box, self.segments(), self.minutes(with_lines),
+                                 self.aliases)
         return TS.staged_team_sums(rows)
 
     def team_names(self) -> DataFrame:
@@ -60,7 +65,8 @@ class SeasonInputs:
         return P.played_lines(self.played(), self.segments())
 
     def player_staged(self) -> DataFrame:
-        return P.staged_player_sums(self.lines(), TS.team_context(self.team_staged()))
+        return P.staged_player_sums(self.lines(),
+                                    TS.team_context(self.team_staged(with_lines=True)))
 
     def named_player_staged(self) -> DataFrame:
         """Player sums with the player's name and the team's name."""

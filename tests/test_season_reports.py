@@ -50,6 +50,7 @@ def test_player_keys_unique(spark, tables_dir, scale):
 def test_team_minutes_edge_rows(spark):
     """Minutes per game and team against a plain-Python count over built rows."""
     from courtside import schemas
+    from courtside.operators.player_stats import played_rows
     from courtside.operators.team_stats import team_minutes
 
     names = [c for c, _ in schemas.PLAYER_BOXSCORES]
@@ -72,6 +73,9 @@ def test_team_minutes_edge_rows(spark):
     df = spark.createDataFrame(rows, schemas.ddl(schemas.PLAYER_BOXSCORES))
     got = {(r["game_id"], r["team_id"]): (r["mp"], r["players"])
            for r in team_minutes(df).collect()}
+    shared = {(r["game_id"], r["team_id"]): (r["mp"], r["players"])
+              for r in team_minutes(df, played_rows(df)).collect()}
+    assert shared == got
 
     expected = {}
     for r in set(rows):
