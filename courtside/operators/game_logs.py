@@ -62,13 +62,12 @@ def _result(pts: Column, pts_opp: Column) -> Column:
             .when(pts == pts_opp, F.lit("T")))
 
 
-def team_game_log(team_box: DataFrame, games: DataFrame,
-                  aliases: dict[str, str] | None = None) -> DataFrame:
-    """One row per distinct team box-score row (with a team id) of a final game.
-
-    The opponent's id is the other team of the game; abbreviations are read
-    through the alias map as in the season tables.  Running games, wins and
-    losses are per team and season, whatever the abbreviation."""
+def team_games(team_box: DataFrame, games: DataFrame,
+               aliases: dict[str, str] | None = None) -> DataFrame:
+    """One row per distinct team box-score row (with a team id) of a final game,
+    with the opponent's id (the other team of the game), the result and the
+    game's ratings; abbreviations are read through the alias map as in the
+    season tables."""
     rows = team_box.where(F.col("team_id").isNotNull()).distinct()
     tid = F.col("team_id")
     opp_id = (F.when(tid == F.col("home_team_id"), F.col("away_team_id"))
@@ -80,6 +79,14 @@ def team_game_log(team_box: DataFrame, games: DataFrame,
         G.canonical_abbr(F.col("opp_team_abbr"), aliases).alias("opp_team_abbr"),
         "pts", "pts_opp", _result(F.col("pts"), F.col("pts_opp")).alias("result"),
         "poss", "ortg", "drtg", "net_rtg")
+    return log
+
+
+def team_game_log(team_box: DataFrame, games: DataFrame,
+                  aliases: dict[str, str] | None = None) -> DataFrame:
+    """:func:`team_games` with running games, wins and losses through each
+    date, per team and season whatever the abbreviation."""
+    log = team_games(team_box, games, aliases)
     running = through_date(log, TEAM_LOG_KEYS, {
         "games_to_date": F.lit(1),
         "wins_to_date": F.when(F.col("result") == "W", 1).otherwise(0),

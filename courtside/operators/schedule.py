@@ -73,8 +73,8 @@ def final_upsets(games: DataFrame, min_rank_gap: int = MIN_RANK_GAP) -> DataFram
 def team_schedule_strength(log: DataFrame) -> DataFrame:
     """WP, OWP, OOWP and their weighted index per (team_id, season).
 
-    ``log`` is the team game log (one row per team row of a final game, with
-    opp_team_id and result).  Rows without a known opponent count in WP but
+    ``log`` holds one row per team row of a final game with opp_team_id and
+    result (:func:`courtside.operators.game_logs.team_games`).  Rows without a known opponent count in WP but
     not in OWP; a tie is a game and not a win."""
     games = log.select("team_id", "season", "opp_team_id",
                        (F.col("result") == "W").cast("int").alias("win"))

@@ -30,7 +30,9 @@ def final_upsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Win share, opponents' and opponents' opponents' win share, and their index."""
-    return SC.team_schedule_strength(team_game_log(spark, folder))
+    return SC.team_schedule_strength(
+        GL.team_games(read_table(spark, folder, "team_boxscores"),
+                      read_table(spark, folder, "game_summaries"), DEFAULT_ALIASES))
 
 
 def conference_standings(spark: SparkSession, folder: str) -> DataFrame:

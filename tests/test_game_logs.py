@@ -110,7 +110,7 @@ def test_schedule_strength_against_plain_python(spark):
         teams.append(_team(g, None if a == 5 else a, f"T{a}", ap, hp))
     gdf = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
     tdf = spark.createDataFrame(teams, schemas.ddl(schemas.TEAM_BOXSCORES))
-    got = {r["team_id"]: r for r in SC.team_schedule_strength(GL.team_game_log(tdf, gdf)).collect()}
+    got = {r["team_id"]: r for r in SC.team_schedule_strength(GL.team_games(tdf, gdf)).collect()}
 
     rows = []  # (team, opponent, win) per team row with a team id
     for g, h, a, hp, ap in played:
