@@ -9,7 +9,7 @@ players.  As for teams, ratios come from staged sums after the filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import FTA_WEIGHT, dbl, positive, ratio
@@ -165,3 +165,30 @@ def player_season_stats(staged: DataFrame) -> DataFrame:
         *total_columns(), *per40_columns(), *shooting_columns(),
         *shares[:6], tov_pct_column(), shares[6],
         F.current_timestamp().alias("last_update_dts"))
+
+
+# Per-game figures ranked in the season leader boards: stat name -> column of
+# the player season totals.
+LEADER_STATS = {"points": "ppg", "rebounds": "reb", "assists": "ast", "steals": "stl",
+                "blocks": "blk"}
+
+
+def season_leaders(totals: DataFrame, k: int = 10, min_games: int = 10,
+                   segment: str = "All") -> DataFrame:
+    """The top ``k`` players per season and stat by per-game average, among
+    player season rows of ``segment`` with at least ``min_games`` games.
+
+    Ties share a rank, so a board can hold more than ``k`` rows.  The rank
+    filter lets Spark keep only each map task's top rows per (season, stat)
+    before the shuffle, so a season's board never gathers all of its players
+    in one task."""
+    board = (totals.where((F.col("game_type") == segment) & (F.col("gp") >= min_games))
+             .select("season", "player_id", "player", "team_id", "gp",
+                     F.explode(F.array(*[F.struct(F.lit(stat).alias("stat"),
+                                                  F.col(col).alias("value"))
+                                         for stat, col in LEADER_STATS.items()])).alias("s"))
+             .select("season", "s.stat", "player_id", "player", "team_id", "gp", "s.value")
+             .where(F.col("value").isNotNull()))
+    order = Window.partitionBy("season", "stat").orderBy(F.desc("value"))
+    return (board.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= k)
+            .select("season", "stat", "rank", "player_id", "player", "team_id", "gp", "value"))

@@ -162,3 +162,12 @@ def player_advanced_shares(spark: SparkSession, folder: str) -> DataFrame:
 def player_season_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The full 55-column player season table."""
     return P.player_season_stats(_inputs(spark, folder).named_player_staged())
+
+
+def player_season_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten per season in points, rebounds, assists, steals and blocks per
+    game (all games, at least ten played)."""
+    inputs = _inputs(spark, folder)
+    totals = P.player_season_totals(P.with_names(inputs.player_staged(),
+                                                 P.player_names(inputs.lines())))
+    return P.season_leaders(totals)

@@ -266,3 +266,22 @@ SELECT game_id, status, season, date, game_type, conference_game_flg, postseason
        home_team_id, away_team_id, home_team_score, away_team_score, load_ts
 FROM canon
 """
+
+# Top ten per season and stat by per-game average, all games, ten or more played.
+_LEADER_STATS = [("points", "ppg"), ("rebounds", "reb"), ("assists", "ast"), ("steals", "stl"),
+                 ("blocks", "blk")]
+_BOARD = "\n  UNION ALL\n  ".join(
+    f"SELECT season, '{stat}' AS stat, player_id, player, team_id, gp, {col} AS value "
+    f"FROM totals WHERE game_type = 'All' AND gp >= 10"
+    for stat, col in _LEADER_STATS)
+
+PLAYER_SEASON_LEADERS_SQL = f"""WITH totals AS ({PLAYER_SEASON_TOTALS_SQL}),
+board AS (
+  {_BOARD}
+)
+SELECT * FROM (
+  SELECT season, stat, rank() OVER (PARTITION BY season, stat ORDER BY value DESC) AS rank,
+         player_id, player, team_id, gp, value
+  FROM board WHERE value IS NOT NULL)
+WHERE rank <= 10
+"""

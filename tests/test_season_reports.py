@@ -18,6 +18,7 @@ CASES = [
     ("player_per40_rates", S.PLAYER_PER40_RATES_SQL),
     ("player_shooting_efficiency", S.PLAYER_SHOOTING_EFFICIENCY_SQL),
     ("player_advanced_shares", S.PLAYER_ADVANCED_SHARES_SQL),
+    ("player_season_leaders", S.PLAYER_SEASON_LEADERS_SQL),
 ]
 
 
@@ -87,3 +88,21 @@ def test_team_minutes_edge_rows(spark):
             mp, n = (mp or 0) + d["mp"], n + 1
         expected[(d["game_id"], d["team_id"])] = (mp, n)
     assert got == expected == {(1, 5): (77, 4), (2, 6): (None, 0), (3, 7): (None, 0)}
+
+
+def test_season_leaders_ties_and_threshold(spark):
+    from courtside.operators.player_stats import season_leaders
+
+    rows = [  # (player_id, season, game_type, gp, ppg)
+        (1, 2025, "All", 20, 20.0), (2, 2025, "All", 20, 18.0), (3, 2025, "All", 20, 18.0),
+        (4, 2025, "All", 20, 15.0), (5, 2025, "All", 5, 40.0),            # too few games
+        (6, 2025, "Conference", 20, 30.0),                                 # other segment
+        (7, 2024, "All", 12, 9.0), (8, 2025, "All", 20, None),            # no figure
+    ]
+    totals = spark.createDataFrame(
+        [(p, f"P{p}", 10, s, g, gp, v, v, v, v, v) for p, s, g, gp, v in rows],
+        "player_id bigint, player string, team_id bigint, season int, game_type string, "
+        "gp bigint, ppg double, reb double, ast double, stl double, blk double")
+    got = sorted((r["season"], r["rank"], r["player_id"])
+                 for r in season_leaders(totals, k=2).where("stat = 'points'").collect())
+    assert got == [(2024, 1, 7), (2025, 1, 1), (2025, 2, 2), (2025, 2, 3)]
