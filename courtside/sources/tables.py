@@ -6,8 +6,9 @@ each write becomes one numbered segment folder under ``<root>/<name>/``; a
 table is read as its newest *replace* segment plus the appends after it, or,
 before any replace, as the read-only base table plus all appends.  Segments
 are only read once Spark has committed them (``_SUCCESS`` present), so a write
-interrupted by a lost driver is never half-visible, and a re-run of a batch can
-overwrite its own segment.
+interrupted by a lost driver is never half-visible.  Nothing is overwritten
+or deleted: a re-run of a stream batch writes a new attempt of its segment,
+and readers take the newest committed attempt.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.schemas import ddl
 
-_SEGMENT = re.compile(r"^(\d{9})\.(append|replace)$")
+# Segment folder: <index>.<kind>, or <index>.<kind>.<attempt> for a re-run of
+# the same index (nothing is ever overwritten or deleted).
+_SEGMENT = re.compile(r"^(\d{9})\.(append|replace)(?:\.(\d+))?$")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -63,7 +66,7 @@ class Warehouse:
         if not _exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
-        found = []
+        newest: dict[int, tuple[int, str, str]] = {}
         for status in fs.listStatus(hpath):
             seg_name = status.getPath().getName()
             match = _SEGMENT.match(seg_name)
@@ -72,8 +75,19 @@ class Warehouse:
             seg_path = f"{folder}/{seg_name}"
             if not _exists(self.spark, f"{seg_path}/_SUCCESS"):
                 continue
-            found.append((int(match.group(1)), match.group(2), seg_path))
-        return sorted(found)
+            index, attempt = int(match.group(1)), int(match.group(3) or 0)
+            if index not in newest or attempt > newest[index][0]:
+                newest[index] = (attempt, match.group(2), seg_path)
+        return [(i, kind, path) for i, (_, kind, path) in sorted(newest.items())]
+
+    def _attempts(self, name: str, index: int) -> list[int]:
+        """Attempt numbers already used for segment ``index``, committed or not."""
+        folder = f"{self.root}/{name}"
+        if not _exists(self.spark, folder):
+            return []
+        fs, hpath = _hadoop_fs(self.spark, folder)
+        return [int(m.group(3) or 0) for s in fs.listStatus(hpath)
+                if (m := _SEGMENT.match(s.getPath().getName())) and int(m.group(1)) == index]
 
     def _next_index(self, name: str) -> int:
         folder = f"{self.root}/{name}"
@@ -129,9 +143,13 @@ class Warehouse:
 
     def write_segment(self, df: DataFrame, name: str, kind: str, index: int,
                       partition_by: list[str] | None = None) -> str:
-        """Write segment ``index`` (re-running the same index overwrites it)."""
-        path = f"{self.root}/{name}/{index:09d}.{kind}"
-        writer = df.write.mode("overwrite")
+        """Write segment ``index``.  Re-running the same index (a stream batch
+        retried after a failure) writes a new attempt beside the earlier one;
+        readers take the newest committed attempt, so nothing is overwritten."""
+        used = self._attempts(name, index)
+        suffix = f".{max(used) + 1}" if used else ""
+        path = f"{self.root}/{name}/{index:09d}.{kind}{suffix}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -14,7 +14,8 @@
 
 The two table jobs write numbered segments of a :class:`Warehouse`; segment
 ``n`` is written by batch ``n`` and reads only segments before it, so a batch
-re-run after a failure rewrites the same segment with the same content.
+re-run after a failure writes a new attempt of the same segment with the same
+content, and readers take the newest committed attempt.
 """
 
 from __future__ import annotations
