@@ -50,10 +50,18 @@ def load_scoreboard(warehouse: Warehouse, pages: DataFrame,
                      PAGE_REJECTS)
 
 
-def refresh_games(warehouse: Warehouse, pages: DataFrame) -> None:
+def refresh_games(warehouse: Warehouse, pages: DataFrame,
+                  stale_before: str | datetime | None = None) -> None:
     """Upsert the games of usable pages into the games table by game_id (see
-    :func:`courtside.operators.scoreboard.merge_game_versions`); idempotent."""
-    merged = SB.merge_game_versions(warehouse.read(GAMES), SB.page_game_versions(pages))
+    :func:`courtside.operators.scoreboard.merge_game_versions`); idempotent.
+
+    With ``stale_before`` the stale scheduled rows (see
+    :func:`drop_stale_scheduled`) are dropped first, in the same rewrite of
+    the table rather than a second one."""
+    games = warehouse.read(GAMES)
+    if stale_before is not None:
+        games = G.stale_scheduled_cleanup(games, stale_before)
+    merged = SB.merge_game_versions(games, SB.page_game_versions(pages))
     warehouse.replace(schemas.typed(merged, schemas.GAME_SUMMARIES), GAMES)
     warehouse.append(schemas.typed(SB.scoreboard_page_rejects(pages), schemas.PAGE_REJECTS),
                      PAGE_REJECTS)
@@ -109,8 +117,7 @@ def nightly_refresh(warehouse: Warehouse, scoreboard_pages: DataFrame, player_pa
                     matchup_pages: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
     """Refresh games, load pending box scores, rebuild season statistics, in
     dependency order.  Returns (table_name, rows) of the tables it wrote."""
-    drop_stale_scheduled(warehouse, as_of or _now())
-    refresh_games(warehouse, scoreboard_pages)
+    refresh_games(warehouse, scoreboard_pages, stale_before=as_of or _now())
     load_player_boxscores(warehouse, player_pages)
     load_team_boxscores(warehouse, matchup_pages)
     rebuild_season_stats(warehouse)

@@ -112,3 +112,19 @@ def test_rebuilt_season_tables_equal_the_reports(spark, tables_dir):
         got = wh.read(table).select(*want.columns)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_fused_cleanup_and_refresh_equal_two_steps(spark, tables_dir):
+    """Dropping stale scheduled rows inside the refresh rewrite gives the same
+    games table as the cleanup followed by the refresh."""
+    folder = tables_dir("odd")
+    pages = read_table(spark, folder, "scoreboard_pages")
+    as_of = "2025-03-22 00:00:00"
+    two = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=folder)
+    loads.drop_stale_scheduled(two, as_of)
+    loads.refresh_games(two, pages)
+    one = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), base=folder)
+    loads.refresh_games(one, pages, stale_before=as_of)
+    a, b = two.read("game_summaries"), one.read("game_summaries")
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
