@@ -163,3 +163,22 @@ def conference_standings(games: DataFrame) -> DataFrame:
         "season", "conference_id", "team_id", "conf_wins", "conf_losses", "conf_win_pct",
         "wins", "losses", "win_pct", F.rank().over(order).alias("conf_rank"),
         ((F.max(diff).over(conference) - diff) / F.lit(2.0)).alias("games_behind"))
+
+
+def head_to_head(log: DataFrame) -> DataFrame:
+    """Per season, team and opponent met: games, wins, losses, points for and
+    against, and the mean point margin, from the team's side.
+
+    ``log`` holds one row per team row of a final game
+    (:func:`courtside.operators.game_logs.team_games`); rows without a known
+    opponent are left out.  Only teams that actually met appear, and the
+    aggregation is partial on the map side, so a team in many games costs one
+    row per opponent and map task in the shuffle."""
+    margin = F.col("pts") - F.col("pts_opp")
+    return (log.where(F.col("opp_team_id").isNotNull())
+            .groupBy("season", "team_id", "opp_team_id")
+            .agg(F.count(F.lit(1)).alias("games"),
+                 F.sum(F.when(F.col("result") == "W", 1).otherwise(0)).alias("wins"),
+                 F.sum(F.when(F.col("result") == "L", 1).otherwise(0)).alias("losses"),
+                 F.sum("pts").alias("points_for"), F.sum("pts_opp").alias("points_against"),
+                 F.avg(margin).alias("avg_margin")))

@@ -38,3 +38,10 @@ def team_schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
 def conference_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Each conference's teams per season by conference record, with games behind."""
     return SC.conference_standings(read_table(spark, folder, "game_summaries"))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's meetings of two teams, from each team's side."""
+    return SC.head_to_head(
+        GL.team_games(read_table(spark, folder, "team_boxscores"),
+                      read_table(spark, folder, "game_summaries"), DEFAULT_ALIASES))

@@ -190,3 +190,13 @@ SELECT season, conference_id, team_id, conf_wins, conf_losses, conf_win_pct, win
        - (conf_wins - conf_losses) AS DOUBLE) / 2 AS games_behind
 FROM pct
 """
+
+HEAD_TO_HEAD_SQL = f"""WITH {_FINAL},{_TEAM_LOG}
+SELECT season, team_id, opp_team_id, count(*) AS games,
+  sum(CASE WHEN result = 'W' THEN 1 ELSE 0 END) AS wins,
+  sum(CASE WHEN result = 'L' THEN 1 ELSE 0 END) AS losses,
+  sum(pts) AS points_for, sum(pts_opp) AS points_against,
+  avg(pts - pts_opp) AS avg_margin
+FROM log WHERE opp_team_id IS NOT NULL
+GROUP BY season, team_id, opp_team_id
+"""

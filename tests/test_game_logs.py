@@ -17,6 +17,7 @@ CASES = [
     ("final_upsets", S.FINAL_UPSETS_SQL),
     ("team_schedule_strength", S.TEAM_SCHEDULE_STRENGTH_SQL),
     ("conference_standings", S.CONFERENCE_STANDINGS_SQL),
+    ("head_to_head", S.HEAD_TO_HEAD_SQL),
 ]
 
 
