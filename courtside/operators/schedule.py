@@ -182,3 +182,30 @@ def head_to_head(log: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("result") == "L", 1).otherwise(0)).alias("losses"),
                  F.sum("pts").alias("points_for"), F.sum("pts_opp").alias("points_against"),
                  F.avg(margin).alias("avg_margin")))
+
+
+RANK_GAME_COLUMNS = ["status", "season", "date", "postseason_tourney", "load_ts",
+                     "home_team_id", "away_team_id", "home_team_rank_seed", "away_team_rank_seed"]
+
+
+def team_rank_history(games: DataFrame) -> DataFrame:
+    """Each ranked team's rank by date through a season, with the previous
+    ranked date, its rank then and the move (positive = rose).
+
+    Read from every canonical game with a date, whatever its status: the rank
+    a game shows is the poll of that day.  A team shown with two ranks on one
+    day keeps the better one.  Rows are reduced to one per (team, season,
+    date) before the window, so a window partition holds a season's dates."""
+    canon = G.canonical_games(games.select("game_id", *RANK_GAME_COLUMNS), RANK_GAME_COLUMNS)
+    sides = F.explode(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team_rank_seed").alias("rank")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team_rank_seed").alias("rank"))))
+    ranked = (canon.where(F.col("date").isNotNull())
+              .select("season", "date", sides.alias("s")).select("season", "date", "s.*")
+              .where(F.col("team_id").isNotNull() & F.col("rank").isNotNull())
+              .groupBy("team_id", "season", "date").agg(F.min("rank").alias("rank")))
+    order = Window.partitionBy("team_id", "season").orderBy("date")
+    return (ranked.withColumn("prev_date", F.lag("date").over(order))
+            .withColumn("prev_rank", F.lag("rank").over(order))
+            .withColumn("move", F.col("prev_rank") - F.col("rank"))
+            .select("team_id", "season", "date", "rank", "prev_date", "prev_rank", "move"))

@@ -45,3 +45,8 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return SC.head_to_head(
         GL.team_games(read_table(spark, folder, "team_boxscores"),
                       read_table(spark, folder, "game_summaries"), DEFAULT_ALIASES))
+
+
+def team_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ranked team's rank by date with its move since the previous ranked date."""
+    return SC.team_rank_history(read_table(spark, folder, "game_summaries"))

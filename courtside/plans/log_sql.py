@@ -200,3 +200,24 @@ SELECT season, team_id, opp_team_id, count(*) AS games,
 FROM log WHERE opp_team_id IS NOT NULL
 GROUP BY season, team_id, opp_team_id
 """
+
+_RANK_GAME_COLUMNS = ["status", "season", "date", "postseason_tourney", "load_ts",
+                      "home_team_id", "away_team_id", "home_team_rank_seed", "away_team_rank_seed"]
+
+TEAM_RANK_HISTORY_SQL = f"""WITH {_canonical(_RANK_GAME_COLUMNS)},
+sides AS (
+  SELECT season, date, home_team_id AS team_id, home_team_rank_seed AS rank FROM canon
+  UNION ALL
+  SELECT season, date, away_team_id, away_team_rank_seed FROM canon
+),
+ranked AS (
+  SELECT team_id, season, date, min(rank) AS rank FROM sides
+  WHERE date IS NOT NULL AND team_id IS NOT NULL AND rank IS NOT NULL
+  GROUP BY team_id, season, date
+)
+SELECT team_id, season, date, rank,
+  lag(date) OVER w AS prev_date, lag(rank) OVER w AS prev_rank,
+  lag(rank) OVER w - rank AS move
+FROM ranked
+WINDOW w AS (PARTITION BY team_id, season ORDER BY date)
+"""

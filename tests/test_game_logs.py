@@ -18,6 +18,7 @@ CASES = [
     ("team_schedule_strength", S.TEAM_SCHEDULE_STRENGTH_SQL),
     ("conference_standings", S.CONFERENCE_STANDINGS_SQL),
     ("head_to_head", S.HEAD_TO_HEAD_SQL),
+    ("team_rank_history", S.TEAM_RANK_HISTORY_SQL),
 ]
 
 
@@ -208,3 +209,31 @@ def test_conference_standings_built_games(spark):
         (7, 4): (0, 0, 0, 1, 4, 0.5),
         (8, 9): (0, 0, 1, 1, 1, 0.0),
     }
+
+
+def test_rank_history_built_games(spark):
+    from datetime import datetime
+
+    from courtside.operators import schedule as SC
+
+    names = [c for c, _ in schemas.GAME_SUMMARIES]
+
+    def ranked(gid, day, home_rank, status="Final"):
+        r = dict(zip(names, _game(gid, status, 2025, day, datetime(2025, 3, 1), 10, 20)))
+        r.update(home_team_rank_seed=home_rank, away_team_rank_seed=None)
+        return tuple(r[c] for c in names)
+
+    games = [
+        ranked(1, date(2025, 1, 1), 5),
+        ranked(2, date(2025, 1, 3), 4), ranked(3, date(2025, 1, 3), 3),   # same day: better rank
+        ranked(4, date(2025, 1, 5), None),                                 # unranked that day
+        ranked(5, date(2025, 1, 7), 8, "Scheduled"),                       # a scheduled game counts
+        ranked(6, None, 1),                                                # no date
+    ]
+    df = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    got = sorted(tuple(r) for r in SC.team_rank_history(df).collect())
+    assert got == [
+        (10, 2025, date(2025, 1, 1), 5, None, None, None),
+        (10, 2025, date(2025, 1, 3), 3, date(2025, 1, 1), 5, 2),
+        (10, 2025, date(2025, 1, 7), 8, date(2025, 1, 3), 3, -5),
+    ]
