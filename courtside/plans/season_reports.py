@@ -30,6 +30,15 @@ class SeasonInputs:
         self.player_box = player_box
         self.aliases = TS.DEFAULT_ALIASES if aliases is None else aliases
         self._played = played
+        self._built: dict[tuple, DataFrame] = {}
+
+    def _once(self, key: tuple, build) -> DataFrame:
+        """Build each staged DataFrame once per instance.  Every report then
+        shares the same plan objects: building the plan is cheaper, and equal
+        sub-plans let adaptive execution reuse their exchanges."""
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str,
@@ -39,34 +48,36 @@ class SeasonInputs:
                    read_table(spark, folder, "player_boxscores"), aliases)
 
     def segments(self) -> DataFrame:
-        return G.final_game_segments(
-            self.games, extra=["home_team", "away_team", "home_team_id", "away_team_id"])
+        return self._once(("segments",), lambda: G.final_game_segments(
+            self.games, extra=["home_team", "away_team", "home_team_id", "away_team_id"]))
 
     def played(self) -> DataFrame:
         """Distinct played lines with player and team id (before segments)."""
-        return self._played if self._played is not None else P.played_rows(self.player_box)
+        if self._played is not None:
+            return self._played
+        return self._once(("played",), lambda: P.played_rows(self.player_box))
 
     def minutes(self, with_lines: bool = False) -> DataFrame:
         """Team minutes per game; summed from the played lines when the plan
         uses them anyway (``with_lines``) or they are already materialized."""
-        if with_lines or self._played is not None:
-            return TS.team_minutes(self.player_box, self.played())
-        return TS.team_minutes(self.player_box)
+        shared = with_lines or self._played is not None
+        return self._once(("minutes", shared), lambda: TS.team_minutes(
+            self.player_box, self.played() if shared else None))
 
     def team_staged(self, with_lines: bool = False) -> DataFrame:
-        rows = TS.team_game_rows(self.team_box, self.segments(), self.minutes(with_lines),
-                                 self.aliases)
-        return TS.staged_team_sums(rows)
+        return self._once(("team_staged", with_lines), lambda: TS.staged_team_sums(
+            TS.team_game_rows(self.team_box, self.segments(), self.minutes(with_lines),
+                              self.aliases)))
 
     def team_names(self) -> DataFrame:
-        return TS.team_names(self.segments())
+        return self._once(("team_names",), lambda: TS.team_names(self.segments()))
 
     def lines(self) -> DataFrame:
-        return P.played_lines(self.played(), self.segments())
+        return self._once(("lines",), lambda: P.played_lines(self.played(), self.segments()))
 
     def player_staged(self) -> DataFrame:
-        return P.staged_player_sums(self.lines(),
-                                    TS.team_context(self.team_staged(with_lines=True)))
+        return self._once(("player_staged",), lambda: P.staged_player_sums(
+            self.lines(), TS.team_context(self.team_staged(with_lines=True))))
 
     def named_player_staged(self) -> DataFrame:
         """Player sums with the player's name and the team's name."""
