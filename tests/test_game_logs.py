@@ -237,3 +237,50 @@ def test_rank_history_built_games(spark):
         (10, 2025, date(2025, 1, 3), 3, date(2025, 1, 1), 5, 2),
         (10, 2025, date(2025, 1, 7), 8, date(2025, 1, 3), 3, -5),
     ]
+
+
+def test_player_log_running_figures_against_plain_python(spark):
+    from datetime import datetime
+
+    t0 = datetime(2025, 1, 1)
+    days = {1: date(2025, 1, 1), 2: date(2025, 1, 3), 3: date(2025, 1, 3), 4: None, 5: date(2025, 1, 9)}
+    games = [_game(g, "Final", 2025, d, t0) for g, d in days.items()]
+    names = [c for c, _ in schemas.PLAYER_BOXSCORES]
+
+    def line(gid, pid, mp, pts, reb=None, ast=None, fgm=None, fga=None, dnp=None):
+        r = dict.fromkeys(names)
+        r.update(game_id=gid, player="A", player_id=pid, team_abbr="T", team_id=1, starter_flg=True,
+                 mp=mp, pts=pts, reb=reb, ast=ast, fgm=fgm, fga=fga, dnp_reason=dnp)
+        return tuple(r[c] for c in names)
+
+    lines = [
+        line(1, 7, 30, 10, 5, 2, 4, 9), line(1, 7, 30, 10, 5, 2, 4, 9),   # repeat counts once
+        line(2, 7, 20, 6, None, 1, 3, 5),                                   # no rebounds recorded
+        line(3, 7, 25, 14, 3, 0, 6, 10),                                    # second game that day
+        line(4, 7, 35, 20, 7, 4, 8, 12),                                    # game without a date
+        line(5, 7, None, None, dnp="DNP-INJURY"),                           # did not play
+        line(5, 7, 10, 2, 1, 1, 1, 4),
+        line(5, None, 12, 4),                                               # no player id
+    ]
+    g = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    p = spark.createDataFrame(lines, schemas.ddl(schemas.PLAYER_BOXSCORES))
+    rows = GL.player_game_log(p, g).collect()
+    got = {r["game_id"]: r for r in rows}
+    assert sorted(r["game_id"] for r in rows) == [1, 2, 3, 4, 5]   # one played line per game
+
+    played = [dict(zip(names, x)) for x in set(lines)
+              if dict(zip(names, x))["dnp_reason"] is None and dict(zip(names, x))["player_id"]]
+    for gid, r in got.items():
+        day = days[gid]
+        if day is None:
+            assert r["games_to_date"] is None and r["ppg_to_date"] is None
+            continue
+        upto = [x for x in played if days[x["game_id"]] is not None and days[x["game_id"]] <= day]
+        rebs = [x["reb"] for x in upto if x["reb"] is not None]
+        assert r["games_to_date"] == len(upto)
+        assert r["mp_to_date"] == sum(x["mp"] for x in upto)
+        assert r["ppg_to_date"] == pytest.approx(sum(x["pts"] for x in upto) / len(upto))
+        assert r["rpg_to_date"] == pytest.approx(sum(rebs) / len(rebs))
+        assert r["fg_pct_to_date"] == pytest.approx(sum(x["fgm"] for x in upto)
+                                                    / sum(x["fga"] for x in upto))
+    assert got[2]["games_to_date"] == got[3]["games_to_date"] == 3
