@@ -88,9 +88,12 @@ def upset_branches(min_rank_gap: int = MIN_RANK_GAP, min_win_pct: float = MIN_WI
 def upset_candidates(snapshots: DataFrame, min_rank_gap: int = MIN_RANK_GAP,
                      min_win_pct: float = MIN_WIN_PCT, period: int = UPSET_PERIOD) -> DataFrame:
     """(snapshot_ts, game_id) of every snapshot where a lower-ranked team is
-    likely to win in the given period."""
+    likely to win in the given period.  Repeated snapshot rows need no
+    distinct of the page text: their events collapse in the per-(snapshot,
+    game) aggregation, partially on the map side, so page text never crosses
+    a shuffle."""
     home, away = upset_branches(min_rank_gap, min_win_pct, period)
-    events = one_row_per_game(live_events(snapshots.distinct()), ["snapshot_ts", "game_id"])
+    events = one_row_per_game(live_events(snapshots), ["snapshot_ts", "game_id"])
     return (events.where(home | away)
             .select("snapshot_ts", "game_id",
                     F.when(home, F.lit("home")).otherwise(F.lit("away")).alias("underdog_side"),
