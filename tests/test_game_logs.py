@@ -284,3 +284,27 @@ def test_player_log_running_figures_against_plain_python(spark):
         assert r["fg_pct_to_date"] == pytest.approx(sum(x["fgm"] for x in upto)
                                                     / sum(x["fga"] for x in upto))
     assert got[2]["games_to_date"] == got[3]["games_to_date"] == 3
+
+
+def test_head_to_head_built_games(spark):
+    from datetime import datetime
+
+    from courtside.operators import schedule as SC
+
+    t0 = datetime(2025, 1, 1)
+    played = [(1, 1, 2, 70, 60), (2, 2, 1, 66, 64), (3, 1, 3, 50, 50), (4, 1, 4, 80, 75)]
+    games = [_game(g, "Final", 2025, date(2025, 1, g), t0, h, a) for g, h, a, _, _ in played]
+    teams = []
+    for g, h, a, hp, ap in played:
+        teams.append(_team(g, h, f"T{h}", hp, ap))
+        teams.append(_team(g, None if a == 4 else a, f"T{a}", ap, hp))  # team 4 lacks an id
+    gdf = spark.createDataFrame(games, schemas.ddl(schemas.GAME_SUMMARIES))
+    tdf = spark.createDataFrame(teams, schemas.ddl(schemas.TEAM_BOXSCORES))
+    got = {(r["team_id"], r["opp_team_id"]): (r["games"], r["wins"], r["losses"], r["points_for"],
+                                              r["points_against"], r["avg_margin"])
+           for r in SC.head_to_head(GL.team_games(tdf, gdf)).collect()}
+    assert got == {
+        (1, 2): (2, 1, 1, 134, 126, 4.0), (2, 1): (2, 1, 1, 126, 134, -4.0),
+        (1, 3): (1, 0, 0, 50, 50, 0.0), (3, 1): (1, 0, 0, 50, 50, 0.0),
+        (1, 4): (1, 1, 0, 80, 75, 5.0),
+    }
