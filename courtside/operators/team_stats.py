@@ -238,3 +238,26 @@ def team_context(staged: DataFrame) -> DataFrame:
     out = ctx.select(*SEASON_KEYS, "t_gp", "t_mp", "t_poss", "t_team_abbr", *means)
     return (out.withColumn("t_reb", F.col("t_oreb") + F.col("t_dreb"))
             .withColumn("t_reb_opp", F.col("t_oreb_opp") + F.col("t_dreb_opp")))
+
+
+# Team season figures ranked in the leader boards: stat name -> (column, higher is better).
+TEAM_LEADER_STATS = {"net_rating": ("net_rtg", True), "offensive_rating": ("off_rtg", True),
+                     "defensive_rating": ("def_rtg", False), "pace": ("pace", True),
+                     "effective_fg": ("efg_pct", True)}
+
+
+def team_season_leaders(stats: DataFrame, k: int = 10, segment: str = "All") -> DataFrame:
+    """The top ``k`` team rows per season and stat of ``segment`` (a lower
+    defensive rating is better); ties share a rank.  ``stats`` has the team
+    season columns (:func:`team_season_stats`).  The rank filter lets Spark
+    keep each map task's top rows per (season, stat) before the shuffle."""
+    boards = [F.struct(F.lit(stat).alias("stat"), F.col(col).alias("value"),
+                       (F.col(col) if higher else -F.col(col)).alias("score"))
+              for stat, (col, higher) in TEAM_LEADER_STATS.items()]
+    board = (stats.where(F.col("game_type") == segment)
+             .select("season", "team_id", "team_abbr", F.explode(F.array(*boards)).alias("b"))
+             .select("season", "b.stat", "team_id", "team_abbr", "b.value", "b.score")
+             .where(F.col("value").isNotNull()))
+    order = Window.partitionBy("season", "stat").orderBy(F.desc("score"))
+    return (board.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= k)
+            .select("season", "stat", "rank", "team_id", "team_abbr", "value"))

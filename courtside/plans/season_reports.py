@@ -182,3 +182,12 @@ def player_season_leaders(spark: SparkSession, folder: str) -> DataFrame:
     totals = P.player_season_totals(P.with_names(inputs.player_staged(),
                                                  P.player_names(inputs.lines())))
     return P.season_leaders(totals)
+
+
+def team_season_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten teams per season by net, offensive and defensive rating, pace
+    and effective field-goal share (all games)."""
+    staged = _inputs(spark, folder).team_staged()
+    stats = TS.kept(staged).select(*TS.key_columns(), *TS.efficiency_columns(),
+                                   *TS.four_factor_columns())
+    return TS.team_season_leaders(stats)

@@ -285,3 +285,26 @@ SELECT * FROM (
   FROM board WHERE value IS NOT NULL)
 WHERE rank <= 10
 """
+
+# Top ten teams per season and stat (all games); a lower defensive rating is better.
+_TEAM_BOARD = "\n  UNION ALL\n  ".join(
+    f"SELECT e.season, '{stat}' AS stat, e.team_id, e.team_abbr, {col} AS value, "
+    f"{'' if higher else '-'}{col} AS score "
+    f"FROM eff e JOIN ff f ON f.team_id = e.team_id AND f.season = e.season "
+    f"AND f.game_type = e.game_type AND f.team_abbr IS NOT DISTINCT FROM e.team_abbr "
+    f"WHERE e.game_type = 'All'"
+    for stat, col, higher in [("net_rating", "net_rtg", True), ("offensive_rating", "off_rtg", True),
+                              ("defensive_rating", "def_rtg", False), ("pace", "pace", True),
+                              ("effective_fg", "efg_pct", True)])
+
+TEAM_SEASON_LEADERS_SQL = f"""WITH eff AS ({TEAM_SEASON_EFFICIENCY_SQL}),
+ff AS ({TEAM_FOUR_FACTORS_SQL}),
+board AS (
+  {_TEAM_BOARD}
+)
+SELECT * FROM (
+  SELECT season, stat, rank() OVER (PARTITION BY season, stat ORDER BY score DESC) AS rank,
+         team_id, team_abbr, value
+  FROM board WHERE value IS NOT NULL)
+WHERE rank <= 10
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("player_shooting_efficiency", S.PLAYER_SHOOTING_EFFICIENCY_SQL),
     ("player_advanced_shares", S.PLAYER_ADVANCED_SHARES_SQL),
     ("player_season_leaders", S.PLAYER_SEASON_LEADERS_SQL),
+    ("team_season_leaders", S.TEAM_SEASON_LEADERS_SQL),
 ]
 
 
@@ -106,3 +107,16 @@ def test_season_leaders_ties_and_threshold(spark):
     got = sorted((r["season"], r["rank"], r["player_id"])
                  for r in season_leaders(totals, k=2).where("stat = 'points'").collect())
     assert got == [(2024, 1, 7), (2025, 1, 1), (2025, 2, 2), (2025, 2, 3)]
+
+
+def test_team_leaders_rank_one_is_best(spark, tables_dir):
+    rows = R.team_season_leaders(spark, tables_dir("sf0.01")).collect()
+    boards: dict = {}
+    for r in rows:
+        boards.setdefault((r["season"], r["stat"]), []).append(r)
+    assert boards
+    for (season, stat), board in boards.items():
+        values = [r["value"] for r in board]
+        best = min(values) if stat == "defensive_rating" else max(values)
+        assert all(r["value"] == best for r in board if r["rank"] == 1)
+        assert max(r["rank"] for r in board) <= 10
