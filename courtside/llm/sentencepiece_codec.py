@@ -40,7 +40,8 @@ def encode(text: Column, model_file: str, end: bool = True) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         return encode_batch(model, texts, end)
 
-    return ids(text)
+    # Spark may run a deterministic function once for each use of its result; this one is costly.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, model_file: str) -> Column:
