@@ -11,10 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (curve_shards, impact_search, page_text, quality_model, quality_rules, sentencepiece_codec,
+from courtside.llm import (backoff_model, curve_shards, impact_search, page_text, quality_model, quality_rules, sentencepiece_codec,
                            simhash_groups, source_mix, token_counts)
 from courtside.llm.words import word_count
-from courtside.session import work_root
+from courtside.session import run_folder, work_root
 
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -65,6 +65,15 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of each document under a backoff model and a plain count of words, learnt without the held-out fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = backoff_model.fit(docs.where(~held_out(5, 1)), run_folder(spark, "backoff-model"))
+    scored = model.score(docs.withColumn("held_out", held_out(5, 1)))
+    return scored.select("doc.doc_id", "doc.held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product."""
     return impact_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, NEIGHBOURS, VECTOR_SCALE)

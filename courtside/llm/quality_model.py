@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.word_arrays import batch_words
+
 BITS = 18
 SAMPLE = 10_000
 EPOCHS = 3
@@ -41,12 +43,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The last pair of a text reaches into the next one; it is set to the word alone.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), "")))
-    flat = words.flatten()
-    there = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
-    ends = np.cumsum(np.append(0, there))[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
-    coded = flat.filter(pa.array(there)).dictionary_encode()
-    place, distinct = coded.indices.to_numpy(), coded.dictionary
+    words = batch_words(texts)
+    place, distinct, ends = words.places, words.distinct, words.ends
     shape = distinct
     for pattern, letter in SHAPES:
         shape = pc.replace_substring_regex(shape, pattern, letter)
