@@ -23,9 +23,11 @@ empty.  Rare words are told apart by a 64-bit hash.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +40,10 @@ VOCABULARY = 2 ** 16
 DISCOUNTED = 5
 FREQUENT = 3_000_000
 BUCKETS = 16
-HASHED = -2 ** 63  # marks the keys of single words
+TEXTS_AT_ONCE = 2_000
+HASHED = np.int64(-2 ** 63)  # marks the keys of single words
 
+KINDS = {"key": np.int64, "score": np.float32, "base": np.float32, "known": np.int8}
 LOOKUPS = "key long, row long"
 TOTALS = "row long, n_tokens long, n_known long, base_score double, score double"
 
@@ -78,9 +82,11 @@ class Tokens:
     distinct: pa.LargeStringArray
 
 
-def number_tokens(texts: pa.Array, numbers: dict[str, int]) -> Tokens:
+def number_tokens(texts: pa.Array, vocabulary: pa.LargeStringArray) -> Tokens:
+    """``vocabulary`` lists the words numbered from FIRST on."""
     words = batch_words(texts, lower=True)
-    known = np.array([numbers.get(w, RARE) for w in words.distinct.to_pylist()], np.int64)
+    place = pc.index_in(words.distinct, vocabulary)
+    known = pc.fill_null(pc.add(place, FIRST), RARE).to_numpy().astype(np.int64)
     word = np.insert(words.places, words.ends, -1)
     number = np.append(known, END)[word]
     sizes = np.diff(np.append(0, words.ends)) + 1
@@ -91,7 +97,7 @@ def number_tokens(texts: pa.Array, numbers: dict[str, int]) -> Tokens:
 class BackoffModel:
     entries: DataFrame             # key, count, score, base, known: what a known pair or rare word adds
     train_tokens: int
-    numbers: dict[str, int]
+    vocabulary: pa.LargeStringArray
     single: np.ndarray             # log10 probability of each vocabulary number without context
     backoff: np.ndarray            # log10 backoff weight of each context
     base: np.ndarray               # log10 of the add-a-half estimate of each vocabulary number; for RARE, of a new word
@@ -103,28 +109,31 @@ class BackoffModel:
         spark = docs.sparkSession
         rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                            F.col(text_column).alias("text"))
-        shared = spark.sparkContext.broadcast((self.numbers, self.single, self.backoff, self.base, self.unseen, self.frequent))
+        shared = spark.sparkContext.broadcast((self.vocabulary, self.single, self.backoff, self.base, self.unseen, self.frequent))
 
         def look_up(totals: bool):
             def run(batches):
-                numbers, single, backoff, base, unseen, frequent = shared.value
-                for batch in batches:
+                vocabulary, single, backoff, base, unseen, frequent = shared.value
+                for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
                     row = batch["row"].to_numpy()
-                    tokens = number_tokens(batch["text"], numbers)
+                    tokens = number_tokens(batch["text"], vocabulary)
                     rare = np.flatnonzero(tokens.number == RARE)
                     hashes = np.zeros(len(tokens.distinct) + 1, np.int64)
                     wanted = np.unique(tokens.word[rare])
-                    hashes[wanted] = [_word_key(w) for w in tokens.distinct.take(pa.array(wanted)).to_pylist()]
+                    hashes[wanted] = word_keys(tokens.distinct.take(pa.array(wanted)))
                     keys = np.append(tokens.context << SHIFT | tokens.number, hashes[tokens.word[rare]])
-                    texts = np.append(tokens.text, tokens.text[rare])
-                    at = np.minimum(np.searchsorted(frequent["key"], keys), max(len(frequent["key"]) - 1, 0))
-                    hit = frequent["key"][at] == keys if len(frequent["key"]) else np.zeros(len(keys), bool)
+                    order = np.argsort(keys)
+                    keys, texts = keys[order], np.append(tokens.text, tokens.text[rare])[order]
+                    at = np.searchsorted(frequent["key"], keys)
+                    hit = np.append(frequent["key"], 0)[at] == keys
+                    hit[at == len(frequent["key"])] = False
                     if not totals:
-                        keys, texts = keys[~hit], texts[~hit]
-                        order = np.argsort(keys)
-                        yield pa.RecordBatch.from_pydict({"key": keys[order], "row": row[texts[order]]})
+                        yield pa.RecordBatch.from_pydict({"key": keys[~hit], "row": row[texts[~hit]]})
                         continue
-                    total = lambda of, values: np.bincount(of, values, len(row))
+
+                    def total(of, values):
+                        return np.bincount(of, values, len(row))
+
                     found = {name: total(texts[hit], frequent[name][at[hit]]) for name in ("known", "base", "score")}
                     lowest = backoff[tokens.context] + single[tokens.number] + np.where(tokens.number == RARE, unseen, 0)
                     yield pa.RecordBatch.from_pydict({
@@ -142,9 +151,11 @@ class BackoffModel:
         return rows.select("row", "doc").join(sums, "row").drop("row")
 
 
-def _word_key(word: str) -> int:
-    key = xxhash.xxh64_intdigest(word.encode(), seed=42) | 2 ** 63
-    return key - 2 ** 64
+def word_keys(words: pa.LargeStringArray) -> np.ndarray:
+    """The keys of single words: their XXH64 with the highest bit set."""
+    texts = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=42), texts), np.uint64, len(texts))
+    return hashes.view(np.int64) | HASHED
 
 
 def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int = VOCABULARY) -> BackoffModel:
@@ -166,7 +177,7 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
     types = sum(of_words.values()) + (texts_read > 0)
 
     listed = words.where("count > 1").orderBy(F.desc("count"), "word").limit(min(vocabulary, 2 ** SHIFT - FIRST)).collect()
-    numbers = {row.word: FIRST + k for k, row in enumerate(listed)}
+    known = pa.array([row.word for row in listed], pa.large_string())
     counts = np.array([texts_read, 0, *(row["count"] for row in listed)], float)
     counts[RARE] = tokens - counts.sum()
     scale = tokens + 0.5 * (types + 1)
@@ -177,12 +188,12 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
 
     # Shares within the class of rare words; words never seen weigh as much as those seen once.
     factors = discounts(of_words)
-    chosen = spark.createDataFrame([(w,) for w in numbers], "word string")
+    chosen = spark.createDataFrame([(row.word,) for row in listed], "word string")
     rare = words.join(F.broadcast(chosen), "word", "left_anti").withColumn("weight", discounted(F.col("count"), factors))
     new = max(of_words.get(1, 0), 1)
     weights = new + (rare.agg(F.sum("weight")).first()[0] or 0.0)
 
-    shared = spark.sparkContext.broadcast(numbers)
+    shared = spark.sparkContext.broadcast(known)
 
     def count_pairs(batches):
         for batch in batches:
@@ -216,7 +227,7 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
     share = from_array(np.log10(scaled / backoff), context) - from_array(np.log10(single), word)
     entries = pairs.select("key", "count", (F.log10("left") + share).alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
     entries = entries.union(rare.select(
-        F.xxhash64("word").bitwiseOR(F.lit(HASHED)), "count", F.log10(F.col("weight") / new), F.log10(2 * F.col("count") + 1), F.lit(1)))
+        F.xxhash64("word").bitwiseOR(F.lit(int(HASHED))), "count", F.log10(F.col("weight") / new), F.log10(2 * F.col("count") + 1), F.lit(1)))
     entries.withColumn("bucket", F.pmod("key", F.lit(BUCKETS))).write.partitionBy("bucket").parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries").drop("bucket")
 
@@ -228,5 +239,5 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
             break
         least = count
     top = entries.where(F.col("count") >= least).drop("count").toArrow().sort_by("key")
-    return BackoffModel(entries.where(F.col("count") < least).drop("count"), tokens, numbers, np.log10(single), np.log10(backoff), base,
-                        float(np.log10(new / weights)), {name: top[name].to_numpy() for name in top.column_names})
+    return BackoffModel(entries.where(F.col("count") < least).drop("count"), tokens, known, np.log10(single), np.log10(backoff), base,
+                        float(np.log10(new / weights)), {name: top[name].to_numpy().astype(kind) for name, kind in KINDS.items()})
