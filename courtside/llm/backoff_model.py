@@ -17,7 +17,7 @@ sent to all tasks; only tokens that need another entry are joined.
 
 Words are the runs between ASCII white space with A-Z lowered; each text ends
 with an end token, which is also the context of the first word.  A null text is
-empty.  Rare words are told apart by a 64-bit hash.
+empty.  Rare words, and texts while they are scored, are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ HASHED = np.int64(-2 ** 63)  # marks the keys of single words
 
 KINDS = {"key": np.int64, "score": np.float32, "base": np.float32, "known": np.int8}
 LOOKUPS = "key long, row long"
-TOTALS = "row long, n_tokens long, n_known long, base_score double, score double"
+TOTALS = "row long, texts long, n_tokens long, n_known long, base_score double, score double"
 
 
 def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -107,7 +107,8 @@ class BackoffModel:
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Return ``doc`` (the row as a struct), ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
         spark = docs.sparkSession
-        rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+        # Copies of a text share a row number; what is found for all of them is divided by their count.
+        rows = docs.select(F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                            F.col(text_column).alias("text"))
         shared = spark.sparkContext.broadcast((self.vocabulary, self.single, self.backoff, self.base, self.unseen, self.frequent))
 
@@ -137,7 +138,7 @@ class BackoffModel:
                     found = {name: total(texts[hit], frequent[name][at[hit]]) for name in ("known", "base", "score")}
                     lowest = backoff[tokens.context] + single[tokens.number] + np.where(tokens.number == RARE, unseen, 0)
                     yield pa.RecordBatch.from_pydict({
-                        "row": row, "n_tokens": np.bincount(tokens.text, minlength=len(row)),
+                        "row": row, "texts": np.ones(len(row), np.int64), "n_tokens": np.bincount(tokens.text, minlength=len(row)),
                         "n_known": (total(tokens.text, tokens.number != RARE) + found["known"]).astype(np.int64),
                         "base_score": total(tokens.text, base[tokens.number]) + found["base"],
                         "score": total(tokens.text, lowest) + found["score"]})
@@ -146,8 +147,10 @@ class BackoffModel:
         texts = rows.select("row", "text")
         sums = texts.mapInArrow(look_up(True), TOTALS)
         more = texts.mapInArrow(look_up(False), LOOKUPS).join(self.entries, "key").select(
-            "row", F.lit(0).cast("long"), F.col("known").cast("long"), "base", "score")
-        sums = sums.union(more).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+            "row", F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("known").cast("long"), "base", "score")
+        sums = sums.union(more).groupBy("row").agg(*(
+            (F.sum(name) / F.sum("texts")).cast(kind).alias(name)
+            for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))))
         return rows.select("row", "doc").join(sums, "row").drop("row")
 
 
@@ -229,7 +232,7 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
     entries = entries.union(rare.select(
         F.xxhash64("word").bitwiseOR(F.lit(int(HASHED))), "count", F.log10(F.col("weight") / new), F.log10(2 * F.col("count") + 1), F.lit(1)))
     entries.withColumn("bucket", F.pmod("key", F.lit(BUCKETS))).write.partitionBy("bucket").parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries").drop("bucket")
+    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
 
     # The lowest count whose entries, with all above it, are no more than FREQUENT.
     least, room = 1 + max([*of_pairs, *of_words, 0]), FREQUENT

@@ -87,6 +87,9 @@ def train(labelled: DataFrame, id_column: str, text_column: str, label_column: s
     """Fit on all given rows with a label, in the order of their ids' hashes; give a bounded number (see ``sample_labels``)."""
 
     def learn(batches):
+        batches = list(batches)
+        if not batches:
+            return
         table = pa.Table.from_batches(batches).sort_by([("turn", "ascending"), ("text", "ascending")]).combine_chunks()
         weights = fit(table["text"].combine_chunks(), table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype("<f4").tobytes()]})
