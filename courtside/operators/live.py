@@ -52,11 +52,11 @@ def live_events(snapshots: DataFrame, group_num: int = NCAA_GROUP) -> DataFrame:
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The single newest snapshot row (ties on both times: any identical copy).
 
-    A global max of a struct: every partition reduces to one row before the
-    final step, so no page text is shuffled beyond one row per partition."""
-    best = F.max(F.struct(F.col("snapshot_ts"), F.col("received_ts"), F.col("html"))).alias("s")
-    return (snapshots.agg(best).where(F.col("s").isNotNull())
-            .select("s.snapshot_ts", "s.received_ts", "s.html"))
+    The greatest times are found without the page text; only the rows that have
+    them are then read with it."""
+    newest = snapshots.agg(F.max(snapshot_key()).alias("newest")).select("newest.*")
+    keys = ["snapshot_ts", "received_ts"]
+    return snapshots.join(F.broadcast(newest), keys).groupBy(*keys).agg(F.max("html").alias("html"))
 
 
 def one_row_per_game(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,12 +67,6 @@ def one_row_per_game(events: DataFrame, keys: list[str]) -> DataFrame:
     return events.groupBy(*keys).agg(best).select(*keys, *[F.col(f"b.{c}").alias(c) for c in carried])
 
 
-def current_live_games(snapshots: DataFrame) -> DataFrame:
-    """Games of the newest snapshot, one row per game."""
-    events = live_events(newest_snapshot(snapshots))
-    return one_row_per_game(events, ["game_id"]).select(*LIVE_GAME_COLUMNS)
-
-
 def upset_branches(min_rank_gap: int = MIN_RANK_GAP, min_win_pct: float = MIN_WIN_PCT,
                    period: int = UPSET_PERIOD) -> tuple[Column, Column]:
     """(home is the likely upset winner, away is) for a live game row; NULL
@@ -88,22 +82,20 @@ def upset_branches(min_rank_gap: int = MIN_RANK_GAP, min_win_pct: float = MIN_WI
 def upset_candidates(snapshots: DataFrame, min_rank_gap: int = MIN_RANK_GAP,
                      min_win_pct: float = MIN_WIN_PCT, period: int = UPSET_PERIOD) -> DataFrame:
     """(snapshot_ts, game_id) of every snapshot where a lower-ranked team is
-    likely to win in the given period.  Repeated snapshot rows need no
-    distinct of the page text: their events collapse in the per-(snapshot,
-    game) aggregation, partially on the map side, so page text never crosses
-    a shuffle."""
+    likely to win in the given period.  Events are filtered first; what is left of
+    repeated snapshot rows then collapses per snapshot and game."""
     home, away = upset_branches(min_rank_gap, min_win_pct, period)
-    events = one_row_per_game(live_events(snapshots), ["snapshot_ts", "game_id"])
-    return (events.where(home | away)
-            .select("snapshot_ts", "game_id",
-                    F.when(home, F.lit("home")).otherwise(F.lit("away")).alias("underdog_side"),
-                    "home_team_rank_seed", "away_team_rank_seed",
-                    "home_team_win_pct", "away_team_win_pct"))
+    shown = ["underdog_side", "home_team_rank_seed", "away_team_rank_seed", "home_team_win_pct", "away_team_win_pct"]
+    side = F.when(home, F.lit("home")).otherwise(F.lit("away"))
+    found = live_events(snapshots).where(home | away).withColumn("underdog_side", side)
+    found = found.select("snapshot_ts", "game_id", "received_ts", "ev_pos", *shown)
+    return one_row_per_game(found, ["snapshot_ts", "game_id"]).select("snapshot_ts", "game_id", *shown)
 
 
-def alert_message() -> Column:
+def alert_message(blank: bool = False) -> Column:
     """'<siren> #UpsetAlert <siren>', a blank line, then 'A s1, B s2 with C remaining'
-    with the leading team first (home on a tie)."""
+    with the leading team first (home on a tie).  A missing part makes the
+    message NULL, or with ``blank`` an empty part."""
     home_leads = F.col("home_team_score") >= F.col("away_team_score")
 
     def pick(home: str, away: str) -> tuple[Column, Column]:
@@ -112,9 +104,12 @@ def alert_message() -> Column:
 
     lead_abbr, trail_abbr = pick("home_team_abbr", "away_team_abbr")
     lead_pts, trail_pts = pick("home_team_score", "away_team_score")
-    return F.concat(F.lit(ALERT_HEAD), lead_abbr, F.lit(" "), lead_pts.cast("string"), F.lit(", "),
-                    trail_abbr, F.lit(" "), trail_pts.cast("string"), F.lit(" with "),
-                    F.col("display_clock"), F.lit(" remaining"))
+    def text(part: Column) -> Column:
+        return F.coalesce(part.cast("string"), F.lit("")) if blank else part.cast("string")
+
+    return F.concat(F.lit(ALERT_HEAD), text(lead_abbr), F.lit(" "), text(lead_pts), F.lit(", "),
+                    text(trail_abbr), F.lit(" "), text(trail_pts), F.lit(" with "),
+                    text(F.col("display_clock")), F.lit(" remaining"))
 
 
 ALERT_COLUMNS = ["game_id", "snapshot_ts", "home_team_abbr", "home_team_score",

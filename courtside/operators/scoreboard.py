@@ -2,8 +2,8 @@
 
 A page carries one JSON object, from the text '{"leagues"' up to the first
 ';window.' after it.  It is parsed with an explicit nested schema
-(:data:`courtside.schemas.SCOREBOARD_JSON`); absent keys become NULL, text that
-is not JSON lands in the corrupt-record column and marks the page rejected.
+(:data:`courtside.schemas.SCOREBOARD_JSON`); absent keys and values of another
+shape become NULL, and only text that is not JSON marks the page rejected.
 Parsing is a narrow, per-row step: pages are never shuffled with their text.
 """
 
@@ -25,6 +25,7 @@ from courtside.operators.games import FINAL
 JSON_START = '{"leagues"'
 JSON_END = ";window."
 PAGE_KEYS = ["page_date", "group_num"]
+TOURNEY_COLUMNS = ["postseason_tourney", "ncaa_tournament_flg"]
 
 
 def page_json(html: Column) -> Column:
@@ -41,12 +42,14 @@ def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     Usable: both markers found, the text between is JSON, and it holds an
     events list (an empty list is usable)."""
     text = page_json(F.col(html))
-    doc = F.from_json(text, schemas.SCOREBOARD_JSON,
-                      {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"})
-    parsed = pages.withColumn("doc", doc).withColumn("_has_text", text.isNotNull()).drop(html)
-    usable = (F.col("_has_text") & F.col(f"doc.{schemas.CORRUPT_FIELD}").isNull()
-              & F.col("doc.events").isNotNull())
-    return parsed.withColumn("usable", usable).drop("_has_text")
+    # As the only element of a list, the text must be one whole JSON value: nothing may follow it.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    valid = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    page = F.struct(F.from_json(text, schemas.SCOREBOARD_JSON).alias("doc"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    # Filters on a generator's output stay above it, so each page is parsed once.
+    parsed = pages.select(*[c for c in pages.columns if c != html], F.explode(F.array(page)).alias("page"))
+    usable = F.col("page.valid") & F.col("page.doc.events").isNotNull()
+    return parsed.select("*", "page.doc", usable.alias("usable")).drop("page")
 
 
 def typed_page_keys(pages: DataFrame) -> DataFrame:
@@ -56,6 +59,11 @@ def typed_page_keys(pages: DataFrame) -> DataFrame:
             .withColumn("group_num", F.col("group_num").try_cast("int")))
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with typed keys, ``doc`` and ``usable``; pages that have them already stay as they are."""
+    return pages if "doc" in pages.columns else typed_page_keys(parse_pages(pages))
+
+
 def page_events(parsed: DataFrame) -> DataFrame:
     """One row per usable page and element of its events list (``ev``, ``ev_pos``)."""
     return (parsed.where("usable")
@@ -182,7 +190,7 @@ def live_columns(ev: Column) -> list[Column]:
 
 def scoreboard_games(pages: DataFrame, load_ts: Column | None = None) -> DataFrame:
     """Every event of every usable page as a 46-column games-table row."""
-    events = page_events(typed_page_keys(parse_pages(pages)))
+    events = page_events(parsed_pages(pages))
     ev = F.col("ev")
     stamp = load_ts if load_ts is not None else F.current_timestamp()
     return events.select(*game_columns(ev, F.col("page_date"), F.col("group_num")),
@@ -191,7 +199,7 @@ def scoreboard_games(pages: DataFrame, load_ts: Column | None = None) -> DataFra
 
 def scoreboard_event_flatten(pages: DataFrame) -> DataFrame:
     """One row per usable page and event with the core game fields."""
-    events = page_events(typed_page_keys(parse_pages(pages)))
+    events = page_events(parsed_pages(pages))
     ev = F.col("ev")
     side = {**side_columns(ev, 0, "home_team"), **side_columns(ev, 1, "away_team")}
     return events.select(
@@ -208,7 +216,7 @@ def scoreboard_event_flatten(pages: DataFrame) -> DataFrame:
 
 def scoreboard_page_rejects(pages: DataFrame, table_name: str = "game_summaries") -> DataFrame:
     """Distinct (page_date, group_num) with at least one page that cannot be parsed."""
-    parsed = typed_page_keys(parse_pages(pages))
+    parsed = parsed_pages(pages)
     return (parsed.where(~F.col("usable")).select(*PAGE_KEYS).distinct()
             .withColumn("table_name", F.lit(table_name)))
 
@@ -265,8 +273,10 @@ def merge_game_versions(games: DataFrame, page_games: DataFrame) -> DataFrame:
 
     A 'Final' version wins; then the newest version time (``load_ts``); on
     equal times a page row wins over a stored one.  ``page_games`` has the
-    games-table columns with ``load_ts`` = the page's fetch time.  Written as
-    one aggregation of max(struct(key, row)), pre-aggregated on the map side."""
+    games-table columns with ``load_ts`` = the page's fetch time.  A tournament
+    label, with its flag, comes from the best version that has one, as only the
+    tournament's own pages give it.  Written as one aggregation of
+    max(struct(key, row)), pre-aggregated on the map side."""
     stored = games.select(*[c for c, _ in schemas.GAME_SUMMARIES]).withColumn("from_page", F.lit(False))
     fresh = page_games.select(*[c for c, _ in schemas.GAME_SUMMARIES]).withColumn("from_page", F.lit(True))
     both = stored.unionByName(fresh)
@@ -274,13 +284,21 @@ def merge_game_versions(games: DataFrame, page_games: DataFrame) -> DataFrame:
     key = F.struct(F.coalesce(F.col("status") == FINAL, F.lit(False)).alias("is_final"),
                    F.col("load_ts").alias("version_ts"), F.col("from_page"))
     best = F.max(F.struct(key.alias("k"), *[F.col(c) for c in carried])).alias("best")
-    return both.groupBy("game_id").agg(best).select(
-        "game_id", *[F.col(f"best.{c}").alias(c) for c in carried])
+    label = F.struct(key.alias("k"), *TOURNEY_COLUMNS)
+    labelled = F.max(F.when(F.col("postseason_tourney").isNotNull(), label)).alias("labelled")
+
+    def column(name: str) -> Column:
+        own = F.col(f"best.{name}")
+        if name in TOURNEY_COLUMNS:
+            own = F.when(F.col("labelled").isNotNull(), F.col(f"labelled.{name}")).otherwise(own)
+        return own.alias(name)
+
+    return both.groupBy("game_id").agg(best, labelled).select("game_id", *map(column, carried))
 
 
 def page_game_versions(pages: DataFrame) -> DataFrame:
     """Games-table rows of every usable page, versioned by the page's fetch time."""
-    events = page_events(typed_page_keys(parse_pages(pages)))
+    events = page_events(parsed_pages(pages))
     return events.select(*game_columns(F.col("ev"), F.col("page_date"), F.col("group_num")),
                          F.col("fetched_ts").alias("load_ts"))
 

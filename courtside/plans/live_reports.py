@@ -14,7 +14,8 @@ from courtside.session import run_folder
 from courtside.sources.tables import Warehouse, read_table
 from courtside.streaming import live_jobs as J
 
-SNAPSHOT_FILE = "live_snapshots.parquet"
+# A stream may not start from a single file, but from a pattern that matches it; this one fits a file and a folder of files.
+SNAPSHOTS = "live_snapshots.parque[t]"
 
 
 def upset_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +29,9 @@ def live_activity_probe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_upset_alerts(spark: SparkSession, source_dir: str, run: str,
-                     file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Run the alert stream over every file in ``source_dir`` and return the alerts."""
-    stream = J.snapshot_stream(spark, source_dir, file_glob, max_files)
+    stream = J.snapshot_stream(spark, source_dir, max_files)
     query = J.start_upset_alerts(stream, f"{run}/alerts", f"{run}/checkpoints/alerts",
                                  available_now=True)
     query.awaitTermination()
@@ -38,18 +39,18 @@ def run_upset_alerts(spark: SparkSession, source_dir: str, run: str,
 
 
 def run_live_refresh(spark: SparkSession, source_dir: str, run: str,
-                     file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     warehouse = Warehouse(spark, f"{run}/tables")
-    stream = J.snapshot_stream(spark, source_dir, file_glob, max_files)
+    stream = J.snapshot_stream(spark, source_dir, max_files)
     J.start_live_refresh(stream, warehouse, f"{run}/checkpoints/live_games",
                          available_now=True).awaitTermination()
     return J.read_live_games(warehouse)
 
 
 def run_live_state(spark: SparkSession, source_dir: str, run: str,
-                   file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     warehouse = Warehouse(spark, f"{run}/tables")
-    stream = J.snapshot_stream(spark, source_dir, file_glob, max_files)
+    stream = J.snapshot_stream(spark, source_dir, max_files)
     J.start_live_state(stream, warehouse, f"{run}/checkpoints/live_state",
                        available_now=True).awaitTermination()
     return J.read_live_state(warehouse)
@@ -57,14 +58,14 @@ def run_live_state(spark: SparkSession, source_dir: str, run: str,
 
 def upset_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per game from the snapshot stream, with its message."""
-    return run_upset_alerts(spark, folder, run_folder(spark, "upset-alerts"), SNAPSHOT_FILE)
+    return run_upset_alerts(spark, f"{folder}/{SNAPSHOTS}", run_folder(spark, "upset-alerts"))
 
 
 def live_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The current live-games table after streaming every snapshot."""
-    return run_live_refresh(spark, folder, run_folder(spark, "live-refresh"), SNAPSHOT_FILE)
+    return run_live_refresh(spark, f"{folder}/{SNAPSHOTS}", run_folder(spark, "live-refresh"))
 
 
 def live_game_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's newest live state after streaming every snapshot."""
-    return run_live_state(spark, folder, run_folder(spark, "live-state"), SNAPSHOT_FILE)
+    return run_live_state(spark, f"{folder}/{SNAPSHOTS}", run_folder(spark, "live-state"))

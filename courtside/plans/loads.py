@@ -44,10 +44,17 @@ def load_scoreboard(warehouse: Warehouse, pages: DataFrame,
     """Append every event of every usable page to the games table (stamped with
     the load time) and log the unusable pages for a retry."""
     stamp = F.lit(load_ts or _now()).cast("timestamp")
+    pages = SB.parsed_pages(pages).checkpoint()
     rows = SB.scoreboard_games(pages, stamp)
     warehouse.append(schemas.typed(rows, schemas.GAME_SUMMARIES), GAMES)
-    warehouse.append(schemas.typed(SB.scoreboard_page_rejects(pages), schemas.PAGE_REJECTS),
-                     PAGE_REJECTS)
+    log_page_rejects(warehouse, pages)
+
+
+def log_page_rejects(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Append the dates and groups with an unusable page that the log does not hold yet."""
+    found = schemas.typed(SB.scoreboard_page_rejects(pages), schemas.PAGE_REJECTS)
+    logged = warehouse.read(PAGE_REJECTS, schemas.PAGE_REJECTS).select(*found.columns)
+    warehouse.append(found.subtract(logged), PAGE_REJECTS)
 
 
 def refresh_games(warehouse: Warehouse, pages: DataFrame,
@@ -58,13 +65,13 @@ def refresh_games(warehouse: Warehouse, pages: DataFrame,
     With ``stale_before`` the stale scheduled rows (see
     :func:`drop_stale_scheduled`) are dropped first, in the same rewrite of
     the table rather than a second one."""
+    pages = SB.parsed_pages(pages).checkpoint()
     games = warehouse.read(GAMES)
     if stale_before is not None:
         games = G.stale_scheduled_cleanup(games, stale_before)
     merged = SB.merge_game_versions(games, SB.page_game_versions(pages))
     warehouse.replace(schemas.typed(merged, schemas.GAME_SUMMARIES), GAMES)
-    warehouse.append(schemas.typed(SB.scoreboard_page_rejects(pages), schemas.PAGE_REJECTS),
-                     PAGE_REJECTS)
+    log_page_rejects(warehouse, pages)
 
 
 def drop_stale_scheduled(warehouse: Warehouse, as_of: str | datetime) -> None:
@@ -158,7 +165,7 @@ def scoreboard_page_rejects_logged(spark: SparkSession, folder: str) -> DataFram
     """Log unusable scoreboard pages in the page reject table; returns the log."""
     wh = _warehouse(spark, folder, "page-rejects")
     pages = read_table(spark, folder, "scoreboard_pages")
-    wh.append(schemas.typed(SB.scoreboard_page_rejects(pages), schemas.PAGE_REJECTS), PAGE_REJECTS)
+    log_page_rejects(wh, pages)
     return wh.read(PAGE_REJECTS, schemas.PAGE_REJECTS)
 
 

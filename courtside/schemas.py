@@ -100,9 +100,7 @@ def typed(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Scoreboard page JSON: the object from '{"leagues"' up to ';window.'.
 # Every scalar leaf is read as text and cast afterwards, so one odd value
-# (a number written as text, say) never makes the whole page unreadable; only
-# text that is not JSON, or a wrong shape (an object where a list belongs),
-# marks the page corrupt.
+# (a number written as text, say) never makes the whole page unreadable.
 # ---------------------------------------------------------------------------
 
 def _s(*names: str) -> list[T.StructField]:
@@ -143,8 +141,6 @@ EVENT = T.StructType(
        T.StructField("competitions", T.ArrayType(_COMPETITION)),
        T.StructField("status", _STATUS)]
 )
-CORRUPT_FIELD = "_corrupt_record"
 SCOREBOARD_JSON = T.StructType([
     T.StructField("events", T.ArrayType(EVENT)),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])

@@ -14,14 +14,16 @@ and readers take the newest committed attempt.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.schemas import ddl
 
-# Segment folder: <index>.<kind>, or <index>.<kind>.<attempt> for a re-run of
-# the same index (nothing is ever overwritten or deleted).
-_SEGMENT = re.compile(r"^(\d{9})\.(append|replace)(?:\.(\d+))?$")
+# Segment folder: <index>.<kind>-<writer> for single writes, so that two writers
+# that pick the same index both keep their rows; <index>.<kind> for a stream
+# batch, and <index>.<kind>.<attempt> for its re-runs.
+_SEGMENT = re.compile(r"^(\d{9})\.(append|replace)(-[0-9a-f]+)?(?:\.(\d+))?$")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,10 +35,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,7 +64,7 @@ class Warehouse:
         if not _exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
-        newest: dict[int, tuple[int, str, str]] = {}
+        newest: dict[tuple[int, str], tuple[int, str, str]] = {}
         for status in fs.listStatus(hpath):
             seg_name = status.getPath().getName()
             match = _SEGMENT.match(seg_name)
@@ -75,10 +73,10 @@ class Warehouse:
             seg_path = f"{folder}/{seg_name}"
             if not _exists(self.spark, f"{seg_path}/_SUCCESS"):
                 continue
-            index, attempt = int(match.group(1)), int(match.group(3) or 0)
-            if index not in newest or attempt > newest[index][0]:
-                newest[index] = (attempt, match.group(2), seg_path)
-        return [(i, kind, path) for i, (_, kind, path) in sorted(newest.items())]
+            segment, attempt = (int(match.group(1)), match.group(3) or ""), int(match.group(4) or 0)
+            if segment not in newest or attempt > newest[segment][0]:
+                newest[segment] = (attempt, match.group(2), seg_path)
+        return [(i, kind, path) for (i, _), (_, kind, path) in sorted(newest.items())]
 
     def _attempts(self, name: str, index: int) -> list[int]:
         """Attempt numbers already used for segment ``index``, committed or not."""
@@ -86,7 +84,7 @@ class Warehouse:
         if not _exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
-        return [int(m.group(3) or 0) for s in fs.listStatus(hpath)
+        return [int(m.group(4) or 0) for s in fs.listStatus(hpath)
                 if (m := _SEGMENT.match(s.getPath().getName())) and int(m.group(1)) == index]
 
     def _next_index(self, name: str) -> int:
@@ -109,9 +107,6 @@ class Warehouse:
         return paths
 
     # -- public -------------------------------------------------------------
-    def has(self, name: str, before: int | None = None) -> bool:
-        return bool(self._live_paths(name, before))
-
     def read(self, name: str, columns: list[tuple[str, str]] | None = None,
              before: int | None = None) -> DataFrame:
         """The table's current rows; an empty frame of ``columns`` if it has none yet.
@@ -157,4 +152,4 @@ class Warehouse:
 
     def _write(self, df: DataFrame, name: str, kind: str,
                partition_by: list[str] | None = None) -> str:
-        return self.write_segment(df, name, kind, self._next_index(name), partition_by)
+        return self.write_segment(df, name, f"{kind}-{uuid.uuid4().hex}", self._next_index(name), partition_by)

@@ -40,12 +40,13 @@ STORED_LIVE_COLUMNS = ([("snapshot_ts", "timestamp"), ("received_ts", "timestamp
 _STORED = [c for c, _ in STORED_LIVE_COLUMNS]
 
 
-def snapshot_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def snapshot_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of snapshot rows from parquet files arriving in ``source_dir``."""
+    """Stream of snapshot rows from parquet files arriving in ``source_dir`` (a folder or a pattern).
+
+    Files may arrive in any order, but alerts leave out rows more than
+    ALERT_WATERMARK older than the newest seen: backfill in order of date."""
     reader = spark.readStream.schema(SNAPSHOT_DDL).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source_dir)
@@ -127,13 +128,6 @@ def read_live_games(warehouse: Warehouse) -> DataFrame:
             .where(F.col("game_id").isNotNull()).select(*L.LIVE_GAME_COLUMNS))
 
 
-def read_realtime_table(warehouse: Warehouse) -> DataFrame:
-    """The current live-games table with all 49 realtime columns and its snapshot time."""
-    return (warehouse.read(LIVE_GAMES_TABLE, STORED_LIVE_COLUMNS)
-            .where(F.col("game_id").isNotNull())
-            .select("snapshot_ts", *[c for c, _ in schemas.GAME_SUMMARIES_REALTIME]))
-
-
 def read_live_state(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LIVE_STATE_TABLE, STORED_LIVE_COLUMNS).select(
         "game_id", "snapshot_ts", "status", "period", "display_clock", "home_team_score",

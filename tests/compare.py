@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ["game_summaries", "player_boxscores", "team_boxscores", "bad_gameids",
-          "scoreboard_pages", "live_snapshots", "player_pages", "matchup_pages"]
+          "scoreboard_pages", "live_snapshots", "player_pages", "matchup_pages",
+          "live_game_log", "sent_alerts"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
