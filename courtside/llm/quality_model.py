@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.word_arrays import batch_words
+from courtside.llm.word_arrays import batch_words, slices
 
 BITS = 18
 SAMPLE = 10_000
@@ -62,11 +62,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Weights after EPOCHS passes; the last one is the intercept."""
-    numbers, ends = features(texts)
     rows = []
-    for start, end in zip(np.append(0, ends[:-1]), ends):
-        found, counts = np.unique(numbers[start:end], return_counts=True)
-        rows.append((np.append(found, 2 ** BITS), np.append(counts / np.sqrt(max(end - start, 1)), 1.0)))
+    for part in slices(texts):
+        numbers, ends = features(part)
+        for start, end in zip(np.append(0, ends[:-1]), ends):
+            found, counts = np.unique(numbers[start:end], return_counts=True)
+            values = np.append(counts / np.sqrt(max(end - start, 1)), 1.0)
+            rows.append((np.append(found, 2 ** BITS).astype(np.int32), values.astype(np.float32)))
     pull, squares = np.zeros(2 ** BITS + 1), np.zeros(2 ** BITS + 1)
 
     def weights(at):
@@ -110,12 +112,15 @@ def sample_labels(labels: DataFrame, id_column: str, sample: int = SAMPLE) -> Da
 def score(text: Column, weights: np.ndarray) -> Column:
     """The probability that each text has label 1."""
 
-    @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
+    def score_part(texts: pa.Array) -> pa.Array:
         numbers, ends = features(texts)
         sums = np.append(0, np.cumsum(weights[numbers], dtype=np.float64))
         sizes = np.diff(np.append(0, ends))
         dots = (sums[ends] - sums[ends - sizes]) / np.sqrt(np.maximum(sizes, 1)) + weights[-1]
         return pa.array(1 / (1 + np.exp(-np.clip(dots, -35, 35))))
 
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score_part(part) for part in slices(texts)])
+
     return scores(text)

@@ -1,7 +1,7 @@
 """SentencePiece ids of whole texts, and the texts that ids stand for.
 
-Pieces never cross a word boundary, so each Arrow batch becomes a table of its
-distinct marked words: every one is segmented once, and its ids are joined back
+Pieces never cross a word boundary, so every few thousand texts become a table of
+their distinct marked words: every one is segmented once, and its ids are joined back
 by position.  The ids equal those that the library gives for the whole text.
 
 A null or empty text has no ids but the end id; null ids decode to an empty text.
@@ -18,6 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtside.llm.piece_merges import marked_words, merges, processor
+from courtside.llm.word_arrays import slices
+
+TEXTS_AT_ONCE = 4_000
 
 
 def encode_batch(model: bytes, texts: pa.Array, end: bool) -> pa.Array:
@@ -38,7 +41,7 @@ def encode(text: Column, model_file: str, end: bool = True) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return encode_batch(model, texts, end)
+        return pa.concat_arrays([encode_batch(model, part, end) for part in slices(texts, TEXTS_AT_ONCE)])
 
     # Spark may run a deterministic function once for each use of its result; this one is costly.
     return ids.asNondeterministic()(text)

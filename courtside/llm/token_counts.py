@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtside.llm.piece_merges import marked_words, merges
+from courtside.llm.word_arrays import slices
+
+TEXTS_AT_ONCE = 4_000
 
 
 def count_batch(model: bytes, texts: pa.Array) -> pa.Array:
@@ -29,6 +32,6 @@ def token_count(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        return count_batch(model, texts)
+        return pa.concat_arrays([count_batch(model, part) for part in slices(texts, TEXTS_AT_ONCE)])
 
     return counts(text)

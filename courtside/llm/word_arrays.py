@@ -9,6 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+TEXTS_AT_ONCE = 1_000
+
+
+def slices(texts: pa.Array, rows: int = TEXTS_AT_ONCE) -> list[pa.Array]:
+    """A batch in parts of so many texts, one at least, which bound the memory that arrays of its words take."""
+    return [texts.slice(at, rows) for at in range(0, max(len(texts), 1), rows)]
+
+
 @dataclass
 class BatchWords:
     distinct: pa.LargeStringArray
