@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.word_arrays import batch_words
+from courtside.llm.word_arrays import batch_words, slices
 
 END, RARE, FIRST = 0, 1, 2
 SHIFT = 17
@@ -167,8 +167,8 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
     texts = docs.select(F.col(text_column).alias("text"))
 
     def count_words(batches):
-        for batch in batches:
-            words = batch_words(batch["text"], lower=True)
+        for part in (part for batch in batches for part in slices(batch["text"], TEXTS_AT_ONCE)):
+            words = batch_words(part, lower=True)
             yield pa.RecordBatch.from_pydict({"word": words.distinct.cast(pa.string()), "count": np.bincount(words.places, minlength=len(words.distinct))})
 
     counted = texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
@@ -199,8 +199,8 @@ def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int
     shared = spark.sparkContext.broadcast(known)
 
     def count_pairs(batches):
-        for batch in batches:
-            found = number_tokens(batch["text"], shared.value)
+        for part in (part for batch in batches for part in slices(batch["text"], TEXTS_AT_ONCE)):
+            found = number_tokens(part, shared.value)
             keys, times = np.unique(found.context << SHIFT | found.number, return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys, "count": times})
 
