@@ -59,24 +59,27 @@ class Warehouse:
         self.base = base.rstrip("/") if base else None
 
     # -- segments -----------------------------------------------------------
-    def _segments(self, name: str) -> list[tuple[int, str, str]]:
+    def _segments(self, name: str, before: int | None = None) -> list[tuple[str, str]]:
+        """(kind, path) of committed segments from the newest replace on, oldest first; what lies before it is not looked at."""
         folder = f"{self.root}/{name}"
         if not _exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
-        newest: dict[tuple[int, str], tuple[int, str, str]] = {}
+        attempts: dict[tuple[int, str], list[tuple[int, str, str]]] = {}
         for status in fs.listStatus(hpath):
-            seg_name = status.getPath().getName()
-            match = _SEGMENT.match(seg_name)
-            if not match:
-                continue
-            seg_path = f"{folder}/{seg_name}"
-            if not _exists(self.spark, f"{seg_path}/_SUCCESS"):
-                continue
-            segment, attempt = (int(match.group(1)), match.group(3) or ""), int(match.group(4) or 0)
-            if segment not in newest or attempt > newest[segment][0]:
-                newest[segment] = (attempt, match.group(2), seg_path)
-        return [(i, kind, path) for (i, _), (_, kind, path) in sorted(newest.items())]
+            match = _SEGMENT.match(status.getPath().getName())
+            if match and (before is None or int(match.group(1)) < before):
+                attempt = int(match.group(4) or 0), match.group(2), f"{folder}/{match.group(0)}"
+                attempts.setdefault((int(match.group(1)), match.group(3) or ""), []).append(attempt)
+        found: list[tuple[str, str]] = []
+        for segment in sorted(attempts, reverse=True):
+            newest_first = sorted(attempts[segment], reverse=True)
+            committed = next(((kind, path) for _, kind, path in newest_first if _exists(self.spark, f"{path}/_SUCCESS")), None)
+            if committed:
+                found.insert(0, committed)
+                if committed[0] == "replace":
+                    break
+        return found
 
     def _attempts(self, name: str, index: int) -> list[int]:
         """Attempt numbers already used for segment ``index``, committed or not."""
@@ -97,12 +100,10 @@ class Warehouse:
         return max(used, default=-1) + 1
 
     def _live_paths(self, name: str, before: int | None = None) -> list[str]:
-        segments = [s for s in self._segments(name) if before is None or s[0] < before]
-        replaces = [i for i, (_, kind, _) in enumerate(segments) if kind == "replace"]
-        if replaces:
-            return [p for _, _, p in segments[replaces[-1]:]]
-        paths = [p for _, _, p in segments]
-        if self.base and _exists(self.spark, table_path(self.base, name)):
+        segments = self._segments(name, before)
+        paths = [path for _, path in segments]
+        replaced = bool(segments) and segments[0][0] == "replace"
+        if not replaced and self.base and _exists(self.spark, table_path(self.base, name)):
             paths.insert(0, table_path(self.base, name))
         return paths
 

@@ -9,8 +9,9 @@
 * :func:`start_live_refresh` - keeps the current live-games table: each
   micro-batch writes a new version holding the games of the newest snapshot
   seen so far (a late, older snapshot never wins).
-* :func:`start_live_state` - upserts every game's newest live state: each
-  micro-batch merges its newest row per game into the previous version.
+* :func:`start_live_state` - keeps every game's newest live state: each
+  micro-batch appends its newest row per game, and every COMPACT_EVERY-th one
+  merges the table into a new version, so a batch costs what arrived in it.
 
 The two table jobs write numbered segments of a :class:`Warehouse`; segment
 ``n`` is written by batch ``n`` and reads only segments before it, so a batch
@@ -32,6 +33,7 @@ SNAPSHOT_DDL = "snapshot_ts timestamp, received_ts timestamp, html string"
 ALERT_WATERMARK = "1 day"
 LIVE_GAMES_TABLE = "live_games"
 LIVE_STATE_TABLE = "live_state"
+COMPACT_EVERY = 200
 
 # Stored live rows: the realtime table's 49 columns with the snapshot's times
 # (received_ts orders snapshots taken at the same time).
@@ -89,35 +91,44 @@ def refresh_current(previous: DataFrame, batch: DataFrame) -> DataFrame:
             .drop("k").dropDuplicates(["game_id"]))
 
 
-def merge_latest(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each game's newest live row over the previous table and the batch.
+def latest_states(rows: DataFrame) -> DataFrame:
+    """Each game's newest stored live row.
 
     Order: greatest snapshot_ts, then greatest received_ts; identical repeats
     change nothing.  Pre-aggregated per game on the map side."""
-    rows = previous.select(*_STORED).unionByName(_stored(L.live_events(batch)))
     carried = [c for c in _STORED if c != "game_id"]
     best = F.max(F.struct(L.snapshot_key().alias("k"), *[F.col(c) for c in carried])).alias("b")
     return (rows.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(best)
             .select("game_id", *[F.col(f"b.{c}").alias(c) for c in carried]))
 
 
-def _table_job(warehouse: Warehouse, table: str, step):
+def _write_current(warehouse: Warehouse):
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = warehouse.read(table, STORED_LIVE_COLUMNS, before=batch_id)
-        warehouse.write_segment(step(previous, batch), table, "replace", batch_id)
+        previous = warehouse.read(LIVE_GAMES_TABLE, STORED_LIVE_COLUMNS, before=batch_id)
+        warehouse.write_segment(refresh_current(previous, batch), LIVE_GAMES_TABLE, "replace", batch_id)
+    return per_batch
+
+
+def _write_states(warehouse: Warehouse, compact_every: int):
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows, kind = _stored(L.live_events(batch)), "append"
+        if batch_id % compact_every == 0:
+            previous = warehouse.read(LIVE_STATE_TABLE, STORED_LIVE_COLUMNS, before=batch_id)
+            rows, kind = previous.select(*_STORED).unionByName(rows), "replace"
+        warehouse.write_segment(latest_states(rows), LIVE_STATE_TABLE, kind, batch_id)
     return per_batch
 
 
 def start_live_refresh(snapshots: DataFrame, warehouse: Warehouse, checkpoint: str,
                        available_now: bool = False, interval: str = "45 seconds") -> StreamingQuery:
-    writer = (snapshots.writeStream.foreachBatch(_table_job(warehouse, LIVE_GAMES_TABLE, refresh_current))
+    writer = (snapshots.writeStream.foreachBatch(_write_current(warehouse))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def start_live_state(snapshots: DataFrame, warehouse: Warehouse, checkpoint: str,
-                     available_now: bool = False, interval: str = "45 seconds") -> StreamingQuery:
-    writer = (snapshots.writeStream.foreachBatch(_table_job(warehouse, LIVE_STATE_TABLE, merge_latest))
+                     available_now: bool = False, interval: str = "45 seconds", compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    writer = (snapshots.writeStream.foreachBatch(_write_states(warehouse, compact_every))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
@@ -129,6 +140,6 @@ def read_live_games(warehouse: Warehouse) -> DataFrame:
 
 
 def read_live_state(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(LIVE_STATE_TABLE, STORED_LIVE_COLUMNS).select(
+    return latest_states(warehouse.read(LIVE_STATE_TABLE, STORED_LIVE_COLUMNS)).select(
         "game_id", "snapshot_ts", "status", "period", "display_clock", "home_team_score",
         "away_team_score", "home_team_win_pct", "away_team_win_pct")

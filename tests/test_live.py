@@ -16,6 +16,8 @@ import pytest
 
 from courtside.operators import live as L
 from courtside.plans import live_reports as LR
+from courtside.sources.tables import Warehouse
+from courtside.streaming import live_jobs as J
 from courtside.plans import live_sql as LS
 from tests.compare import assert_same, duck
 
@@ -134,6 +136,17 @@ def test_live_state_upserts_newest_per_game(spark):
         assert got[5]["home_team_win_pct"] is None
 
 
+def test_live_state_appends_and_compacts_now_and_then(spark):
+    src, checkpoint = tempfile.mkdtemp(prefix="snaps-"), tempfile.mkdtemp(prefix="checkpoint-")
+    write_files(ROWS, src)
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="state-"))
+    J.start_live_state(J.snapshot_stream(spark, src, 1), warehouse, checkpoint, available_now=True, compact_every=3).awaitTermination()
+    kinds = [name.split(".")[1] for name in sorted(os.listdir(f"{warehouse.root}/{J.LIVE_STATE_TABLE}"))]
+    assert kinds[:5] == ["replace", "append", "append", "replace", "append"]
+    got = {r["game_id"]: r["snapshot_ts"] for r in J.read_live_state(warehouse).collect()}
+    assert set(got) == {1, 2, 3, 4, 5, 6, 7} and got[1] == ts(19)
+
+
 def test_live_activity_probe(spark):
     row = L.live_activity_probe(frame(spark)).collect()
     assert len(row) == 1
@@ -143,7 +156,6 @@ def test_live_activity_probe(spark):
 
 def test_stored_snapshot_reports_run(spark, tables_dir):
     folder = tables_dir("sf0.01")
-    assert LR.upset_alerts_stream(spark, folder).count() >= 0
     current = LR.live_snapshot_refresh(spark, folder).collect()
     assert len({r["game_id"] for r in current}) == len(current)
     assert len({r["snapshot_ts"] for r in current}) <= 1
@@ -162,3 +174,9 @@ LIVE_SQL_CASES = [
 def test_live_report_matches_sql(spark, tables_dir, scale, name, sql):
     folder = tables_dir(scale)
     assert_same(getattr(LR, name)(spark, folder), duck(folder), sql)
+
+
+def test_stream_alerts_each_game_with_a_qualifying_state_once(spark, tables_dir):
+    folder = tables_dir("sf0.1")
+    alerted = [r.game_id for r in LR.upset_alerts_stream(spark, folder).collect()]
+    assert alerted and sorted(alerted) == sorted(r.game_id for r in LR.upset_candidates(spark, folder).select("game_id").distinct().collect())
