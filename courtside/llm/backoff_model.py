@@ -112,6 +112,8 @@ class BackoffModel:
                            F.col(text_column).alias("text"))
         shared = spark.sparkContext.broadcast((self.vocabulary, self.single, self.backoff, self.base, self.unseen, self.frequent))
 
+        trained = self.train_tokens > 0  # otherwise not even the end is known
+
         def look_up(totals: bool):
             def run(batches):
                 vocabulary, single, backoff, base, unseen, frequent = shared.value
@@ -139,7 +141,7 @@ class BackoffModel:
                     lowest = backoff[tokens.context] + single[tokens.number] + np.where(tokens.number == RARE, unseen, 0)
                     yield pa.RecordBatch.from_pydict({
                         "row": row, "texts": np.ones(len(row), np.int64), "n_tokens": np.bincount(tokens.text, minlength=len(row)),
-                        "n_known": (total(tokens.text, tokens.number != RARE) + found["known"]).astype(np.int64),
+                        "n_known": (total(tokens.text, trained & (tokens.number != RARE)) + found["known"]).astype(np.int64),
                         "base_score": total(tokens.text, base[tokens.number]) + found["base"],
                         "score": total(tokens.text, lowest) + found["score"]})
             return run
