@@ -3,47 +3,41 @@
 A word's probability after another one comes from the count of the pair, with
 small counts discounted by Good-Turing.  What the discounts free goes to words
 never seen after that context, in proportion to their probability without it,
-scaled so that all probabilities of a context add up to one.
+scaled so that all probabilities of a context add up to one.  Words never seen
+at all share what Good-Turing leaves them.
 
-The ``vocabulary`` most frequent words with two or more occurrences have pairs of
-their own.  All others form one class in pairs; within the class each word has
-its own discounted count, and words never seen share what Good-Turing leaves them.
-
-The tables grow with the corpus and are kept as files, partitioned by key.  A
-text is scored from the lowest order up: every token first gets the probability
-it would have if its pair (and its word) were unknown, and each table entry says
-what to add where it is known.  The most frequent entries, at most FREQUENT, are
-sent to all tasks; only tokens that need another entry are joined.
+Every word and every pair has an entry of its own.  The tables grow with the
+corpus and are kept as files.  Each token first gets the probability of a word
+never seen, and each entry says what to add where the word or the pair is known.
+A token is the context of exactly one other, so the entry of a word also holds
+its weight as a context.  The most frequent entries, at most FREQUENT, are sent
+to all tasks; only tokens that need another entry are joined.
 
 Words are the runs between ASCII white space with A-Z lowered; each text ends
 with an end token, which is also the context of the first word.  A null text is
-empty.  Rare words, and texts while they are scored, are told apart by 64-bit hashes.
+empty.  Words, pairs, and texts while they are scored, are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.word_arrays import batch_words, slices
 
-END, RARE, FIRST = 0, 1, 2
-SHIFT = 17
-VOCABULARY = 2 ** 16
 DISCOUNTED = 5
 FREQUENT = 3_000_000
+COMMON = 200_000  # words whose values are sent to all tasks while the entries are made
 BUCKETS = 16
 TEXTS_AT_ONCE = 2_000
-HASHED = np.int64(-2 ** 63)  # marks the keys of single words
 
-KINDS = {"key": np.int64, "score": np.float32, "base": np.float32, "known": np.int8}
+KINDS = {"key": np.int64, "score": np.float32, "base": np.float64}
 LOOKUPS = "key long, row long"
 TOTALS = "row long, texts long, n_tokens long, n_known long, base_score double, score double"
 
@@ -71,38 +65,68 @@ def counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {row["count"]: row["rows"] for row in table.groupBy("count").agg(F.count("*").alias("rows")).collect()}
 
 
+def least_count(room: int, *tables: dict[int, int]) -> int:
+    """The lowest count whose rows, with all above it, are no more than ``room``."""
+    counts = sorted({count for table in tables for count in table}, reverse=True)
+    least = 1 + max([*counts, 0])
+    for count in counts:
+        room -= sum(table.get(count, 0) for table in tables)
+        if room < 0:
+            break
+        least = count
+    return least
+
+
+def word_keys(words: pa.LargeStringArray) -> np.ndarray:
+    """The XXH64 of each word."""
+    texts = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    return np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=42), texts), np.uint64, len(texts)).view(np.int64)
+
+
+END = word_keys(pa.array([" "], pa.large_string()))[0]  # no word is a space
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The context's key turned by one bit, so that order matters, and mixed with the word's."""
+    bits = context.view(np.uint64)
+    return (bits << np.uint64(1) | bits >> np.uint64(63)).view(np.int64) ^ word
+
+
+def pair_key(context: str, word: str) -> Column:
+    """The same as ``pair_keys``, of two columns."""
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col(word))
+
+
 @dataclass
 class Tokens:
-    """Vocabulary numbers of a batch's tokens, ends included."""
+    """A batch's tokens, ends included."""
 
-    number: np.ndarray
-    context: np.ndarray
+    distinct: np.ndarray  # keys of the different words, the end last
+    place: np.ndarray     # for each token, its place among them
+    pair: np.ndarray
     text: np.ndarray
-    word: np.ndarray  # the word's number among the distinct ones, -1 for an end
-    distinct: pa.LargeStringArray
 
 
-def number_tokens(texts: pa.Array, vocabulary: pa.LargeStringArray) -> Tokens:
-    """``vocabulary`` lists the words numbered from FIRST on."""
+def batch_tokens(texts: pa.Array) -> Tokens:
     words = batch_words(texts, lower=True)
-    place = pc.index_in(words.distinct, vocabulary)
-    known = pc.fill_null(pc.add(place, FIRST), RARE).to_numpy().astype(np.int64)
-    word = np.insert(words.places, words.ends, -1)
-    number = np.append(known, END)[word]
+    distinct = np.append(word_keys(words.distinct), END)
+    place = np.insert(words.places, words.ends, len(distinct) - 1)
     sizes = np.diff(np.append(0, words.ends)) + 1
-    return Tokens(number, np.append(END, number[:-1])[:len(number)], np.repeat(np.arange(len(sizes)), sizes), word, words.distinct)
+    return Tokens(distinct, place, pair_keys(distinct[contexts(place, distinct)], distinct[place]), np.repeat(np.arange(len(sizes)), sizes))
+
+
+def contexts(place: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """The place of the token before each one; the first follows an end."""
+    return np.append(len(distinct) - 1, place)[:-1]
 
 
 @dataclass
 class BackoffModel:
-    entries: DataFrame             # key, count, score, base, known: what a known pair or rare word adds
+    entries: DataFrame             # key, score, base: what a known word or pair adds
     train_tokens: int
-    vocabulary: pa.LargeStringArray
-    single: np.ndarray             # log10 probability of each vocabulary number without context
-    backoff: np.ndarray            # log10 backoff weight of each context
-    base: np.ndarray               # log10 of the add-a-half estimate of each vocabulary number; for RARE, of a new word
-    unseen: float                  # log10 share of a new word in the class of rare ones
-    frequent: dict[str, np.ndarray] = field(default_factory=dict)
+    unseen: float                  # log10 probability of a word never seen
+    base: float                    # log10 of its add-a-half estimate
+    frequent: dict[str, np.ndarray]
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Return ``doc`` (the row as a struct), ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
@@ -110,139 +134,107 @@ class BackoffModel:
         # Copies of a text share a row number; what is found for all of them is divided by their count.
         rows = docs.select(F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                            F.col(text_column).alias("text"))
-        shared = spark.sparkContext.broadcast((self.vocabulary, self.single, self.backoff, self.base, self.unseen, self.frequent))
-
-        trained = self.train_tokens > 0  # otherwise not even the end is known
+        shared = spark.sparkContext.broadcast(self.frequent)
+        unseen, base = self.unseen, self.base
 
         def look_up(totals: bool):
             def run(batches):
-                vocabulary, single, backoff, base, unseen, frequent = shared.value
-                for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
-                    row = batch["row"].to_numpy()
-                    tokens = number_tokens(batch["text"], vocabulary)
-                    rare = np.flatnonzero(tokens.number == RARE)
-                    hashes = np.zeros(len(tokens.distinct) + 1, np.int64)
-                    wanted = np.unique(tokens.word[rare])
-                    hashes[wanted] = word_keys(tokens.distinct.take(pa.array(wanted)))
-                    keys = np.append(tokens.context << SHIFT | tokens.number, hashes[tokens.word[rare]])
-                    order = np.argsort(keys)
-                    keys, texts = keys[order], np.append(tokens.text, tokens.text[rare])[order]
+                frequent = shared.value
+
+                def find(keys):
                     at = np.searchsorted(frequent["key"], keys)
                     hit = np.append(frequent["key"], 0)[at] == keys
                     hit[at == len(frequent["key"])] = False
+                    return at, hit
+
+                for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+                    row = batch["row"].to_numpy()
+                    tokens = batch_tokens(batch["text"])
+                    order = np.argsort(tokens.pair)
+                    pairs, texts = tokens.pair[order], tokens.text[order]
+                    (word_at, word_hit), (at, hit) = find(tokens.distinct), find(pairs)
                     if not totals:
-                        yield pa.RecordBatch.from_pydict({"key": keys[~hit], "row": row[texts[~hit]]})
+                        rest = ~word_hit[tokens.place]
+                        yield pa.RecordBatch.from_pydict({"key": np.append(tokens.distinct[tokens.place[rest]], pairs[~hit]),
+                                                          "row": row[np.append(tokens.text[rest], texts[~hit])]})
                         continue
 
-                    def total(of, values):
-                        return np.bincount(of, values, len(row))
+                    def total(name, start):
+                        gains = np.full(len(tokens.distinct), start, float)
+                        gains[word_hit] += frequent[name][word_at[word_hit]]
+                        return np.bincount(tokens.text, gains[tokens.place], len(row))
 
-                    found = {name: total(texts[hit], frequent[name][at[hit]]) for name in ("known", "base", "score")}
-                    lowest = backoff[tokens.context] + single[tokens.number] + np.where(tokens.number == RARE, unseen, 0)
                     yield pa.RecordBatch.from_pydict({
                         "row": row, "texts": np.ones(len(row), np.int64), "n_tokens": np.bincount(tokens.text, minlength=len(row)),
-                        "n_known": (total(tokens.text, trained & (tokens.number != RARE)) + found["known"]).astype(np.int64),
-                        "base_score": total(tokens.text, base[tokens.number]) + found["base"],
-                        "score": total(tokens.text, lowest) + found["score"]})
+                        "n_known": np.bincount(tokens.text[word_hit[tokens.place]], minlength=len(row)),
+                        "base_score": total("base", base),
+                        "score": total("score", unseen) + np.bincount(texts[hit], frequent["score"][at[hit]], len(row))})
             return run
 
         texts = rows.select("row", "text")
         sums = texts.mapInArrow(look_up(True), TOTALS)
         more = texts.mapInArrow(look_up(False), LOOKUPS).join(self.entries, "key").select(
-            "row", F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("known").cast("long"), "base", "score")
+            "row", F.lit(0).cast("long"), F.lit(0).cast("long"), (F.col("base") > 0).cast("long"), "base", F.col("score").cast("double"))
         sums = sums.union(more).groupBy("row").agg(*(
             (F.sum(name) / F.sum("texts")).cast(kind).alias(name)
             for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))))
         return rows.select("row", "doc").join(sums, "row").drop("row")
 
 
-def word_keys(words: pa.LargeStringArray) -> np.ndarray:
-    """The keys of single words: their XXH64 with the highest bit set."""
-    texts = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-    hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=42), texts), np.uint64, len(texts))
-    return hashes.view(np.int64) | HASHED
-
-
-def fit(docs: DataFrame, folder: str, text_column: str = "text", vocabulary: int = VOCABULARY) -> BackoffModel:
+def fit(docs: DataFrame, folder: str, text_column: str = "text") -> BackoffModel:
     """Count all words and pairs of the given texts; the tables go to ``folder``, which all executors must reach."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(text_column).alias("text"))
 
-    def count_words(batches):
-        for part in (part for batch in batches for part in slices(batch["text"], TEXTS_AT_ONCE)):
-            words = batch_words(part, lower=True)
-            yield pa.RecordBatch.from_pydict({"word": words.distinct.cast(pa.string()), "count": np.bincount(words.places, minlength=len(words.distinct))})
-
-    counted = texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counted.write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    texts_read = texts.count()
-    of_words = counts_of_counts(words)
-    tokens = sum(c * n for c, n in of_words.items()) + texts_read
-    types = sum(of_words.values()) + (texts_read > 0)
-
-    listed = words.where("count > 1").orderBy(F.desc("count"), "word").limit(min(vocabulary, 2 ** SHIFT - FIRST)).collect()
-    known = pa.array([row.word for row in listed], pa.large_string())
-    counts = np.array([texts_read, 0, *(row["count"] for row in listed)], float)
-    counts[RARE] = tokens - counts.sum()
-    scale = tokens + 0.5 * (types + 1)
-    base = np.log10((np.where(np.arange(len(counts)) == RARE, 0, counts) + 0.5) / scale)
-    # One more occurrence each for ends and the class of rare words, so that neither is impossible.
-    counts[[END, RARE]] += 1
-    single = counts / counts.sum()
-
-    # Shares within the class of rare words; words never seen weigh as much as those seen once.
-    factors = discounts(of_words)
-    chosen = spark.createDataFrame([(row.word,) for row in listed], "word string")
-    rare = words.join(F.broadcast(chosen), "word", "left_anti").withColumn("weight", discounted(F.col("count"), factors))
-    new = max(of_words.get(1, 0), 1)
-    weights = new + (rare.agg(F.sum("weight")).first()[0] or 0.0)
-
-    shared = spark.sparkContext.broadcast(known)
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     def count_pairs(batches):
         for part in (part for batch in batches for part in slices(batch["text"], TEXTS_AT_ONCE)):
-            found = number_tokens(part, shared.value)
-            keys, times = np.unique(found.context << SHIFT | found.number, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys, "count": times})
-
-    counted = texts.mapInArrow(count_pairs, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    counted.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    of_pairs = counts_of_counts(pairs)
-    factors = discounts(of_pairs)
-
-    def from_array(values: np.ndarray, at: Column) -> Column:
-        return F.arrow_udf(lambda places: pa.array(values[places.to_numpy()]), "double")(at)
-
-    context, word = F.shiftright("key", SHIFT), F.col("key").bitwiseAND(2 ** SHIFT - 1)
-    pairs = pairs.withColumn("left", discounted(F.col("count"), factors))
-    by_context = pairs.groupBy(context.alias("context")).agg(
-        F.sum("count").alias("total"), F.sum("left").alias("left"), F.sum(from_array(single, word)).alias("seen")).collect()
-    backoff, scaled = np.ones(len(counts)), np.ones(len(counts))
-    for row in by_context:
-        total, free = row.total, 1 - row.seen
-        if total - row.left < 1e-9 * total:  # no count was discounted: one more occurrence makes room
-            total += 1
-        if free < 1e-9:  # every word was seen here, so nothing is left to back off to
-            total, free = row.left, 1.0
-        scaled[row.context] = 1 / total
-        backoff[row.context] = max(1 - row.left / total, 1e-300) / free
-
-    share = from_array(np.log10(scaled / backoff), context) - from_array(np.log10(single), word)
-    entries = pairs.select("key", "count", (F.log10("left") + share).alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
-    entries = entries.union(rare.select(
-        F.xxhash64("word").bitwiseOR(F.lit(int(HASHED))), "count", F.log10(F.col("weight") / new), F.log10(2 * F.col("count") + 1), F.lit(1)))
+            tokens = batch_tokens(part)
+            _, first, times = np.unique(tokens.pair, return_index=True, return_counts=True)
+            before = contexts(tokens.place, tokens.distinct)
+            yield pa.RecordBatch.from_pydict({"context": tokens.distinct[before[first]], "word": tokens.distinct[tokens.place[first]], "count": times})
+
+    counted = docs.select(F.col(text_column).alias("text")).mapInArrow(count_pairs, "context long, word long, count long")
+    pairs = stored(counted.groupBy("context", "word").agg(F.sum("count").alias("count")), "pairs")
+    words = stored(pairs.groupBy("word").agg(F.sum("count").alias("count")), "words")
+    of_pairs, of_words = counts_of_counts(pairs), counts_of_counts(words)
+    tokens = sum(c * n for c, n in of_words.items())
+
+    # Words never seen weigh as much as those seen once.
+    factors = discounts(of_words)
+    new = max(of_words.get(1, 0), 1)
+    weights = new + sum(c * n * float(factors[min(c, DISCOUNTED + 1)]) for c, n in of_words.items())
+
+    def single(count: str) -> Column:
+        return discounted(F.col(count), factors) / weights
+
+    least = least_count(COMMON, of_words)
+
+    def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+        """Join values by word; those of common words, which many rows share, are sent to all tasks."""
+        common, others = F.broadcast(values.where(F.col("times") >= least)), values.where(F.col("times") < least)
+        return rows.join(common, key).unionByName(rows.join(common.select(key), key, "left_anti").join(others, key)).drop("times")
+
+    pairs = pairs.withColumn("left", discounted(F.col("count"), discounts(of_pairs)))
+    pairs = with_values(pairs, words.select("word", F.col("count").alias("times"), single("count").alias("single")), "word")
+    by_context = pairs.groupBy("context").agg(F.sum("count").alias("times"), F.sum("left").alias("left"), F.sum("single").alias("seen"))
+    # Where no count was discounted, one more occurrence makes room.
+    total = F.col("times") + F.when(F.col("times") - F.col("left") < 1e-9 * F.col("times"), 1).otherwise(0)
+    backoff = (1 - F.col("left") / total) / F.greatest(1 - F.col("seen"), F.lit(new / weights))
+    by_context = stored(by_context.select("context", "times", total.alias("total"), backoff.alias("backoff")), "contexts")
+
+    gain = F.log10(F.col("left") / F.col("total") / F.col("backoff") / F.col("single"))
+    entries = with_values(pairs, by_context, "context").select(
+        pair_key("context", "word").alias("key"), "count", gain.cast("float").alias("score"), F.lit(0.0).alias("base"))
+    entries = entries.union(by_context.select(
+        "context", "times", F.log10(single("times") * (weights / new) * F.col("backoff")).cast("float"), F.log10(2 * F.col("times") + 1)))
     entries.withColumn("bucket", F.pmod("key", F.lit(BUCKETS))).write.partitionBy("bucket").parquet(f"{folder}/entries")
-    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
+    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries").drop("bucket")
 
-    # The lowest count whose entries, with all above it, are no more than FREQUENT.
-    least, room = 1 + max([*of_pairs, *of_words, 0]), FREQUENT
-    for count in sorted({*of_pairs, *of_words}, reverse=True):
-        room -= of_pairs.get(count, 0) + of_words.get(count, 0)
-        if room < 0:
-            break
-        least = count
-    top = entries.where(F.col("count") >= least).drop("count").toArrow().sort_by("key")
-    return BackoffModel(entries.where(F.col("count") < least).drop("count"), tokens, known, np.log10(single), np.log10(backoff), base,
-                        float(np.log10(new / weights)), {name: top[name].to_numpy().astype(kind) for name, kind in KINDS.items()})
+    least_sent = least_count(FREQUENT, of_pairs, of_words)
+    top = entries.where(F.col("count") >= least_sent).drop("count").toArrow().sort_by("key")
+    return BackoffModel(entries.where(F.col("count") < least_sent).drop("count"), tokens, float(np.log10(new / weights)),
+                        float(np.log10(0.5 / (tokens + 0.5 * (sum(of_words.values()) + 1)))),
+                        {name: top[name].to_numpy().astype(kind) for name, kind in KINDS.items()})
