@@ -92,6 +92,11 @@ class ImpactIndex:
         return possible[first], scores[first]
 
 
+def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """Add ``block``, by the place of a row in stored rows, so that equal vectors and ids spread over all blocks."""
+    return rows.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)))
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, id_column: str = "vec_id",
           vector_column: str = "embedding") -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: for each query its k best other vectors.
@@ -106,9 +111,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, id_column: s
     blocks, query_blocks = size.rows // BLOCK_ROWS + 1, size.queries // BLOCK_QUERIES + 1
     width = size.width
 
-    def dealt(table: DataFrame, by: str, own: str, own_blocks: int, other: str, others: int) -> DataFrame:
-        return table.withColumn(own, F.pmod(F.xxhash64(by), F.lit(own_blocks))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+    def for_each(table: DataFrame, other: str, others: int) -> DataFrame:
+        return table.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64),) * 3]
@@ -119,8 +123,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, id_column: s
                 found.append((np.full(len(places), own), index.ids[places], scores))
         return pa.table([np.concatenate(x) for x in zip(*found)], names=["query_id", "vec_id", "score"])
 
-    base = dealt(rows.select("vec_id", "vector"), "vector", "block", blocks, "query_block", query_blocks)
-    asked = dealt(queries, "query_id", "query_block", query_blocks, "block", blocks)
+    base = for_each(in_blocks(rows.select("vec_id", "vector"), blocks), "query_block", query_blocks)
+    asked = for_each(queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))), "block", blocks)
     keys = ["block", "query_block"]
     found = base.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

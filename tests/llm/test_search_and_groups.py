@@ -34,6 +34,12 @@ def test_top_vectors(spark, monkeypatch, block):
     assert found == sorted(want)
 
 
+def test_equal_vectors_spread_over_all_blocks(spark):
+    table = spark.range(4000).select(F.expr("id div 2").alias("vec_id"), F.array(F.lit(1), F.lit(2)).alias("vector")).repartition(3)
+    sizes = [r["count"] for r in impact_search.in_blocks(table, 8).groupBy("block").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 510
+
+
 def test_top_vectors_without_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert impact_search.top_k(table, F.lit(True), 5, 1024).collect() == []
