@@ -5,7 +5,8 @@ block elements.  Article text has long lines with few tags, menus and lists of
 links have the reverse.  The ratios are smoothed along the page with a Gaussian
 and split into two clusters; the elements that hold lines of the upper cluster
 are the content regions, and all their lines are kept, short ones included.
-Elements that never hold article text, by tag, role or class, are left out.
+Elements that never hold article text, by tag, role or class, are left out.  A
+form, a role or a class says so only as long as the article lies elsewhere.
 
 A null or empty page, and one without such text, has an empty text.
 """
@@ -13,7 +14,8 @@ A null or empty page, and one without such text, has an empty text.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,16 +27,22 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small"
              " span strike strong sub sup time tt u var wbr br img".split())
 REGIONS = set("html body main article section div td blockquote".split())
+WHOLE = ("html", "body", "article", "main")
 # Elements, roles and class words of what surrounds an article.
-ASIDE_TAGS = set("head script style noscript template nav footer aside form button select textarea iframe object svg"
+ASIDE_TAGS = set("head script style noscript template nav footer aside button select textarea iframe object svg"
                  " menu dialog".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr"
                   " notice notices popup modal newsletter subscribe signup login sidebar menu nav navbar navigation"
                   " breadcrumb breadcrumbs footer comment comments disqus related share sharing social widget toolbar".split())
+# A class such as has-sidebar says what an element holds, not what it is.
+HOLDING = {"has", "with", "no", "without"}
 # These surround the page, but within an article they hold its headline.
 HEADERS = {"header", "masthead", "banner"}
 
+# Without an article element, so much text in lines of a passage's length is taken for the article.
+PASSAGE, ENOUGH = 80, 500
+
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 
@@ -43,23 +51,46 @@ class Element:
     tag: str
     aside: bool
     regions: tuple[int, ...]
-    article: bool
+    article: int              # the outermost article or main element around it, 0 for none
+    doubtful: tuple[int, ...]  # elements around it that surround an article by their class, role or form
+
+
+@dataclass
+class Line:
+    text: str
+    tags: int
+    regions: tuple[int, ...]
+    article: int
+    doubtful: tuple[int, ...]
+
+
+def surrounds(values: dict[str, str | None], in_article: bool) -> bool:
+    """Whether role, class or id name something that surrounds an article."""
+    if (values.get("role") or "").lower() in ASIDE_ROLES:
+        return True
+    for name in f"{values.get('class') or ''} {values.get('id') or ''}".lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if HOLDING.isdisjoint(words) and not (ASIDE_NAMES.isdisjoint(words) and (in_article or HEADERS.isdisjoint(words))):
+            return True
+    return False
 
 
 class PageLines(HTMLParser):
-    """Collects (text, number of tags, enclosing regions) for each line outside surrounding elements."""
+    """Collects the lines outside elements that surround an article by their tag."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, (), False)]
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.open = [Element("", False, (), 0, ())]
+        self.lines: list[Line] = []
+        self.around: dict[int, tuple[int, ...]] = {}  # the doubtful elements around each article
         self.parts: list[str] = []
         self.tags = 0
         self.seen = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, self.open[-1].regions))
+            top = self.open[-1]
+            self.lines.append(Line(text, self.tags, top.regions, top.article, top.doubtful))
             self.tags = 0
         self.parts = []
 
@@ -72,18 +103,21 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         top = self.open[-1]
-        article = top.article or tag in ("article", "main")
-        aside = top.aside or tag in ASIDE_TAGS or tag == "header" and not article
-        if attrs and not aside and tag not in ("html", "body", "article", "main"):
-            values = dict(attrs)
-            names = set(re.findall(r"[a-z]+", f"{values.get('class') or ''} {values.get('id') or ''}".lower()))
-            aside = ((values.get("role") or "").lower() in ASIDE_ROLES or not ASIDE_NAMES.isdisjoint(names)
-                     or not article and not HEADERS.isdisjoint(names) or "hidden" in values)
-        regions = top.regions
+        regions, article, doubtful = top.regions, top.article, top.doubtful
+        self.seen += 1
         if tag in REGIONS:
-            self.seen += 1
             regions = (*regions, self.seen)
-        self.open.append(Element(tag, aside, regions, article))
+        if tag in ("article", "main") and not article:
+            article = self.seen
+            self.around[article] = doubtful
+        values = dict(attrs)
+        aside = top.aside or tag in ASIDE_TAGS or tag == "header" and not article or "hidden" in values and tag not in WHOLE
+        if not aside and tag not in WHOLE and (tag == "form" or surrounds(values, article > 0)):
+            if tag in INLINE:
+                aside = True
+            else:
+                doubtful = (*doubtful, self.seen)
+        self.open.append(Element(tag, aside, regions, article, doubtful))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -91,6 +125,8 @@ class PageLines(HTMLParser):
             self.end_line()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
+                if self.open[-1].doubtful != self.open[k - 1].doubtful:
+                    self.end_line()
                 del self.open[k:]
                 break
 
@@ -112,19 +148,46 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
         cut = after
 
 
+def article_lines(parser: PageLines) -> list[Line]:
+    """The lines outside doubtful elements, except those that hold the page's article."""
+    outside = [line for line in parser.lines if not line.doubtful]
+    cleared: tuple[int, ...] = ()
+    if len(outside) < len(parser.lines) and not any(line.article for line in outside):
+        articles, passages = Counter(), Counter()
+        for line in parser.lines:
+            if line.article and line.doubtful == parser.around[line.article]:
+                articles[line.doubtful] += len(line.text)
+            if len(line.text) >= PASSAGE:
+                passages[line.doubtful] += len(line.text)
+        best, size = articles.most_common(1)[0] if articles else ((), 0)
+        if size > max((other for place, other in passages.items() if place != best), default=0):
+            cleared = best
+        elif passages and not passages[()]:
+            best, size = passages.most_common(1)[0]
+            cleared = best if size >= ENOUGH else ()
+    kept, tags = [], 0
+    for line in parser.lines:
+        tags += line.tags
+        if set(line.doubtful) <= set(cleared):
+            kept.append(replace(line, tags=tags))
+            tags = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = article_lines(parser)
+    if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in parser.lines])
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     weight = np.convolve(np.ones(len(ratios) + 4), SMOOTHING, "valid")
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, "valid") / weight
-    content = {regions[-1:] for (_, _, regions), upper in zip(parser.lines, upper_cluster(smooth)) if upper}
+    content = {line.regions[-1:] for line, upper in zip(lines, upper_cluster(smooth)) if upper}
     inner = {region for last in content for region in last}
-    return "\n".join(text for text, _, regions in parser.lines if not regions or not inner.isdisjoint(regions))
+    return "\n".join(line.text for line in lines if not line.regions or not inner.isdisjoint(line.regions))
 
 
 def page_text(html: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm.page_text import main_text, page_text
@@ -25,6 +26,19 @@ def test_plain_boxes_are_told_apart_by_their_ratio():
     assert main_text(page).split("\n") == [LONG, "Yes.", LONG]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div id="post-with-comments"', 'div class="sidebar-right"', "form"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_do_not_remove_the_article(wrapper, tag):
+    page = f"""<body><nav>Menu</nav><{wrapper}><{tag}>{f'<p>{LONG}</p>' * 6}</{tag}>
+    <section id=comments><article>{f'<p>{LONG} No.</p>' * 4}</article></section></{wrapper.split()[0]}></body>"""
+    assert main_text(page).split("\n") == [LONG] * 6
+
+
+def test_comments_stay_out_where_the_text_has_no_article_element():
+    page = f"<body><div><p>{LONG}</p><p>{LONG}</p></div><section id=comments><article><p>{LONG} No.</p></article></section></body>"
+    assert main_text(page).split("\n") == [LONG] * 2
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<nav>only a menu</nav>", "no tags at all", "<p>open <b>tags <i>everywhere", "</div></p>&lt;", "<p>" * 5000 + "deep"]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
