@@ -4,7 +4,8 @@ The standard library's parser streams over a page once and cuts it into lines at
 block elements.  Article text has long lines with few tags, menus and lists of
 links have the reverse.  The ratios are smoothed along the page with a Gaussian
 and split into two clusters; the elements that hold lines of the upper cluster
-are the content regions, and all their lines are kept, short ones included.
+are the content regions.  They are widened to the article around them, and all
+lines there are kept, headlines and short closing sections included.
 Elements that never hold article text, by tag, role or class, are left out.  A
 form, a role or a class says so only as long as the article lies elsewhere.
 
@@ -13,6 +14,7 @@ A null or empty page, and one without such text, has an empty text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
@@ -51,7 +53,7 @@ class Element:
     tag: str
     aside: bool
     regions: tuple[int, ...]
-    article: int              # the outermost article or main element around it, 0 for none
+    article: int              # the outermost article around it, or else main element; 0 for none
     doubtful: tuple[int, ...]  # elements around it that surround an article by their class, role or form
 
 
@@ -82,6 +84,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, (), 0, ())]
         self.lines: list[Line] = []
+        self.tag_of: dict[int, str] = {}  # the tag of each region
         self.around: dict[int, tuple[int, ...]] = {}  # the doubtful elements around each article
         self.parts: list[str] = []
         self.tags = 0
@@ -107,7 +110,8 @@ class PageLines(HTMLParser):
         self.seen += 1
         if tag in REGIONS:
             regions = (*regions, self.seen)
-        if tag in ("article", "main") and not article:
+            self.tag_of[self.seen] = tag
+        if tag in ("article", "main") and not article or tag == "article" and self.tag_of[article] == "main":
             article = self.seen
             self.around[article] = doubtful
         values = dict(attrs)
@@ -152,7 +156,8 @@ def article_lines(parser: PageLines) -> list[Line]:
     """The lines outside doubtful elements, except those that hold the page's article."""
     outside = [line for line in parser.lines if not line.doubtful]
     cleared: tuple[int, ...] = ()
-    if len(outside) < len(parser.lines) and not any(line.article for line in outside):
+    if len(outside) < len(parser.lines) and not any(
+            line.article and (parser.tag_of[line.article] == "article" or len(line.text) >= PASSAGE) for line in outside):
         articles, passages = Counter(), Counter()
         for line in parser.lines:
             if line.article and line.doubtful == parser.around[line.article]:
@@ -174,6 +179,22 @@ def article_lines(parser: PageLines) -> list[Line]:
     return kept
 
 
+def widened(content: list[Line], lines: list[Line], tag_of: dict[int, str]) -> set[int]:
+    """The regions to keep, given the lines of the upper cluster.
+
+    These are the articles around them, or else the main element.  Without either it is
+    the smallest region that holds them all, if they are at least half of its lines.
+    """
+    found = {line.article for line in content if line.article}
+    articles = {region for region in found if tag_of[region] == "article"} or found
+    inner = {region for line in content if line.article not in articles for region in line.regions[-1:]}
+    if not articles and (shared := os.path.commonprefix([line.regions for line in content])):
+        held = sum(shared[-1] in line.regions for line in lines)
+        if tag_of[shared[-1]] not in ("html", "body") and 2 * len(content) >= held:
+            return {shared[-1]}
+    return articles | inner
+
+
 def main_text(html: str | None) -> str:
     parser = PageLines()
     parser.feed(html or "")
@@ -185,9 +206,8 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     weight = np.convolve(np.ones(len(ratios) + 4), SMOOTHING, "valid")
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, "valid") / weight
-    content = {line.regions[-1:] for line, upper in zip(lines, upper_cluster(smooth)) if upper}
-    inner = {region for last in content for region in last}
-    return "\n".join(line.text for line in lines if not line.regions or not inner.isdisjoint(line.regions))
+    kept = widened([line for line, upper in zip(lines, upper_cluster(smooth)) if upper], lines, parser.tag_of)
+    return "\n".join(line.text for line in lines if not line.regions or not kept.isdisjoint(line.regions))
 
 
 def page_text(html: Column) -> Column:

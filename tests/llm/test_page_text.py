@@ -34,6 +34,20 @@ def test_wrappers_do_not_remove_the_article(wrapper, tag):
     assert main_text(page).split("\n") == [LONG] * 6
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+@pytest.mark.parametrize("inner", ["div", "section"])
+def test_headline_and_short_closing_section_stay(outer, inner):
+    long = f"<p>{LONG}</p>" * 3
+    page = f"""<body><div>{'<p><a href=/>Link</a></p>' * 12}</div><{outer}><h1>Headline</h1><{inner}>{long}</{inner}><{inner}>{long}</{inner}>
+    <div class=ad>Buy</div><{inner}><p>The end.</p></{inner}></{outer}></body>"""
+    assert main_text(page).split("\n") == ["Headline", *[LONG] * 6, "The end."]
+
+
+def test_wrapper_within_main():
+    page = f'<main><h1>Site</h1><div class="sidebar-right"><article><h1>Headline</h1><div>{f"<p>{LONG}</p>" * 6}</div></article></div></main>'
+    assert main_text(page).split("\n") == ["Headline", *[LONG] * 6]
+
+
 def test_comments_stay_out_where_the_text_has_no_article_element():
     page = f"<body><div><p>{LONG}</p><p>{LONG}</p></div><section id=comments><article><p>{LONG} No.</p></article></section></body>"
     assert main_text(page).split("\n") == [LONG] * 2
