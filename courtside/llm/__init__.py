@@ -12,6 +12,9 @@ Each module holds one operator on a table of documents, vectors or pages:
     curve_shards         shards in the order of a Hilbert curve
     source_mix           sampling sources to target weights
     simhash_groups       groups of near-copies by SimHash
+    source_divergence    how far sources differ in their words
+    toxicity             a recurrent network that finds toxic passages
+    filter_audit         what each filter of a chain removes, in every order
 
 ``jobs`` applies each to the tables of a folder.
 """

@@ -7,13 +7,14 @@ page or query.  Digests stand for long values, so that results can be compared.
 from __future__ import annotations
 
 import os
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (backoff_model, curve_shards, impact_search, page_text, quality_model, quality_rules, sentencepiece_codec,
-                           simhash_groups, source_mix, token_counts)
-from courtside.llm.words import word_count
+from courtside.llm import (backoff_model, curve_shards, filter_audit, impact_search, page_text, quality_model, quality_rules, sentencepiece_codec,
+                           simhash_groups, source_divergence, source_mix, token_counts, toxicity)
+from courtside.llm.words import word_count, word_list
 from courtside.session import run_folder, work_root
 
 MODEL = "piece_bpe_32k.model"
@@ -26,6 +27,7 @@ VECTOR_SCALE = 1024
 SHINGLE = 3
 DISTANCE = 3
 GOOD = 0.3
+TOXIC = 0.5
 
 
 def model_file() -> str:
@@ -122,3 +124,37 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the smallest id of its group of near-copies."""
     groups = simhash_groups.near_groups(table(spark, folder, "documents"), SHINGLE, DISTANCE)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in every order.
+
+    A: under 100 words; B: under 80 % of them distinct; C: over 10 % capital letters; D: a symbol of markup;
+    E: the whole text stands in a document with a smaller id.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.size("words")
+    docs = table(spark, folder, "documents").select("doc_id", "lang", text.alias("text"), word_list(text).alias("words"))
+    capitals = F.length("text") - F.length(F.translate("text", ascii_uppercase, ""))
+    docs = docs.select("doc_id", "lang", F.unhex(F.sha2("text", 256)).alias("digest"), (words < 100).alias("A"),
+                       (100 * F.size(F.array_distinct("words")) < 80 * words).alias("B"), (100 * capitals > 10 * F.length("text")).alias("C"),
+                       F.col("text").rlike("[#$%&*|]").alias("D")).checkpoint()
+    docs = filter_audit.with_later_copies(docs, "doc_id", "digest").withColumnRenamed("later_copy", "E")
+    labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled_id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.survivors(docs.join(labels, F.col("doc_id") == F.col("labelled_id"), "left"), "lang", list("ABCDE"), ["good", "toxic"])
+    return filter_audit.chain_figures(counts.withColumnRenamed("lang", "part"), "part", "ABCDE", ["good", "toxic"])
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The network's toxicity score of each document, learnt without the held-out fold, and whether it counts as toxic."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(~held_out(5, 0)).select(F.col("doc_id").alias("labelled_id"), "toxic")
+    chosen = F.broadcast(quality_model.sample_labels(labels.where("toxic is not null"), "labelled_id", toxicity.SAMPLE))
+    weights = toxicity.train(docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")), "doc_id", "text", "toxic")
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity.score(F.col("text"), weights).alias("score"))
+    return scored.select("*", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
