@@ -147,7 +147,7 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each source apart."""
-    return source_divergence.divergence(table(spark, folder, "documents"))
+    return source_divergence.divergence(table(spark, folder, "documents"), run_folder(spark, "source-terms"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,14 +94,15 @@ def distances(by_term: DataFrame, sizes: dict[str, tuple[list[str], list[int], i
     return by_term.mapInArrow(add_up, "lang string, source string, item string, value long")
 
 
-def divergence(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
-    """Return lang, source, part, item, value and rank.
+def divergence(docs: DataFrame, folder: str, least: int = LEAST, top: int = TOP) -> DataFrame:
+    """Return lang, source, part, item, value and rank; counts are kept in ``folder``, which all executors must reach.
 
     Part ``pair`` ranks the other sources of the language by their distance; part ``term`` has the ``top`` terms whose
     share exceeds the language's most.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counted = term_counts(docs)
+    term_counts(docs).write.parquet(f"{folder}/terms")
+    counted = docs.sparkSession.read.parquet(f"{folder}/terms")
     kept = counted.groupBy("lang", "term").agg(F.sum("times").alias("of_lang"), F.sum("texts").alias("texts")).where(F.col("texts") >= least)
     counts = counted.drop("texts").join(kept.drop("texts"), ["lang", "term"]).checkpoint()
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 WORD = 8
 WHOLE = 64  # words that agree in so many bytes are compared as a whole
 
