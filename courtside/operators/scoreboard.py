@@ -1,9 +1,9 @@
 """Scoreboard and live pages: embedded JSON to typed game rows.
 
 A page carries one JSON object, from the text '{"leagues"' up to the first
-';window.' after it.  It is parsed with an explicit nested schema
-(:data:`courtside.schemas.SCOREBOARD_JSON`); absent keys and values of another
-shape become NULL, and only text that is not JSON marks the page rejected.
+';window.' after it.  Its events are cut out as text first, then each is parsed with
+an explicit nested schema (:data:`courtside.schemas.EVENT`); absent keys and values of another
+shape become NULL, and only text that is not JSON or has no events list marks the page rejected.
 Parsing is a narrow, per-row step: pages are never shuffled with their text.
 """
 
@@ -43,13 +43,14 @@ def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     events list (an empty list is usable)."""
     text = page_json(F.col(html))
     # As the only element of a list, the text must be one whole JSON value: nothing may follow it.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    valid = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    page = F.struct(F.from_json(text, schemas.SCOREBOARD_JSON).alias("doc"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schemas.PAGE_JSON, schemas.STRICT_JSON)
+    # Inside the function the parsed list has a name, so that using it twice doesn't parse it twice.
+    events = F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0)["events"])), 0)
+    # Each event is typed on its own, so one of another shape costs nothing but itself.
+    page = F.struct(F.transform(events, lambda event: F.from_json(event, schemas.EVENT)).alias("events"))
     # Filters on a generator's output stay above it, so each page is parsed once.
     parsed = pages.select(*[c for c in pages.columns if c != html], F.explode(F.array(page)).alias("page"))
-    usable = F.col("page.valid") & F.col("page.doc.events").isNotNull()
-    return parsed.select("*", "page.doc", usable.alias("usable")).drop("page")
+    return parsed.withColumnRenamed("page", "doc").withColumn("usable", F.col("doc.events").isNotNull())
 
 
 def typed_page_keys(pages: DataFrame) -> DataFrame:

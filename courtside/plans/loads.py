@@ -40,14 +40,15 @@ def _now() -> datetime:
 
 
 def load_scoreboard(warehouse: Warehouse, pages: DataFrame,
-                    load_ts: datetime | None = None) -> None:
+                    load_ts: datetime | None = None) -> DataFrame:
     """Append every event of every usable page to the games table (stamped with
-    the load time) and log the unusable pages for a retry."""
+    the load time) and log the unusable pages for a retry.  Returns the parsed pages."""
     stamp = F.lit(load_ts or _now()).cast("timestamp")
     pages = SB.parsed_pages(pages).checkpoint()
     rows = SB.scoreboard_games(pages, stamp)
     warehouse.append(schemas.typed(rows, schemas.GAME_SUMMARIES), GAMES)
     log_page_rejects(warehouse, pages)
+    return pages
 
 
 def log_page_rejects(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -156,9 +157,7 @@ def scoreboard_event_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Append the page games (with a load timestamp) to a warehouse over
     ``folder`` and return the typed event rows of every usable page."""
     wh = _warehouse(spark, folder, "scoreboard-flatten")
-    pages = read_table(spark, folder, "scoreboard_pages")
-    load_scoreboard(wh, pages)
-    return SB.scoreboard_event_flatten(pages)
+    return SB.scoreboard_event_flatten(load_scoreboard(wh, read_table(spark, folder, "scoreboard_pages")))
 
 
 def scoreboard_page_rejects_logged(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,6 @@ EVENT = T.StructType(
        T.StructField("competitions", T.ArrayType(_COMPETITION)),
        T.StructField("status", _STATUS)]
 )
-SCOREBOARD_JSON = T.StructType([
-    T.StructField("events", T.ArrayType(EVENT)),
-])
+# A page as a list of one object, its events still as text.
+PAGE_JSON = T.ArrayType(T.StructType([T.StructField("events", T.ArrayType(T.StringType()))]))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -62,7 +62,8 @@ def test_what_is_no_document_is_rejected(spark):
 def test_each_page_is_parsed_once(spark, tables_dir):
     pages = read_table(spark, tables_dir("sf0.001"), "scoreboard_pages")
     for made in (SB.scoreboard_event_flatten(pages), SB.scoreboard_games(pages), SB.scoreboard_page_rejects(pages)):
-        assert made._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+        # One call cuts the page into events, the other types each event.
+        assert made._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
 
 
 def test_fetch_plan_until_a_later_fetch_is_usable(spark):

@@ -54,6 +54,15 @@ def test_rejects_and_empty_pages(spark):
     assert SB.scoreboard_event_flatten(pages).count() == 1
 
 
+def test_odd_events_cost_only_themselves(spark):
+    """Events of another shape and a repeated key, made up for the test."""
+    odd = page([ev(1), "text", None, 7, ["list"], ev(2)]).replace('"id": "1"', '"id": "0", "id": "1"', 1)
+    pages = frame(spark, [("20250320", "50", odd, 9), ("20250321", "50", page([ev(4)]).replace("};window", "} x;window"), 9)])
+    got = [r["game_id"] for r in SB.scoreboard_event_flatten(pages).collect()]
+    assert sorted(g for g in got if g is not None) == [1, 2] and len(got) == 6
+    assert [str(r["page_date"]) for r in SB.scoreboard_page_rejects(pages).collect()] == ["2025-03-21"]
+
+
 def test_event_fields(spark):
     events = [ev(1),
               ev(2, season={"year": 2025, "type": 4}, status={"type": {"description": "Final",
