@@ -41,7 +41,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -62,7 +62,7 @@ class Warehouse:
     def _segments(self, name: str, before: int | None = None) -> list[tuple[str, str]]:
         """(kind, path) of committed segments from the newest replace on, oldest first; what lies before it is not looked at."""
         folder = f"{self.root}/{name}"
-        if not _exists(self.spark, folder):
+        if not path_exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
         attempts: dict[tuple[int, str], list[tuple[int, str, str]]] = {}
@@ -74,7 +74,7 @@ class Warehouse:
         found: list[tuple[str, str]] = []
         for segment in sorted(attempts, reverse=True):
             newest_first = sorted(attempts[segment], reverse=True)
-            committed = next(((kind, path) for _, kind, path in newest_first if _exists(self.spark, f"{path}/_SUCCESS")), None)
+            committed = next(((kind, path) for _, kind, path in newest_first if path_exists(self.spark, f"{path}/_SUCCESS")), None)
             if committed:
                 found.insert(0, committed)
                 if committed[0] == "replace":
@@ -84,7 +84,7 @@ class Warehouse:
     def _attempts(self, name: str, index: int) -> list[int]:
         """Attempt numbers already used for segment ``index``, committed or not."""
         folder = f"{self.root}/{name}"
-        if not _exists(self.spark, folder):
+        if not path_exists(self.spark, folder):
             return []
         fs, hpath = _hadoop_fs(self.spark, folder)
         return [int(m.group(4) or 0) for s in fs.listStatus(hpath)
@@ -92,7 +92,7 @@ class Warehouse:
 
     def _next_index(self, name: str) -> int:
         folder = f"{self.root}/{name}"
-        if not _exists(self.spark, folder):
+        if not path_exists(self.spark, folder):
             return 0
         fs, hpath = _hadoop_fs(self.spark, folder)
         used = [int(m.group(1)) for s in fs.listStatus(hpath)
@@ -103,7 +103,7 @@ class Warehouse:
         segments = self._segments(name, before)
         paths = [path for _, path in segments]
         replaced = bool(segments) and segments[0][0] == "replace"
-        if not replaced and self.base and _exists(self.spark, table_path(self.base, name)):
+        if not replaced and self.base and path_exists(self.spark, table_path(self.base, name)):
             paths.insert(0, table_path(self.base, name))
         return paths
 
