@@ -91,7 +91,8 @@ def shard_rows(table: DataFrame, id_column: str, columns: list[str], shards: int
     whole = Window.partitionBy()
     most = F.greatest(F.lit(1), F.least(F.lit(PART_ROWS), F.floor(F.sum("count").over(whole) / PARTS)))
     cells = counts.select("cell", F.ceil(F.col("count") / most).cast("int").alias("parts"), *(
-        F.shiftright("cell", BITS * k).bitwiseAND(2 ** BITS - 1).alias(a) for k, a in enumerate(axes)))
+        F.shiftright("cell", BITS * k).bitwiseAND(2 ** BITS - 1).alias(a) for k, a in enumerate(axes))).checkpoint()
+    # The steps of the curve start from stored columns: Spark would unfold them without end if it knew the values, as in an empty table.
     cells = curve_index(cells, axes).select("cell", "parts", "curve").checkpoint()
 
     # Both tables below have at most 2^(BITS * columns) cells and the parts of large ones.

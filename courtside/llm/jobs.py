@@ -56,7 +56,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document, and whether the quality rules keep it."""
-    judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(table(spark, folder, "documents").select("doc_id", "text", "lang"), lang_column="lang")
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc.doc_id", *(f"measures.{n}" for n in names), "base_failed", "kept", "failed")
 
@@ -114,9 +114,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def longer_favoured(size: Column) -> Column:
+    """Within a source, a long document is up to half as likely again as a very short one."""
+    return 1 + 0.5 * size / (size + 500)
+
+
 def source_sample(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of sources by weight takes from each document."""
-    mixed = source_mix.mix(table(spark, folder, "documents"), word_count(F.col("text")), SOURCE_WEIGHTS, MIX_SHARE)
+    words = word_count(F.col("text"))
+    mixed = source_mix.mix(table(spark, folder, "documents"), words, SOURCE_WEIGHTS, MIX_SHARE, favour=longer_favoured(words))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -14,7 +14,6 @@ A null or empty page, and one without such text, has an empty text.
 
 from __future__ import annotations
 
-import os
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
@@ -37,11 +36,21 @@ ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog ale
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr"
                   " notice notices popup modal newsletter subscribe signup login sidebar menu nav navbar navigation"
                   " breadcrumb breadcrumbs footer comment comments disqus related share sharing social widget toolbar".split())
-# A class such as has-sidebar says what an element holds, not what it is.
-HOLDING = {"has", "with", "no", "without"}
+# Words that may stand beside these in one name: a site-footer is a footer, but a share-price is no share button.
+PLACE_NAMES = set("site page main global top bottom left right bar box list links link buttons button icons section area container"
+                  " wrapper wrap block slot inner outer primary secondary item items content form panel posts stories articles thread"
+                  " unit zone row col group header message overlay".split())
 # These surround the page, but within an article they hold its headline.
 HEADERS = {"header", "masthead", "banner"}
 
+# An element without end tag ends where one of the given tags starts; first the tags that shut the search for it in.
+BLOCKS = ("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre"
+          " section table ul")
+ENDS = [(tags.split(), ends.split(), set(within.split())) for tags, ends, within in (
+    (BLOCKS, "p", "table td th button"), ("li", "li", "ul ol menu"), ("td th", "td th", "tr table"), ("tr", "tr", "table"),
+    ("thead tbody tfoot", "thead tbody tfoot tr", "table"), ("dt dd", "dt dd", "dl"), ("option optgroup", "option", "select"))]
+ENDED_BY = {tag: [(set(ends), within) for tags, ends, within in ENDS if tag in tags] for tags, _, _ in ENDS for tag in tags}
+
 # Without an article element, so much text in lines of a passage's length is taken for the article.
 PASSAGE, ENOUGH = 80, 500
 
@@ -52,18 +61,18 @@ SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 class Element:
     tag: str
     aside: bool
-    regions: tuple[int, ...]
-    article: int              # the outermost article around it, or else main element; 0 for none
-    doubtful: tuple[int, ...]  # elements around it that surround an article by their class, role or form
+    region: int    # the innermost region around it; 0 for none
+    article: int   # the outermost article around it, or else main element; 0 for none
+    doubtful: int  # the innermost element around it that surrounds an article by its class, role or form; 0 for none
 
 
 @dataclass
 class Line:
     text: str
     tags: int
-    regions: tuple[int, ...]
+    region: int
     article: int
-    doubtful: tuple[int, ...]
+    doubtful: int
 
 
 def surrounds(values: dict[str, str | None], in_article: bool) -> bool:
@@ -72,7 +81,8 @@ def surrounds(values: dict[str, str | None], in_article: bool) -> bool:
         return True
     for name in f"{values.get('class') or ''} {values.get('id') or ''}".lower().split():
         words = set(re.findall(r"[a-z]+", name))
-        if HOLDING.isdisjoint(words) and not (ASIDE_NAMES.isdisjoint(words) and (in_article or HEADERS.isdisjoint(words))):
+        telling = ASIDE_NAMES if in_article else ASIDE_NAMES | HEADERS
+        if words & telling and words <= telling | PLACE_NAMES:
             return True
     return False
 
@@ -82,10 +92,12 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, (), 0, ())]
+        self.open = [Element("", False, 0, 0, 0)]
+        self.open_tags = Counter()
         self.lines: list[Line] = []
         self.tag_of: dict[int, str] = {}  # the tag of each region
-        self.around: dict[int, tuple[int, ...]] = {}  # the doubtful elements around each article
+        self.above: dict[int, int] = {0: 0}  # the next region, or doubtful element, around each one
+        self.around: dict[int, int] = {}  # the doubtful element around each article
         self.parts: list[str] = []
         self.tags = 0
         self.seen = 0
@@ -93,12 +105,31 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             top = self.open[-1]
-            self.lines.append(Line(text, self.tags, top.regions, top.article, top.doubtful))
+            self.lines.append(Line(text, self.tags, top.region, top.article, top.doubtful))
             self.tags = 0
         self.parts = []
 
+    def close_from(self, at: int) -> None:
+        """Close the open element at this place and all within it."""
+        if self.open[-1].doubtful != self.open[at - 1].doubtful:
+            self.end_line()
+        self.open_tags.subtract(element.tag for element in self.open[at:])
+        del self.open[at:]
+
+    def end_implied(self, tag: str) -> None:
+        for ends, within in ENDED_BY.get(tag, ()):
+            if any(self.open_tags[end] for end in ends):
+                for k in range(len(self.open) - 1, 0, -1):
+                    if self.open[k].tag in ends:
+                        self.end_line()
+                        self.close_from(k)
+                        break
+                    if self.open[k].tag in within:
+                        break
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        self.end_implied(tag)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -106,11 +137,12 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         top = self.open[-1]
-        regions, article, doubtful = top.regions, top.article, top.doubtful
+        region, article, doubtful = top.region, top.article, top.doubtful
         self.seen += 1
         if tag in REGIONS:
-            regions = (*regions, self.seen)
-            self.tag_of[self.seen] = tag
+            self.above[self.seen] = region
+            region = self.seen
+            self.tag_of[region] = tag
         if tag in ("article", "main") and not article or tag == "article" and self.tag_of[article] == "main":
             article = self.seen
             self.around[article] = doubtful
@@ -120,19 +152,18 @@ class PageLines(HTMLParser):
             if tag in INLINE:
                 aside = True
             else:
-                doubtful = (*doubtful, self.seen)
-        self.open.append(Element(tag, aside, regions, article, doubtful))
+                self.seen += 1
+                self.above[self.seen] = doubtful
+                doubtful = self.seen
+        self.open.append(Element(tag, aside, region, article, doubtful))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                if self.open[-1].doubtful != self.open[k - 1].doubtful:
-                    self.end_line()
-                del self.open[k:]
-                break
+        if self.open_tags[tag]:
+            self.close_from(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
 
     def handle_data(self, data):
         if not self.open[-1].aside:
@@ -152,10 +183,28 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
         cut = after
 
 
+def holders(above: dict[int, int], at: int) -> set[int]:
+    """The element and all that hold it, and 0."""
+    found = {0}
+    while at:
+        found.add(at)
+        at = above[at]
+    return found
+
+
+def held_by(above: dict[int, int], kept: set[int]) -> set[int]:
+    """The elements given and all within them."""
+    found = set(kept)
+    for at in sorted(above):  # an element comes after those that hold it
+        if above[at] in found:
+            found.add(at)
+    return found
+
+
 def article_lines(parser: PageLines) -> list[Line]:
     """The lines outside doubtful elements, except those that hold the page's article."""
     outside = [line for line in parser.lines if not line.doubtful]
-    cleared: tuple[int, ...] = ()
+    cleared = 0
     if len(outside) < len(parser.lines) and not any(
             line.article and (parser.tag_of[line.article] == "article" or len(line.text) >= PASSAGE) for line in outside):
         articles, passages = Counter(), Counter()
@@ -164,22 +213,22 @@ def article_lines(parser: PageLines) -> list[Line]:
                 articles[line.doubtful] += len(line.text)
             if len(line.text) >= PASSAGE:
                 passages[line.doubtful] += len(line.text)
-        best, size = articles.most_common(1)[0] if articles else ((), 0)
+        best, size = articles.most_common(1)[0] if articles else (0, 0)
         if size > max((other for place, other in passages.items() if place != best), default=0):
             cleared = best
-        elif passages and not passages[()]:
+        elif passages and not passages[0]:
             best, size = passages.most_common(1)[0]
-            cleared = best if size >= ENOUGH else ()
-    kept, tags = [], 0
+            cleared = best if size >= ENOUGH else 0
+    kept, tags, clear = [], 0, holders(parser.above, cleared)
     for line in parser.lines:
         tags += line.tags
-        if set(line.doubtful) <= set(cleared):
+        if line.doubtful in clear:
             kept.append(replace(line, tags=tags))
             tags = 0
     return kept
 
 
-def widened(content: list[Line], lines: list[Line], tag_of: dict[int, str]) -> set[int]:
+def widened(content: list[Line], lines: list[Line], tag_of: dict[int, str], above: dict[int, int]) -> set[int]:
     """The regions to keep, given the lines of the upper cluster.
 
     These are the articles around them, or else the main element.  Without either it is
@@ -187,11 +236,15 @@ def widened(content: list[Line], lines: list[Line], tag_of: dict[int, str]) -> s
     """
     found = {line.article for line in content if line.article}
     articles = {region for region in found if tag_of[region] == "article"} or found
-    inner = {region for line in content if line.article not in articles for region in line.regions[-1:]}
-    if not articles and (shared := os.path.commonprefix([line.regions for line in content])):
-        held = sum(shared[-1] in line.regions for line in lines)
-        if tag_of[shared[-1]] not in ("html", "body") and 2 * len(content) >= held:
-            return {shared[-1]}
+    inner = {line.region for line in content if line.article not in articles and line.region}
+    shared = content[0].region
+    for region in inner | {line.region for line in content}:
+        while region != shared:  # the later of two elements can't hold the other
+            region, shared = min(region, shared), above[max(region, shared)]
+    if not articles and shared:
+        within = held_by(above, {shared})
+        if tag_of[shared] not in ("html", "body") and 2 * len(content) >= sum(line.region in within for line in lines):
+            return {shared}
     return articles | inner
 
 
@@ -206,8 +259,9 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     weight = np.convolve(np.ones(len(ratios) + 4), SMOOTHING, "valid")
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, "valid") / weight
-    kept = widened([line for line, upper in zip(lines, upper_cluster(smooth)) if upper], lines, parser.tag_of)
-    return "\n".join(line.text for line in lines if not line.regions or not kept.isdisjoint(line.regions))
+    kept = widened([line for line, upper in zip(lines, upper_cluster(smooth)) if upper], lines, parser.tag_of, parser.above)
+    kept = held_by(parser.above, kept - {0})
+    return "\n".join(line.text for line in lines if not line.region or line.region in kept)
 
 
 def page_text(html: Column) -> Column:

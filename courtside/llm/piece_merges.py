@@ -4,6 +4,11 @@ A text is cut into *marked words*: a run of spaces with the word behind it, as
 no piece of such a model holds a space after another character.  Each distinct
 marked word of a batch is segmented once; positions then look their result up.
 
+A long word, such as a line of encoded data, is cut at every place that no piece of
+the model could cover, given the characters around it.  No merge ever crosses such a
+place, so the parts are merged like words of their own.  The rare part that is still
+long is merged pair by pair from a heap, as one pass over it makes few merges.
+
 All distinct words are merged together.  They lie one after another in one flat
 array; every pass finds the best-ranked neighbouring pair of each word and
 merges it in all words at once.  Words without a pair left drop out.
@@ -13,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,8 @@ MARKER = "▁"
 SPACE = 32
 NONE = np.int32(2**31 - 1)
 WORDS_AT_ONCE = 20_000
+LONG = 100  # characters from which a word is cut where no piece can lie across
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=2)
@@ -64,6 +72,14 @@ def marked_words(texts: pa.Array) -> MarkedWords:
     return MarkedWords(words.dictionary, positions, ends)
 
 
+def _runs(chars: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the characters from each place on; equal runs of characters have equal ones."""
+    found = chars[:max(len(chars) - length + 1, 0)].astype(np.uint64)
+    for k in range(1, length):
+        found = (found ^ found >> np.uint64(29)) * MIX + chars[k:k + len(found)]
+    return found
+
+
 class PieceMerges:
     """The merge table of a byte-pair SentencePiece model with byte fallback."""
 
@@ -94,6 +110,7 @@ class PieceMerges:
                  for k in range(1, len(piece)) if piece[:k] in symbols and piece[k:] in symbols}
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
+        self.merged_of = pairs
 
         # A piece is settled if no pair it can enter outranks or equals it: then all its
         # occurrences in a word may be merged in one pass without changing the outcome.
@@ -104,6 +121,12 @@ class PieceMerges:
         self.settled = np.zeros(self.width + 1, bool)
         self.settled[plain] = (best[plain] > self.rank[plain]) & (shared[self.rank[plain]] == 1)
 
+        by_length: dict[int, list[str]] = {}
+        for piece in pieces:
+            by_length.setdefault(len(piece), []).append(piece.replace(MARKER, " "))
+        self.hashes = {n: np.unique(_runs(np.frombuffer("".join(same).encode("utf-32-le"), np.uint32), n)[::n])
+                       for n, same in sorted(by_length.items()) if n > 1}
+
         self.symbol = np.full(0x110000, -1, np.int32)
         for char, i in symbols.items():
             if len(char) == 1:
@@ -116,14 +139,48 @@ class PieceMerges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], self.width)
 
+    def _merge_long(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one part, best pair first and leftmost of equals, with time in proportion to its length."""
+        size, rank = len(symbols), self.rank.tolist()
+        now, after, before = symbols.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+
+        def into(at: int) -> int:
+            """The piece that the pair at this place merges into, or ``width``."""
+            left, right = now[at], now[after[at]] if after[at] < size else -1
+            return self.merged_of.get(left * self.width + right, self.width) if left >= 0 and right >= 0 else self.width
+
+        waiting = [rank[piece] << 32 | at for at in range(size) if (piece := into(at)) < self.width]
+        heapify(waiting)
+        while waiting:
+            best, at = divmod(heappop(waiting), 1 << 32)
+            piece = into(at)
+            if piece == self.width or rank[piece] != best:
+                continue  # one of the two was merged with another neighbour meanwhile
+            gone = after[at]
+            now[at], now[gone], after[at] = piece, -2, after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for changed in (before[at], at):
+                if changed >= 0 and (piece := into(changed)) < self.width:
+                    heappush(waiting, rank[piece] << 32 | changed)
+        found = np.array(now, np.int32)
+        return found, found != -2
+
     def _merge(self, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words in ``chars`` to the end: the symbol at each surviving place, -1 elsewhere, and survivors."""
         result = np.full(len(chars), -1, np.int32)
         survives = np.zeros(len(chars), bool)
         now, place = self.symbol[chars], np.arange(len(chars))
         last = np.zeros(len(chars), bool)
-        last[np.cumsum(lengths) - 1] = True
-        into = self._into(now, np.append(now[1:], -1))
+        ends = np.cumsum(lengths)
+        last[ends - 1] = True
+        for end, length in zip(ends[lengths >= LONG].tolist(), lengths[lengths >= LONG].tolist()):
+            part = slice(end - length, end)
+            result[part], survives[part] = self._merge_long(now[part])
+        if (lengths >= LONG).any():
+            short = np.repeat(lengths < LONG, lengths)
+            now, place, last = now[short], place[short], last[short]
+        into = self._into(now, np.append(now[1:], -1)[:len(now)])
         into[last] = self.width
         while len(now):
             rank = self.rank[into]
@@ -158,6 +215,24 @@ class PieceMerges:
             into[todo] = self._into(now[todo], right)
         return result, survives
 
+    def _parts(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The lengths of what merges on its own: short words, and the parts of long ones."""
+        if not len(lengths) or lengths.max() < LONG:
+            return lengths
+        ends = np.cumsum(lengths)
+        cut = np.zeros(len(chars) + 1, bool)
+        cut[ends] = True
+        for end, length in zip(ends[lengths >= LONG].tolist(), lengths[lengths >= LONG].tolist()):
+            word = chars[end - length:end]
+            covered = np.zeros(length + 1, np.int64)
+            for n, hashes in self.hashes.items():
+                runs = _runs(word, n)
+                at = np.flatnonzero(np.append(hashes, 0)[np.searchsorted(hashes, runs)] == runs)
+                covered[:len(runs) + 1] += np.bincount(at + 1, minlength=len(runs) + 1)[:len(runs) + 1]
+                covered[n:] -= np.bincount(at, minlength=length + 1 - n)[:length + 1 - n]
+            cut[end - length + 1:end] |= np.cumsum(covered)[1:length] == 0
+        return np.diff(np.flatnonzero(cut), prepend=0)
+
     def _slices(self, words: pa.LargeStringArray):
         for k in range(0, len(words), WORDS_AT_ONCE):
             part = words.slice(k, WORDS_AT_ONCE)
@@ -165,7 +240,7 @@ class PieceMerges:
             text = part.buffers()[2][int(bounds[0]):int(bounds[-1])].to_pybytes().decode()
             chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
             lengths = pc.utf8_length(part).to_numpy().astype(np.int64)
-            symbols, survives = self._merge(chars, lengths)
+            symbols, survives = self._merge(chars, self._parts(chars, lengths))
             # A surviving character that is no piece stands for its UTF-8 bytes.
             unknown = survives & ((symbols < 0) | (symbols >= self.size))
             width = np.where(unknown, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), survives)

@@ -22,13 +22,14 @@ MAX_REPEATED = 0.2
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = [
-    "the", "and", "of", "to", "in", "that", "is", "was", "it", "for", "with", "as", "on", "be", "at", "by", "this",
-    "le", "la", "les", "de", "des", "et", "un", "une", "du", "que", "est", "pour", "dans", "au",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein", "eine", "dem", "nicht", "auf",
-    "el", "los", "las", "y", "en", "por", "con", "del", "se", "no", "su", "para",
-]
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ["the", "and", "of", "to", "in", "that", "is", "was", "it", "for", "with", "as", "on", "be", "at", "by", "this"],
+    "fr": ["le", "la", "les", "de", "des", "et", "un", "une", "du", "que", "est", "pour", "dans", "en", "au"],
+    "de": ["der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein", "eine", "dem", "nicht", "auf", "in", "des"],
+    "es": ["el", "la", "los", "las", "de", "que", "y", "en", "un", "una", "por", "con", "del", "se", "no", "es", "su", "para"],
+}
+ANY_CASE = sorted({form for words in STOP_WORDS.values() for word in words for form in (word, word.capitalize(), word.upper())})
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ RULES = (
     Rule("mean_word_length", "word_chars", "n_words", low=2, high=20),
     Rule("symbols_per_word", "n_symbols", "n_words", high=0.2),
     Rule("exclamations_per_word", "n_exclamations", "n_words", high=0.5),
-    Rule("stop_word_share", "n_stop_words", "n_words", low=0.01, least=50),
+    Rule("stop_word_share", "n_stop_words", "n_listed_words", low=0.01, least=50),
     Rule("duplicate_line_share", "n_dup_lines", "n_lines", high=0.5),
     Rule("ellipsis_line_share", "n_ellipsis_lines", "n_lines", high=0.5),
 )
@@ -71,17 +72,22 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", words)
 
 
-def judge(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Return ``doc`` (the row as a struct), ``measures``, ``base_failed``, ``failed`` (names of failed rules) and ``kept``."""
+def judge(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES, lang_column: str | None = None) -> DataFrame:
+    """Return ``doc`` (the row as a struct), ``measures``, ``base_failed``, ``failed`` (names of failed rules) and ``kept``.
+
+    Stop words are asked of texts in a language with a list only; no text fails for want of a list or of a known language."""
+    lang = F.lit(None).cast("string") if lang_column is None else F.lower(F.substring(lang_column, 1, 2))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                       F.coalesce(text_column, F.lit("")).alias("body"), word_list(F.col(text_column)).alias("words"))
+                       F.coalesce(text_column, F.lit("")).alias("body"), word_list(F.col(text_column)).alias("words"),
+                       F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(False)).alias("listed"))
     rows = rows.withColumn("lines", F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": char_count(F.col("body"), SYMBOLS),
         "n_exclamations": char_count(F.col("body"), "!"),
-        "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
+        "n_stop_words": F.size(F.filter("words", lambda word: word.isin(ANY_CASE))),
+        "n_listed_words": F.when(F.col("listed"), F.size("words")).otherwise(0),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_ellipsis_lines": F.size(F.filter("lines", lambda line: line.endswith("...") | line.endswith("…"))),

@@ -3,9 +3,10 @@
 Windows of WINDOW words overlap by half, so that no phrase is cut in all of them.
 The network scores every window of a text, and the most toxic one gives the text's score.
 
-Labels are known for texts, not for windows.  In training the window that scores
-highest stands for its text: a toxic text has at least one toxic window, and a
-clean text has none.  Training sees a bounded sample of labelled texts, which one
+Labels are known for texts, not for windows.  At first a random window stands for its
+text, so that only what toxic texts share is learnt.  Later it is the window that
+scores highest: a toxic text has at least one toxic window, and a clean text has
+none.  Training sees a bounded sample of labelled texts, which one
 task holds; scoring covers every window of every text.
 
 A null or empty text has one empty window; its score comes from the intercept alone.
@@ -24,7 +25,9 @@ from courtside.llm.word_arrays import batch_words
 
 WINDOW, STRIDE = 64, 32
 EPOCHS, LEAST_STEPS = 4, 250  # a small sample is read more often
+GUESSED = 0.8  # of all epochs, with random windows
 SAMPLE = 6_000
+KNOWN = 5  # texts that a word, or a run of characters, must occur in to be learnt; others would only be learnt by heart
 TEXTS_A_STEP = 64
 RATE = 0.01
 WINDOWS_AT_ONCE = 512
@@ -70,6 +73,13 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Weights:
     features = WordFeatures(words.distinct)
     windows, text = lay_windows(words.places, words.ends, len(words.distinct))
     first = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
+    sizes = np.diff(np.append(0, words.ends))
+    pairs = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(words.distinct) + words.places)
+    in_texts = np.bincount(pairs % max(len(words.distinct), 1), minlength=len(words.distinct))
+    learnt = {"words": np.bincount(features.word, in_texts, len(weights["words"])) >= KNOWN,
+              "chars": np.bincount(features.run, in_texts[features.owner], len(weights["chars"])) >= KNOWN}
+    for name, rows in learnt.items():
+        weights[name][~rows] = 0
     epochs, step = max(EPOCHS, -(-LEAST_STEPS * TEXTS_A_STEP // len(texts))), 0
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
@@ -77,11 +87,15 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Weights:
             chosen = order[at:at + TEXTS_A_STEP]
             columns = np.concatenate([np.arange(first[k], first[k + 1]) for k in chosen])
             values = odds(*with_entries(windows[:, columns], features, weights)[:2], weights)
+            if epoch < epochs * GUESSED:  # the network can't tell windows apart yet
+                values = rng.random(len(values))
             best = columns[highest(values, np.repeat(np.arange(len(chosen)), np.diff(first)[chosen]))]
             local, _, some = with_entries(windows[:, best], features, weights)
             found = slopes(local, some, labels[chosen], weights)
             step += 1
             rate = RATE * min(1.0, 2 * (1 - epoch / epochs)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            for name, rows in learnt.items():
+                found[name][~rows] = 0
             for name, slope in found.items():
                 mean[name] += 0.1 * (slope - mean[name])
                 square[name] += 0.001 * (slope ** 2 - square[name])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,21 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
     found = dict(rows.select("page_id", page_text(F.col("html"))).collect())
     assert [found[i] for i in range(len(pages))] == ["", "", "", "no tags at all", "open tags everywhere", "<", "deep"]
+
+
+PASSAGE = "A passage of an article, long enough to be told from a menu or a list of links beside it."
+
+
+def test_open_paragraphs_and_telling_names():
+    assert main_text(f"<article><p class='share'>Share this<p>{PASSAGE}<p>{PASSAGE}</article>") == f"{PASSAGE}\n{PASSAGE}"
+    page = (f"<article><h1>Prices</h1><p id='share-price'>{PASSAGE}</p><h2 id='comments-on-the-law'>The law</h2>"
+            f"<div class='social-history'><p>{PASSAGE}</p></div><div class='comments-list'><p>{PASSAGE}</p></div></article>")
+    assert main_text(page) == f"Prices\n{PASSAGE}\nThe law\n{PASSAGE}"
+
+
+def test_unclosed_elements_take_little_memory():
+    tracemalloc.start()
+    assert main_text("<table><tr>" + "<td>cell" * 20_000).count("cell") > 19_000
+    assert PASSAGE in main_text("<div>" * 20_000 + PASSAGE)
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()

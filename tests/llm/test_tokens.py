@@ -49,3 +49,13 @@ def test_no_rows(spark):
 def test_null_ids_are_an_empty_text(spark):
     rows = spark.createDataFrame([(None,), ([],)], "ids array<int>")
     assert [r[0] for r in rows.select(sentencepiece_codec.decode(F.col("ids"), MODEL)).collect()] == ["", ""]
+
+
+def test_very_long_words(library):
+    """Words of many thousand letters: random ones, encoded data, running text without spaces, and repeats."""
+    rng = random.Random(6)
+    made = ["".join(rng.choices(letters, k=30_000)) for letters in ("aehtinors", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789+/")]
+    made += ["".join(rng.choices(["the", "quick", "international", "organisation", "é"], k=8_000)), "th" * 20_000, "漢字仮名" * 5_000]
+    with open(MODEL, "rb") as file:
+        ids = sentencepiece_codec.encode_batch(file.read(), pa.array(made), end=False)
+    assert ids.to_pylist() == library.encode(made)
