@@ -17,7 +17,7 @@ from courtside.session import run_folder, work_root
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass every quality rule."""
-    return quality_rules.judge(docs).where("kept").select("doc.*")
+    return quality_rules.judge(docs, lang_column="lang").where("kept").select("doc.*")
 
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +35,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     work_root(spark)
     groups = simhash_groups.near_groups(docs, jobs.SHINGLE, jobs.DISTANCE)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents, some of them twice, so that sources reach their target weights."""
     work_root(spark)
-    mixed = source_mix.mix(docs, word_count(F.col("text")), jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
+    words = word_count(F.col("text"))
+    mixed = source_mix.mix(docs, words, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, favour=jobs.longer_favoured(words))
     return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

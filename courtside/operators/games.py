@@ -144,3 +144,22 @@ def team_alias_canonicalization(team_box: DataFrame,
     return (team_box.where(F.col("team_abbr").isNotNull())
             .select("team_id", "team_abbr").distinct()
             .withColumn("canonical_abbr", canonical_abbr(F.col("team_abbr"), aliases)))
+
+
+def learned_aliases(team_box: DataFrame, games: DataFrame) -> DataFrame:
+    """Every abbreviation that a team has used, with its current one.
+
+    Teams are told apart by id alone, so two teams that share an abbreviation are never taken for one.
+    The current abbreviation is that of the latest season; of several, the one with most games then."""
+    columns = ["status", "season", "postseason_tourney", "load_ts"]
+    seasons = canonical_games(games.select("game_id", *columns), columns).select("game_id", "season")
+    used = team_box.where("team_id is not null and team_abbr is not null").select("game_id", "team_id", "team_abbr").distinct()
+    by_season = used.join(seasons, "game_id").groupBy("team_id", "team_abbr", "season").agg(F.count(F.lit(1)).alias("games"))
+    latest = F.max(F.struct("season", "games")).alias("latest")
+    aliases = by_season.groupBy("team_id", "team_abbr").agg(
+        F.sum("games").alias("games"), F.min("season").alias("first_season"), F.max("season").alias("last_season"), latest)
+    order = F.struct(-F.col("latest.season"), -F.col("latest.games"), "team_abbr")
+    names = aliases.groupBy("team_id").agg(F.min_by("team_abbr", order).alias("current_abbr"))
+    teams = aliases.groupBy("team_abbr").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    return aliases.join(names, "team_id").join(teams, "team_abbr").select(
+        "team_id", "team_abbr", "current_abbr", "games", "first_season", "last_season", "shared")

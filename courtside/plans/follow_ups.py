@@ -1,5 +1,5 @@
-"""What is left to do or to look into: pages to fetch again, alerts not sent yet,
-and games whose stored points disagree."""
+"""What is left to do or to look into: pages to fetch again, alerts not sent yet, games whose
+stored points disagree, box scores under a wrong game, and renamed teams."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from courtside.operators import games as G
 from courtside.operators import live as L
+from courtside.operators import misfiled
 from courtside.operators import scoreboard as SB
-from courtside.session import run_folder
+from courtside.session import run_folder, work_root
 from courtside.sources.tables import Warehouse, read_table
 
 ALERT_LOG = "alert_log"
+ALIASES = "team_aliases"
 
 
 def scoreboard_fetch_plan(spark: SparkSession, folder: str, as_of: str = "2025-03-22 00:00:00") -> DataFrame:
@@ -64,3 +66,16 @@ def boxscore_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return final.join(teams, keys, "left").join(players, keys, "left").select(
         "game_id", "side", "season", "team_id", *points,
         F.when(differ, "differ").when(missing, "incomplete").otherwise("agree").alias("verdict"))
+
+
+def misfiled_boxscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of games that hold the same box score, and which of the two is wrong."""
+    work_root(spark)
+    return misfiled.misfiled_boxscores(read_table(spark, folder, "player_boxscores"), read_table(spark, folder, "game_summaries"))
+
+
+def learned_team_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every abbreviation of each team with its current one to a table, and return it."""
+    warehouse = Warehouse(spark, run_folder(spark, "team-aliases"))
+    warehouse.replace(G.learned_aliases(read_table(spark, folder, "team_boxscores"), read_table(spark, folder, "game_summaries")), ALIASES)
+    return warehouse.read(ALIASES)
