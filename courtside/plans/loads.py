@@ -81,15 +81,19 @@ def drop_stale_scheduled(warehouse: Warehouse, as_of: str | datetime) -> None:
     warehouse.replace(kept, GAMES)
 
 
-def _pending_pages(warehouse: Warehouse, pages: DataFrame, target: str) -> DataFrame:
+def _pending(warehouse: Warehouse, best_pages: DataFrame, target: str) -> DataFrame:
+    """Those of the games still to load.
+
+    The pages are parsed before the join: where the list of games is too long to
+    be sent to all tasks, figures are shuffled for it and never the text of pages."""
     pending = pending_game_ids(warehouse.read(GAMES), warehouse.read(target),
                                warehouse.read(REJECTS, schemas.BAD_GAMEIDS), target)
-    return pages.join(pending, "game_id", "left_semi")
+    return best_pages.join(pending, "game_id", "left_semi")
 
 
 def load_player_boxscores(warehouse: Warehouse, pages: DataFrame) -> None:
     """Parse pending player pages; append valid games whole, log rejected games."""
-    best = BP.best_player_pages(_pending_pages(warehouse, pages, PLAYERS)).checkpoint()
+    best = _pending(warehouse, BP.best_player_pages(pages), PLAYERS).checkpoint()
     warehouse.append(schemas.typed(BP.player_boxscore_rows(best), schemas.PLAYER_BOXSCORES), PLAYERS)
     warehouse.append(schemas.typed(BP.page_rejects(best, PLAYERS), schemas.BAD_GAMEIDS), REJECTS)
 
@@ -97,7 +101,7 @@ def load_player_boxscores(warehouse: Warehouse, pages: DataFrame) -> None:
 def load_team_boxscores(warehouse: Warehouse, pages: DataFrame) -> None:
     """Parse pending matchup pages, pair teams, add possessions and ratings;
     append valid games, log rejected games."""
-    best = BP.best_matchup_pages(_pending_pages(warehouse, pages, TEAMS)).checkpoint()
+    best = _pending(warehouse, BP.best_matchup_pages(pages), TEAMS).checkpoint()
     warehouse.append(schemas.typed(BP.team_boxscore_rows(best), schemas.TEAM_BOXSCORES), TEAMS)
     warehouse.append(schemas.typed(BP.page_rejects(best, TEAMS), schemas.BAD_GAMEIDS), REJECTS)
 

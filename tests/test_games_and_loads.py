@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from courtside import schemas
+from courtside.operators import boxscore_pages as BP
 from courtside.operators import games as G
 from courtside.plans import loads
+from courtside.session import run_folder
 from courtside.sources.tables import Warehouse, read_table
 
 
@@ -128,3 +131,17 @@ def test_fused_cleanup_and_refresh_equal_two_steps(spark, tables_dir):
     a, b = two.read("game_summaries"), one.read("game_summaries")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_page_text_is_never_shuffled_for_pending_games(spark, tables_dir):
+    folder = tables_dir("sf0.001")
+    warehouse = Warehouse(spark, run_folder(spark, "test-pending"), base=folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for best, pages, target in ((BP.best_player_pages, "player_pages", loads.PLAYERS), (BP.best_matchup_pages, "matchup_pages", loads.TEAMS)):
+            plan = loads._pending(warehouse, best(read_table(spark, folder, pages)), target)._jdf.queryExecution().executedPlan().toString().splitlines()
+            shuffled = [plan[k + 1] for k, line in enumerate(plan) if "Exchange" in line]
+            assert shuffled and not any(re.search(r"html#\d+", line) for line in shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
