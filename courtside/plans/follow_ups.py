@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators import games as G
+from courtside.operators import histories
 from courtside.operators import live as L
 from courtside.operators import misfiled
 from courtside.operators import scoreboard as SB
@@ -79,3 +80,13 @@ def learned_team_aliases(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, run_folder(spark, "team-aliases"))
     warehouse.replace(G.learned_aliases(read_table(spark, folder, "team_boxscores"), read_table(spark, folder, "game_summaries")), ALIASES)
     return warehouse.read(ALIASES)
+
+
+def game_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated history of each game's status, date and score."""
+    return histories.state_history(read_table(spark, folder, "game_summaries"))
+
+
+def upset_alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each setting of the upset alert would have been right, and what it would have missed."""
+    return histories.alert_backtest(read_table(spark, folder, "live_game_log"), read_table(spark, folder, "game_summaries"))
