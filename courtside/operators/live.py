@@ -7,7 +7,7 @@ greatest (snapshot_ts, received_ts).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import NCAA_GROUP
@@ -140,3 +140,29 @@ def live_activity_probe(snapshots: DataFrame) -> DataFrame:
         .alias("in_progress"),
     )
     return probe
+
+
+def score_states(states: DataFrame) -> DataFrame:
+    """One score per game and time: of several, the one with more home points, then more away points.  Rows without both scores are left out."""
+    scores = ["home_team_score", "away_team_score"]
+    both = F.col(scores[0]).isNotNull() & F.col(scores[1]).isNotNull()
+    return states.where(both).groupBy("game_id", "snapshot_ts").agg(F.max(F.struct(*scores)).alias("s")).select("game_id", "snapshot_ts", "s.*")
+
+
+def game_swings(scores: DataFrame) -> DataFrame:
+    """Lead changes, largest leads and the comeback of each game, from one score per game and time.
+
+    Level scores don't end a lead: it changes when the team that did not lead last goes ahead.
+    A comeback is the other side's largest lead, for the team ahead at last."""
+    margin = F.col("home_team_score") - F.col("away_team_score")
+    before = Window.partitionBy("game_id").orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, -1)
+    leader = F.when(margin != 0, margin > 0)
+    rows = scores.withColumn("margin", margin).withColumn("leader", leader)
+    rows = rows.withColumn("changed", F.col("leader") != F.last("leader", ignorenulls=True).over(before))
+    last = F.max(F.struct(F.col("snapshot_ts").alias("last_ts"), "home_team_score", "away_team_score", "leader")).alias("last")
+    games = rows.groupBy("game_id").agg(
+        last, F.count_if("changed").cast("int").alias("lead_changes"), F.greatest(F.max("margin"), F.lit(0)).alias("home_largest_lead"),
+        F.greatest(-F.min("margin"), F.lit(0)).alias("away_largest_lead"))
+    comeback = F.when(F.col("last.leader"), F.col("away_largest_lead")).when(~F.col("last.leader"), F.col("home_largest_lead"))
+    return games.select("game_id", "last.last_ts", "last.home_team_score", "last.away_team_score", "lead_changes",
+                        "home_largest_lead", "away_largest_lead", comeback.alias("comeback"))

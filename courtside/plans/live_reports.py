@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import live as L
+from courtside.schemas import ddl
 from courtside.session import run_folder
 from courtside.sources.tables import Warehouse, read_table
 from courtside.streaming import live_jobs as J
 
 # A stream may not start from a single file, but from a pattern that matches it; this one fits a file and a folder of files.
 SNAPSHOTS = "live_snapshots.parque[t]"
+GAME_LOG = "live_game_log.parque[t]"
 
 
 def upset_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +33,10 @@ def live_activity_probe(spark: SparkSession, folder: str) -> DataFrame:
 def run_upset_alerts(spark: SparkSession, source_dir: str, run: str,
                      max_files: int | None = None) -> DataFrame:
     """Run the alert stream over every file in ``source_dir`` and return the alerts."""
+    warehouse = Warehouse(spark, f"{run}/tables")
     stream = J.snapshot_stream(spark, source_dir, max_files)
-    query = J.start_upset_alerts(stream, f"{run}/alerts", f"{run}/checkpoints/alerts",
-                                 available_now=True)
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/alerts")
+    J.start_upset_alerts(stream, warehouse, f"{run}/checkpoints/alerts", available_now=True).awaitTermination()
+    return J.read_alerts(warehouse)
 
 
 def run_live_refresh(spark: SparkSession, source_dir: str, run: str,
@@ -56,6 +57,18 @@ def run_live_state(spark: SparkSession, source_dir: str, run: str,
     return J.read_live_state(warehouse)
 
 
+def run_game_swings(spark: SparkSession, source_dir: str, run: str,
+                    max_files: int | None = None) -> DataFrame:
+    """Run the stream of lead changes over every file of live states in ``source_dir``."""
+    warehouse = Warehouse(spark, f"{run}/tables")
+    reader = spark.readStream.schema(ddl(J.SCORE_TYPES))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    J.start_game_swings(reader.parquet(source_dir), warehouse, f"{run}/checkpoints/game_swings",
+                        available_now=True).awaitTermination()
+    return J.read_swings(warehouse)
+
+
 def upset_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per game from the snapshot stream, with its message."""
     return run_upset_alerts(spark, f"{folder}/{SNAPSHOTS}", run_folder(spark, "upset-alerts"))
@@ -69,3 +82,8 @@ def live_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def live_game_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's newest live state after streaming every snapshot."""
     return run_live_state(spark, f"{folder}/{SNAPSHOTS}", run_folder(spark, "live-state"))
+
+
+def live_game_swings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's lead changes, largest leads and comeback after streaming every live state."""
+    return run_game_swings(spark, f"{folder}/{GAME_LOG}", run_folder(spark, "game-swings"))

@@ -127,3 +127,26 @@ FROM (
   FROM games WHERE game_id IS NOT NULL)
 WHERE rn = 1
 """
+
+LIVE_GAME_SWINGS_SQL = """
+WITH scored AS (
+  SELECT game_id, snapshot_ts, home_team_score AS home, away_team_score AS away,
+         row_number() OVER (PARTITION BY game_id, snapshot_ts ORDER BY home_team_score DESC, away_team_score DESC) AS place
+  FROM live_game_log WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+), states AS (
+  SELECT *, home - away AS margin FROM scored WHERE place = 1
+), leads AS (
+  SELECT game_id, sign(margin) <> lag(sign(margin)) OVER (PARTITION BY game_id ORDER BY snapshot_ts) AS changed
+  FROM states WHERE margin <> 0
+), changes AS (
+  SELECT game_id, count(*) FILTER (WHERE changed) AS lead_changes FROM leads GROUP BY game_id
+), games AS (
+  SELECT game_id, max(snapshot_ts) AS last_ts, arg_max(home, snapshot_ts) AS home, arg_max(away, snapshot_ts) AS away,
+         greatest(max(margin), 0) AS home_lead, greatest(max(-margin), 0) AS away_lead
+  FROM states GROUP BY game_id
+)
+SELECT game_id, last_ts, home AS home_team_score, away AS away_team_score, coalesce(lead_changes, 0)::int AS lead_changes,
+       home_lead AS home_largest_lead, away_lead AS away_largest_lead,
+       CASE WHEN home > away THEN away_lead WHEN away > home THEN home_lead END AS comeback
+FROM games LEFT JOIN changes USING (game_id)
+"""

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import adjusted_ratings, player_lines, previews, win_chance
-from courtside.session import run_folder
+from courtside.operators import adjusted_ratings, forecasts, player_lines, previews, win_chance
+from courtside.session import run_folder, work_root
 from courtside.sources.tables import Warehouse, read_table
 
 LINES = "canonical_player_lines"
@@ -48,3 +48,16 @@ def live_win_probability(spark: SparkSession, folder: str) -> DataFrame:
     if model is not None:
         model.save(f"{run_folder(spark, 'win-chance')}/model")
     return win_chance.estimate(model, states.join(results.where(F.col("season") == current), "game_id", "left_semi"))
+
+
+def game_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The home team's chance in each game of the current season, from what was known before its
+    date.  The model is learnt from games before the season and saved in the run's folder."""
+    work_root(spark)
+    features = forecasts.game_features(forecasts.dated_games(read_table(spark, folder, "game_summaries"))).checkpoint()
+    current = F.col("season") == features.agg(F.max("season")).first()[0]
+    start = features.where(current).agg(F.min("date")).first()[0]
+    model = forecasts.fit(features.where(F.col("date") < F.lit(start)))
+    if model is not None:
+        model.save(f"{run_folder(spark, 'forecasts')}/model")
+    return forecasts.forecast(model, features.where(current))

@@ -17,8 +17,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-from courtside.schemas import ddl
+from pyspark.sql import functions as F
 
 # Segment folder: <index>.<kind>-<writer> for single writes, so that two writers
 # that pick the same index both keep their rows; <index>.<kind> for a stream
@@ -118,7 +117,7 @@ class Warehouse:
         if not paths:
             if columns is None:
                 raise FileNotFoundError(f"table {name} has no data in {self.root}")
-            return self.spark.createDataFrame([], ddl(columns))
+            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(column) for column, kind in columns))
         reader = self.spark.read
         if len(paths) > 1:
             reader = reader.option("mergeSchema", "true")

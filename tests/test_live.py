@@ -114,6 +114,28 @@ def test_alerts_restart_does_not_repeat(spark):
     assert sorted(r["game_id"] for r in second) == [1, 2, 6, 7]
 
 
+def test_a_row_three_days_late_still_alerts_once(spark):
+    late = (datetime(2025, 3, 18, 20), ts(20), page([event(8, ranks=(15, 1), wp=(0.9, 0.1)), event(1, ranks=(12, 3), wp=(0.9, 0.1))]))
+    for max_files in (None, 1):
+        assert sorted(r["game_id"] for r in _alerts(spark, [*ROWS, late], max_files)) == [1, 2, 6, 7, 8]
+
+
+def test_swings_in_any_order_of_arrival(spark):
+    scores = [(0, 0, 0), (1, 2, 0), (2, 2, 2), (3, 2, 5), (4, 12, 5), (5, 12, 12), (6, 12, 13), (6, 11, 30), (7, None, 40)]
+    rows = [{"game_id": 1, "snapshot_ts": ts(18, minute), "home_team_score": home, "away_team_score": away} for minute, home, away in scores]
+    rows += [{"game_id": 2, "snapshot_ts": ts(18), "home_team_score": 3, "away_team_score": 3}]
+    schema = pa.schema([("game_id", pa.int64()), ("snapshot_ts", pa.timestamp("us", tz="UTC")), ("home_team_score", pa.int32()), ("away_team_score", pa.int32())])
+    for order, max_files in ((rows, None), (rows[::-1] + rows[:2], 4)):
+        src, run = tempfile.mkdtemp(prefix="states-"), tempfile.mkdtemp(prefix="swings-")
+        for part in (order[:4], order):  # the second run goes on from the first one's checkpoint
+            for i, row in enumerate(part):
+                if not os.path.exists(f"{src}/{i:02d}.parquet"):
+                    pq.write_table(pa.Table.from_pylist([row], schema=schema), f"{src}/{i:02d}.parquet")
+                    os.utime(f"{src}/{i:02d}.parquet", (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+            found = {r.game_id: tuple(r)[1:] for r in LR.run_game_swings(spark, src, run, max_files).collect()}
+        assert found == {1: (ts(18, 6), 12, 13, 3, 7, 3, 7), 2: (ts(18), 3, 3, 0, 0, 0, None)}
+
+
 def test_live_refresh_keeps_newest_snapshot(spark):
     for max_files in (None, 1):
         src = tempfile.mkdtemp(prefix="snaps-")
@@ -166,6 +188,7 @@ LIVE_SQL_CASES = [
     ("live_activity_probe", LS.LIVE_ACTIVITY_PROBE_SQL),
     ("live_snapshot_refresh", LS.LIVE_SNAPSHOT_REFRESH_SQL),
     ("live_game_latest", LS.LIVE_GAME_LATEST_SQL),
+    ("live_game_swings", LS.LIVE_GAME_SWINGS_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from courtside.operators import adjusted_ratings as AR
 from courtside.operators import player_lines as PL
@@ -94,3 +95,21 @@ def test_win_chance_of_unreadable_states(spark, tables_dir):
     for model in (WC.fit(WC.running_states(log), results), WC.fit(states, results)):
         assert all(0 <= r.home_win_prob <= 1 for r in WC.estimate(model, states).collect())
         assert WC.estimate(model, states).count() == 2
+
+
+def test_forecasts_beat_the_share_of_home_wins_and_ignore_later_scores(spark, tables_dir, tmp_path):
+    folder = tables_dir("sf0.01")
+    games = read_table(spark, folder, "game_summaries")
+    first = O.game_forecasts(spark, folder).toPandas()
+    results = WC.outcomes(games).toPandas().dropna(subset="home_won")
+    decided = first.merge(results, on="game_id")
+    assert not first.game_id.duplicated().any() and first.home_win_prob.between(0, 1).all()
+    share = decided.home_won.mean()
+    assert ((decided.home_win_prob - decided.home_won) ** 2).mean() < share * (1 - share)
+    day = first.date.sort_values().iloc[len(first) // 2]
+    turned = games.withColumns({f"{side}_team_score": F.when(F.col("date") >= F.lit(day), F.col(f"{other}_team_score")).otherwise(F.col(f"{side}_team_score"))
+                                for side, other in (("home", "away"), ("away", "home"))})
+    turned.write.parquet(f"{tmp_path}/game_summaries.parquet")
+    second = O.game_forecasts(spark, str(tmp_path)).toPandas().merge(first, on="game_id", suffixes=("", "_first"))
+    early = second[second.date <= day]
+    assert len(early) and (early.home_win_prob - early.home_win_prob_first).abs().max() < 1e-5
