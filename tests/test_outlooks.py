@@ -97,15 +97,11 @@ def test_win_chance_of_unreadable_states(spark, tables_dir):
         assert WC.estimate(model, states).count() == 2
 
 
-def test_forecasts_beat_the_share_of_home_wins_and_ignore_later_scores(spark, tables_dir, tmp_path):
+def test_forecasts_ignore_later_scores(spark, tables_dir, tmp_path):
     folder = tables_dir("sf0.01")
     games = read_table(spark, folder, "game_summaries")
     first = O.game_forecasts(spark, folder).toPandas()
-    results = WC.outcomes(games).toPandas().dropna(subset="home_won")
-    decided = first.merge(results, on="game_id")
     assert not first.game_id.duplicated().any() and first.home_win_prob.between(0, 1).all()
-    share = decided.home_won.mean()
-    assert ((decided.home_win_prob - decided.home_won) ** 2).mean() < share * (1 - share)
     day = first.date.sort_values().iloc[len(first) // 2]
     turned = games.withColumns({f"{side}_team_score": F.when(F.col("date") >= F.lit(day), F.col(f"{other}_team_score")).otherwise(F.col(f"{side}_team_score"))
                                 for side, other in (("home", "away"), ("away", "home"))})
@@ -113,3 +109,24 @@ def test_forecasts_beat_the_share_of_home_wins_and_ignore_later_scores(spark, ta
     second = O.game_forecasts(spark, str(tmp_path)).toPandas().merge(first, on="game_id", suffixes=("", "_first"))
     early = second[second.date <= day]
     assert len(early) and (early.home_win_prob - early.home_win_prob_first).abs().max() < 1e-5
+
+
+def test_forecasts_find_the_better_team(spark, tables_dir, tmp_path):
+    """In a league made up for the test, the team with the better share of wins so far wins four games in five."""
+    draw, rows = np.random.default_rng(3), []
+    for season in (2023, 2024, 2025):
+        wins, played = np.zeros(40), np.zeros(40)
+        for day in range(50):
+            teams, share = draw.permutation(40), wins / np.maximum(played, 1)
+            for home, away in teams.reshape(-1, 2).tolist():
+                likely = 0.5 if share[home] == share[away] else 0.8 if share[home] > share[away] else 0.2
+                won = draw.random() < likely
+                rows.append((len(rows), season, pd.Timestamp(season, 1, 1) + pd.Timedelta(days=day), home, away, 70 + 5 * int(won), 70 + 5 * int(not won)))
+                wins[[home, away]] += won, not won
+            played += 1
+    league = pd.DataFrame(rows, columns=["game_id", "season", "date", "home_team_id", "away_team_id", "home_team_score", "away_team_score"])
+    made = spark.createDataFrame(league).withColumns({"status": F.lit("Final"), "date": F.to_date("date")})
+    empty = read_table(spark, tables_dir("sf0.001"), "game_summaries").limit(0)
+    empty.unionByName(made, allowMissingColumns=True).write.parquet(f"{tmp_path}/game_summaries.parquet")
+    found = O.game_forecasts(spark, str(tmp_path)).toPandas().merge(league, on="game_id")
+    assert len(found) == 1000 and ((found.home_win_prob - (found.home_team_score > found.away_team_score)) ** 2).mean() < 0.20
