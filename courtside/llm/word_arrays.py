@@ -27,9 +27,11 @@ class BatchWords:
 def batch_words(texts: pa.Array, lower: bool = False) -> BatchWords:
     """Cut texts (null: empty) at ASCII white space; ``lower`` turns A-Z into a-z first."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(texts)
     flat = lists.flatten()
     there = pc.not_equal(flat, "")
     ends = np.cumsum(np.append(0, there.to_numpy(zero_copy_only=False)))[np.cumsum(pc.list_value_length(lists).to_numpy())]
-    coded = flat.filter(there).dictionary_encode()
+    words = flat.filter(there)
+    # Arrow's ascii_lower garbles a slice of texts that was cast, so it gets the new array of words.
+    coded = (pc.ascii_lower(words) if lower else words).dictionary_encode()
     return BatchWords(coded.dictionary, coded.indices.to_numpy().astype(np.int64), ends)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from courtside.llm import backoff_model
+from courtside.llm.word_arrays import batch_words, slices
 from courtside.session import run_folder
 from tests.llm.rows import documents, texts, words
 
@@ -35,6 +37,14 @@ def test_base_scores_whatever_is_sent_to_all_tasks(spark, monkeypatch, frequent)
         assert found[i].base_score == pytest.approx(base, rel=1e-6) and found[i].score < 0
 
 
+def test_every_slice_of_a_batch_gives_its_own_words():
+    corpus = [f"Word{i} " * (i % 7) + "The END" for i in range(3000)]
+    for part in slices(pa.array(corpus)):
+        found = batch_words(part, lower=True)
+        own = [w for text in part.to_pylist() for w in text.lower().split()]
+        assert found.distinct.take(pa.array(found.places)).to_pylist() == own and found.ends[-1] == len(own)
+
+
 def katz(corpus):
     """The probability of each word (None: an end, "new": any word never seen) after each context, from plain counts."""
     pairs = Counter(pair for text in corpus for pair in zip([None] + tokens(text), tokens(text)))
