@@ -120,3 +120,23 @@ def test_team_leaders_rank_one_is_best(spark, tables_dir):
         best = min(values) if stat == "defensive_rating" else max(values)
         assert all(r["value"] == best for r in board if r["rank"] == 1)
         assert max(r["rank"] for r in board) <= 10
+
+
+def shuffles(df):
+    """The physical plan's shuffles, as text."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_team_minutes_shuffle_narrow_rows_once(spark, tables_dir):
+    """Rows are not compared before they are shuffled, so no task holds a whole input split."""
+    assert len(shuffles(R.team_minutes_preagg(spark, tables_dir("sf0.01")))) == 1
+
+
+def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
+    from courtside.operators.games import distinct_rows
+
+    rows = [(1, 5, "x", None), (1, 5, None, "x"), (1, 5, None, None), (1, 5, "x", None), (1, 6, "x", None)]
+    df = spark.createDataFrame(rows, "game_id long, mp int, fg string, ft string")
+    found = distinct_rows(df, ["game_id", "mp"], ["game_id"]).collect()
+    assert sorted(map(tuple, found)) == [(1, 5), (1, 5), (1, 5), (1, 6)]
