@@ -10,17 +10,19 @@ Draws start from a hash of season, team and chunk, so reruns agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from courtside.operators import games as G
 
 DRAWS = 2_000
 CHUNK = 512
+LISTS_AT_ONCE = 64  # lists whose draws a task holds at the same time
 SUMS = ["pts", "pts_opp", "poss"]
 LOW, HIGH = 5, 95
 GAME_COLUMNS = ["status", "season", "postseason_tourney", "load_ts"]
@@ -29,14 +31,20 @@ GAME_COLUMNS = ["status", "season", "postseason_tourney", "load_ts"]
 def team_games(team_box: DataFrame, games: DataFrame) -> DataFrame:
     """One row per season, team and final game with its points and possessions."""
     final = G.canonical_games(games.select("game_id", *GAME_COLUMNS), GAME_COLUMNS).where(F.col("status") == G.FINAL)
-    rows = team_box.distinct().where("team_id is not null and poss > 0 and poss < double('infinity')")
+    rated = team_box.where("team_id is not null and poss > 0 and poss < double('infinity')")
+    rows = G.distinct_rows(rated, ["game_id", "team_id", *SUMS], ["game_id"])
     return rows.join(final.select("game_id", "season"), "game_id").groupBy("season", "team_id", "game_id").agg(
         *(F.sum(c).cast("double").alias(c) for c in SUMS))
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def drawn_sums(games: pa.Array, chunks: pa.Array, seeds: pa.Array) -> pa.Array:
+def drawn_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each list of games, DRAWS times the three sums of games drawn from it."""
+    for part in (batch.slice(at, LISTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, LISTS_AT_ONCE)):
+        sums = draw(part["list"], part["chunks"], part["seed"])
+        yield pa.RecordBatch.from_arrays([part["season"], part["team_id"], sums], ["season", "team_id", "sums"])
+
+
+def draw(games: pa.Array, chunks: pa.Array, seeds: pa.Array) -> pa.Array:
     found = []
     for rows, parts, seed in zip(games, chunks.to_pylist(), seeds.to_pylist()):
         values = np.stack([rows.values.field(c).to_numpy() for c in SUMS], axis=1)
@@ -65,7 +73,8 @@ def rating_ranges(team_box: DataFrame, games: DataFrame) -> DataFrame:
     dealt = rows.join(seasons.select("season", "team_id", "chunks"), ["season", "team_id"]).withColumn(
         "chunk", F.pmod(F.xxhash64("game_id"), F.col("chunks")))
     lists = dealt.groupBy("season", "team_id", "chunk", "chunks").agg(F.sort_array(F.collect_list(F.struct("game_id", *SUMS))).alias("list"))
-    drawn = lists.select("season", "team_id", drawn_sums("list", "chunks", F.xxhash64("season", "team_id", "chunk")).alias("sums"))
+    drawn = lists.select("season", "team_id", "list", "chunks", F.xxhash64("season", "team_id", "chunk").alias("seed")).mapInArrow(
+        drawn_sums, "season int, team_id bigint, sums array<double>")
     sides = ("off", "def", "net")
     ranges = drawn.groupBy("season", "team_id").applyInPandas(
         bounds, "season int, team_id bigint, " + ", ".join(f"{s}_{end} double" for s in sides for end in ("low", "high")))

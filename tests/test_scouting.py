@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,13 @@ def test_teams_that_share_an_abbreviation_stay_apart(spark):
                                   "game_id long, status string, season int, postseason_tourney string, load_ts timestamp")
     found = {(r.team_id, r.team_abbr): (r.current_abbr, r.games, r.shared) for r in G.learned_aliases(teams, games).collect()}
     assert found == {(10, "AAA"): ("BBB", 1, True), (10, "BBB"): ("BBB", 1, False), (11, "AAA"): ("AAA", 1, True)}
+
+
+def test_draws_are_given_out_a_few_lists_at_a_time():
+    games = [{"game_id": i, "pts": 70.0 + i, "pts_opp": 70.0, "poss": 68.0} for i in range(3)]
+    count = 3 * rating_ranges.LISTS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"season": [2024] * count, "team_id": list(range(count)), "list": [games] * count,
+                                        "chunks": [1] * count, "seed": list(range(count))})
+    found = list(rating_ranges.drawn_sums([batch]))
+    assert max(part.num_rows for part in found) == rating_ranges.LISTS_AT_ONCE
+    assert [team for part in found for team in part["team_id"].to_pylist()] == list(range(count))
