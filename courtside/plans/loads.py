@@ -107,22 +107,12 @@ def load_team_boxscores(warehouse: Warehouse, pages: DataFrame) -> None:
 
 
 def rebuild_season_stats(warehouse: Warehouse, aliases: dict[str, str] | None = None) -> None:
-    """Replace the team and player season tables.  The distinct played lines
-    (the largest shuffle) and the team sums are each computed once and
-    checkpointed into the shared checkpoint folder; both tables read them, and
-    a lost executor never sends the job back to the raw box scores."""
-    player_box = warehouse.read(PLAYERS)
-    played = P.played_rows(player_box).checkpoint()
-    inputs = SeasonInputs(warehouse.read(GAMES), warehouse.read(TEAMS), player_box, aliases,
-                          played=played)
-    staged = inputs.team_staged().checkpoint()
-    names = inputs.team_names()
-    warehouse.replace(TS.team_season_stats(staged, names), TEAM_STATS, partition_by=["season"])
-    lines = inputs.lines()
-    players = P.staged_player_sums(lines, TS.team_context(staged))
-    players = P.with_names(players, P.player_names(lines))
-    players = players.join(names, ["team_id", "season", "segment"], "left")
-    warehouse.replace(P.player_season_stats(players), PLAYER_STATS, partition_by=["season"])
+    """Replace the team and player season tables.  Both read the team sums, which
+    are small and checkpointed; the player lines themselves are never stored again."""
+    inputs = SeasonInputs(warehouse.read(GAMES), warehouse.read(TEAMS), warehouse.read(PLAYERS), aliases)
+    inputs.checkpoint_team_sums()
+    warehouse.replace(TS.team_season_stats(inputs.team_staged(), inputs.team_names()), TEAM_STATS, partition_by=["season"])
+    warehouse.replace(P.player_season_stats(inputs.named_player_staged()), PLAYER_STATS, partition_by=["season"])
 
 
 def nightly_refresh(warehouse: Warehouse, scoreboard_pages: DataFrame, player_pages: DataFrame,

@@ -24,6 +24,7 @@ from courtside.sources.tables import Warehouse, path_exists
 VERSIONS = "season_versions"
 VERSION_COLUMNS = [("table_name", "string"), ("season", "int"), ("version", "string")]
 STORED_UNTIL = "2025-03-01 00:00:00"
+MOST_SENT = 2_000_000  # games whose ids may be sent to all tasks
 
 
 def loaded(games: DataFrame, since: datetime | str) -> DataFrame:
@@ -43,9 +44,9 @@ def touched_seasons(games: DataFrame, since: datetime | str) -> DataFrame:
 def season_tables(games: DataFrame, team_box: DataFrame, player_box: DataFrame) -> dict[str, DataFrame]:
     """The team and player season tables.  A player is shown by a name of the same season, so seasons don't depend on one another."""
     inputs = SeasonInputs(games, team_box, player_box)
-    names = inputs.lines().groupBy("player_id", "season").agg(F.max("player").alias("player"))
-    players = inputs.player_staged().join(names, ["player_id", "season"], "left").join(inputs.team_names(), ["team_id", "season", "segment"], "left")
-    return {TEAM_STATS: TS.team_season_stats(inputs.team_staged(), inputs.team_names()), PLAYER_STATS: P.player_season_stats(players)}
+    inputs.checkpoint_team_sums()
+    return {TEAM_STATS: TS.team_season_stats(inputs.team_staged(), inputs.team_names()),
+            PLAYER_STATS: P.player_season_stats(inputs.named_player_staged(("player_id", "season")))}
 
 
 def rebuild(warehouse: Warehouse, games: DataFrame, seasons: list[int] | None = None) -> None:
@@ -57,8 +58,10 @@ def rebuild(warehouse: Warehouse, games: DataFrame, seasons: list[int] | None =
     else:
         # A game may have final rows of several seasons; it counts in that of its preferred row.
         columns = ["status", "season", "postseason_tourney", "load_ts"]
-        wanted = G.canonical_games(games.select("game_id", *columns), columns).where(F.col("season").isin(seasons)).select("game_id")
-        games, team_box, player_box = (table.join(wanted, "game_id", "left_semi") for table in (games, team_box, player_box))
+        wanted = G.canonical_games(games.select("game_id", *columns), columns).where(F.col("season").isin(seasons)).select("game_id").checkpoint()
+        games = games.join(wanted, "game_id", "left_semi")
+        if wanted.count() <= MOST_SENT:  # leaves out other seasons' lines before they are shuffled; else the joins with the games do it
+            team_box, player_box = (table.join(F.broadcast(wanted), "game_id", "left_semi") for table in (team_box, player_box))
     spark, version, rows = warehouse.spark, uuid.uuid4().hex, []
     for name, table in season_tables(games, team_box, player_box).items():
         path = f"{warehouse.root}/{name}/{version}"
