@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import games as G
@@ -31,8 +31,7 @@ GAME_COLUMNS = ["status", "season", "postseason_tourney", "load_ts"]
 def team_games(team_box: DataFrame, games: DataFrame) -> DataFrame:
     """One row per season, team and final game with its points and possessions."""
     final = G.canonical_games(games.select("game_id", *GAME_COLUMNS), GAME_COLUMNS).where(F.col("status") == G.FINAL)
-    rated = team_box.where("team_id is not null and poss > 0 and poss < double('infinity')")
-    rows = G.distinct_rows(rated, ["game_id", "team_id", *SUMS], ["game_id"])
+    rows = team_box.distinct().where("team_id is not null and poss > 0 and poss < double('infinity')")
     return rows.join(final.select("game_id", "season"), "game_id").groupBy("season", "team_id", "game_id").agg(
         *(F.sum(c).cast("double").alias(c) for c in SUMS))
 
@@ -65,19 +64,31 @@ def bounds(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found)
 
 
+def in_order(rows: str) -> list[Column]:
+    """The sums of an array of structs, added from first to last."""
+    def total(name: str) -> Column:
+        return F.aggregate(rows, F.lit(0.0), lambda done, row: done + row[name]).alias(name)
+
+    return [total(name) for name in SUMS]
+
+
 def rating_ranges(team_box: DataFrame, games: DataFrame) -> DataFrame:
     """Offensive, defensive and net rating per season and team, each with its 5th and 95th percentile."""
     rows = team_games(team_box, games).checkpoint()
-    seasons = rows.groupBy("season", "team_id").agg(F.count(F.lit(1)).alias("games"), *(F.sum(c).alias(c) for c in SUMS))
+    seasons = rows.groupBy("season", "team_id").agg(F.count(F.lit(1)).alias("games"))
     seasons = seasons.withColumn("chunks", F.ceil(F.col("games") / CHUNK).cast("int"))
     dealt = rows.join(seasons.select("season", "team_id", "chunks"), ["season", "team_id"]).withColumn(
         "chunk", F.pmod(F.xxhash64("game_id"), F.col("chunks")))
     lists = dealt.groupBy("season", "team_id", "chunk", "chunks").agg(F.sort_array(F.collect_list(F.struct("game_id", *SUMS))).alias("list"))
+    # Added up in the order of games and chunks, as a sum of doubles depends on it.
+    chunk_sums = lists.select("season", "team_id", F.struct("chunk", *in_order("list")).alias("part"))
+    totals = chunk_sums.groupBy("season", "team_id").agg(F.sort_array(F.collect_list("part")).alias("parts")).select(
+        "season", "team_id", *in_order("parts"))
     drawn = lists.select("season", "team_id", "list", "chunks", F.xxhash64("season", "team_id", "chunk").alias("seed")).mapInArrow(
         drawn_sums, "season int, team_id bigint, sums array<double>")
     sides = ("off", "def", "net")
     ranges = drawn.groupBy("season", "team_id").applyInPandas(
         bounds, "season int, team_id bigint, " + ", ".join(f"{s}_{end} double" for s in sides for end in ("low", "high")))
     rating = {"off": F.col("pts"), "def": F.col("pts_opp"), "net": F.col("pts") - F.col("pts_opp")}
-    return seasons.join(ranges, ["season", "team_id"]).select("season", "team_id", "games", *(column for s in sides for column in (
+    return seasons.join(totals, ["season", "team_id"]).join(ranges, ["season", "team_id"]).select("season", "team_id", "games", *(column for s in sides for column in (
         (100 * rating[s] / F.col("poss")).alias(f"{s}_rtg"), F.col(f"{s}_low"), F.col(f"{s}_high"))))
