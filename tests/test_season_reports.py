@@ -1,6 +1,7 @@
 """Season reports against their SQL statement, on the regular and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.plans import season_reports as R
 from courtside.plans import season_sql as S
@@ -133,6 +134,20 @@ def test_team_minutes_shuffle_narrow_rows_once(spark, tables_dir):
     assert len(shuffles(R.team_minutes_preagg(spark, tables_dir("sf0.01")))) == 1
 
 
+def test_repeats_are_looked_for_in_all_shuffle_partitions(spark):
+    """Merged partitions would have a task hold many times the rows."""
+    from courtside.operators.games import distinct_rows
+
+    rows = spark.range(1000).select("id", (F.col("id") % 7).alias("mp"))
+    assert distinct_rows(rows, ["id", "mp"], ["id"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_team_rows_are_shuffled_before_they_take_segments(spark, tables_dir):
+    """Sums of every segment, from every task, would take more room than the rows."""
+    found = shuffles(R.team_season_record(spark, tables_dir("sf0.01")))
+    assert not [line for line in found if "segment#" in line]
+
+
 def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
     from courtside.operators.games import distinct_rows
 
