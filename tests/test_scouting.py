@@ -67,6 +67,15 @@ def test_similar_seasons(spark, n, kwargs, least):
     assert len(found) == len(rows) and np.mean(near) >= least
 
 
+def test_boxes_are_searched_in_tasks_of_their_own(spark):
+    """Small boxes would be merged into one task, which then sorts all that is found."""
+    table = comparables.profiles(rates(spark, 60))
+    rows = table.withColumn("boxes", F.array(F.pmod("player_id", F.lit(12)).cast("int")))
+    members = table.select(*(F.col(c).alias(c) for c in table.columns), F.pmod("player_id", F.lit(12)).cast("int").alias("box"))
+    found = comparables.found_in_boxes(rows, members, 12)
+    assert found.rdd.getNumPartitions() == 12 and found.count() > 0
+
+
 def test_percentiles_grow_day_by_day(spark):
     rows = [(2020, v) for v in (5, 5, 1, 9, None, 3)] + [(2021, 5)]
     lines = spark.createDataFrame([(s, *[v] * 6) for s, v in rows], "season int, " + ", ".join(f"{c} int" for c in percentiles.FIGURES))
