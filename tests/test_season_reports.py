@@ -148,6 +148,13 @@ def test_team_rows_are_shuffled_before_they_take_segments(spark, tables_dir):
     assert not [line for line in found if "segment#" in line]
 
 
+def test_team_minutes_are_summed_apart_from_the_rows_they_are_joined_to(spark, tables_dir):
+    """Otherwise a task holds a share of the player lines and of the team rows at once."""
+    teams = spark.read.parquet(f"{tables_dir('sf0.01')}/team_boxscores.parquet").select("game_id", "team_id", "pts")
+    found = shuffles(teams.join(R.team_minutes_preagg(spark, tables_dir("sf0.01")).hint("merge"), ["game_id", "team_id"]))
+    assert len(found) == 3
+
+
 def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
     from courtside.operators.games import distinct_rows
 
