@@ -155,6 +155,16 @@ def test_team_minutes_are_summed_apart_from_the_rows_they_are_joined_to(spark, t
     assert len(found) == 3
 
 
+def test_player_lines_are_shuffled_once(spark, tables_dir):
+    """They meet their game and add up where they were compared; only one wide row per line is ever sent."""
+    from courtside.operators.player_stats import player_sums
+
+    lines = R.SeasonInputs.from_folder(spark, tables_dir("sf0.01")).lines()
+    plan = player_sums(lines)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [below for line, below in zip(plan, plan[1:]) if "Exchange" in line]
+    assert len([row for row in sent if "fg3a" in row]) == 1
+
+
 def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
     from courtside.operators.games import distinct_rows
 
