@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from courtside.llm import backoff_model
 from courtside.llm.word_arrays import batch_words, slices
-from courtside.session import run_folder
+from courtside.session import run_folder, work_root
 from tests.llm.rows import documents, texts, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -91,3 +93,15 @@ def test_no_training_texts(spark):
     docs = documents(spark)
     model = backoff_model.fit(docs.where("doc_id < 0"), run_folder(spark, "test"))
     assert all(r.score <= 0 and r.n_known == 0 for r in model.score(docs).collect())
+
+
+def test_only_entries_stay_on_disk_and_take_few_bytes(spark):
+    rng = random.Random(5)
+    made = [[f"w{rng.randrange(5000)}" for _ in range(400)] for _ in range(1000)]  # words made up for the test
+    docs = spark.createDataFrame([(" ".join(text),) for text in made], "text string").coalesce(2)
+    root = Path(work_root(spark).removeprefix("file:"))
+    before, folder = set(root.iterdir()), run_folder(spark, "test")
+    backoff_model.fit(docs, folder)
+    assert [str(path) for path in set(root.iterdir()) - before] == [folder.removeprefix("file:")]
+    entries = len({pair for text in made for pair in zip([None] + text, text + [None])}) + 5001
+    assert sum(path.stat().st_size for path in root.joinpath(Path(folder).name).rglob("*.parquet")) < 24 * entries
