@@ -50,7 +50,7 @@ KINDS = {"key": np.int64, "score": np.float32, "base": np.float64}
 PAIRS = "context long, word long, count long"
 PAIR_CELLS = "bucket int, context binary, word binary, count binary"
 ENTRY_CELLS = "sent boolean, bucket int, key binary, score binary, base binary"
-LOOKUP_CELLS = "bucket int, key binary, row binary, sums binary"
+LOOKUP_CELLS = "bucket int, key binary, text binary, row binary, sums binary"
 TOTALS = "row long, texts long, n_tokens long, n_known long, base_score double, score double"
 SUMS = pa.schema([(name, pa.int64()) for name in ("row", "texts", "n_tokens", "n_known")] + [(name, pa.float64()) for name in ("base_score", "score")])
 
@@ -158,7 +158,9 @@ def answers(batches):
         if cell["bucket"] != bucket:
             bucket, entries, table = cell["bucket"], [], None
         if cell["row"] is None:
-            entries.append((long_keys(cell["key"]), *(np.frombuffer(cell[name], KINDS[name]) for name in ("score", "base"))))
+            key = long_keys(cell["key"])
+            base = np.zeros(len(key)) if cell["base"] is None else np.frombuffer(cell["base"], KINDS["base"])
+            entries.append((key, np.frombuffer(cell["score"], KINDS["score"]), base))
             continue
         if table is None:
             table = {name: np.concatenate([np.empty(0, kind), *(part[i] for part in entries)]) for i, (name, kind) in enumerate(KINDS.items())}
@@ -166,11 +168,11 @@ def answers(batches):
             table = by_key(table)
         at, hit = find(table, long_keys(cell["key"]))
         if hit.any():
-            at, row = at[hit], np.frombuffer(cell["row"], np.int64)[hit]
-            starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            at, text = at[hit], np.frombuffer(cell["text"], np.uint16)[hit]
+            starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
             base, none = table["base"][at], np.zeros(len(starts), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
-                row[starts], none, none, np.add.reduceat((base > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
+                np.frombuffer(cell["row"], np.int64)[text[starts]], none, none, np.add.reduceat((base > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
                 np.add.reduceat(table["score"][at].astype(float), starts))], schema=SUMS)
 
 
@@ -236,9 +238,10 @@ class BackoffModel:
                 keys, asking = np.append(tokens.distinct[tokens.place[~known]], pairs[~hit]), np.append(tokens.text[~known], texts[~hit])
                 order = np.argsort(asking.astype(np.uint16), kind="stable")
                 keys = keys[order]
-                asked = cells(keys, buckets, key=short_keys(keys), row=row[asking[order]])
-                yield pa.RecordBatch.from_pydict(asked | {"sums": pa.nulls(len(asked["bucket"]), pa.binary())})
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([row[0] % buckets], pa.int32()), "key": pa.nulls(1, pa.binary()),
+                asked = cells(keys, buckets, key=short_keys(keys), text=asking[order].astype(np.uint16))
+                count = len(asked["bucket"])
+                yield pa.RecordBatch.from_pydict(asked | {"row": pa.array([row.tobytes()] * count, pa.binary()), "sums": pa.nulls(count, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([row[0] % buckets], pa.int32()), "key": pa.nulls(1, pa.binary()), "text": pa.nulls(1, pa.binary()),
                                                   "row": pa.nulls(1, pa.binary()), "sums": pa.array([sums.serialize().to_pybytes()], pa.binary())})
 
         asked = self.entries.unionByName(rows.select("row", "text").mapInArrow(look_up, LOOKUP_CELLS), allowMissingColumns=True)
@@ -330,11 +333,13 @@ def weigh(pairs: DataFrame, scratch: str, folder: str) -> BackoffModel:
 
     def pack(batches):
         for batch in batches:
-            sent = batch["count"].to_numpy() >= least_sent
-            for chosen in (True, False):
-                table = {name: batch[name].to_numpy()[sent == chosen] for name in KINDS}
+            sent, word = batch["count"].to_numpy() >= least_sent, batch["base"].to_numpy() > 0
+            for chosen, rows in ((True, sent), (False, ~sent & word), (False, ~sent & ~word)):
+                table = {name: batch[name].to_numpy()[rows] for name in KINDS}
                 key = table.pop("key")
                 packed = cells(key, 1 if chosen else buckets, key=key if chosen else short_keys(key), **table)
+                if not chosen and not table["base"].any():  # pairs add nothing to it
+                    packed["base"] = pa.nulls(len(packed["bucket"]), pa.binary())
                 yield pa.RecordBatch.from_pydict({"sent": np.full(len(packed["bucket"]), chosen)} | packed)
 
     entries.mapInArrow(pack, ENTRY_CELLS).write.partitionBy("sent").parquet(f"{folder}/entries")
