@@ -103,5 +103,6 @@ def test_only_entries_stay_on_disk_and_take_few_bytes(spark):
     before, folder = set(root.iterdir()), run_folder(spark, "test")
     backoff_model.fit(docs, folder)
     assert [str(path) for path in set(root.iterdir()) - before] == [folder.removeprefix("file:")]
+    assert [path.name for path in root.joinpath(Path(folder).name).iterdir()] == ["entries"]
     entries = len({pair for text in made for pair in zip([None] + text, text + [None])}) + 5001
     assert sum(path.stat().st_size for path in root.joinpath(Path(folder).name).rglob("*.parquet")) < 24 * entries
