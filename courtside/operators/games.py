boxscore_reconciliation: find repeated player lines by a few columns

Symptom: boxscore_reconciliation spilled to disk on large player tables.
Evidence: to find repeated lines, each scan task kept whole rows of 27 columns in memory. At 60 times sf0.1 one task needed 518 MB and the query spilled 584 MB.
Fix: lines are compared by game, team, points and a hash of the other columns, after rows are spread evenly over all shuffle partitions; a game that holds many lines doesn't fill one task.
Effect: at 1 GB of input CPU 631 -> 354 s, shuffle 3.15 -> 1.20 GB, spill 1.89 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 885 -> 210 MB; at 6 GB of input CPU 2696 -> 1106 s, shuffle 18.81 -> 7.31 GB, spill 12.38 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 591 -> 346 s, shuffle 3.14 -> 1.13 GB, spill 1.69 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 885 -> 214 MB.

@@ -51,18 +51,19 @@ def canonical_games(games: DataFrame, columns: list[str] | None = None) -> DataF
         "game_id", *[F.col(f"best.{c}").alias(c) for c in carried])
 
 
-def distinct_rows(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+def distinct_rows(rows: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
     """``columns`` of every different row; rows that differ only elsewhere stay apart, by a 64-bit hash of the other columns.
 
     Few stored rows are repeats, so they are brought together by ``keys`` first:
     no task then holds the rows of a whole input split to compare them.  The
     session's number of shuffle partitions is kept: merged partitions would
-    have a task compare, join and sum up several times as many rows at once."""
+    have a task compare, join and sum up several times as many rows at once.
+    Without ``keys`` rows are spread evenly, also where one game holds many of them."""
     others = [c for c in rows.columns if c not in columns]
     # A hash passes over NULLs, so it also takes in which columns are NULL.
     rest = F.xxhash64(F.lit(0), *others, *(F.isnull(c) for c in others)).alias("_rest")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select(*columns, rest).repartition(parts, *keys).distinct().drop("_rest")
+    return rows.select(*columns, rest).repartition(parts, *(keys or [*columns, "_rest"])).distinct().drop("_rest")
 
 
 def segment_list(game_type: Column, conference_game_flg: Column) -> Column:

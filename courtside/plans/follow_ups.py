@@ -60,7 +60,8 @@ def boxscore_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["game_id", "team_id"]
     teams = read_table(spark, folder, "team_boxscores").groupBy(*keys).agg(
         F.max("pts").alias("team_pts"), (F.max("pts") != F.min("pts")).alias("unequal"))
-    players = read_table(spark, folder, "player_boxscores").distinct().groupBy(*keys).agg(F.sum("pts").alias("player_pts"))
+    lines = G.distinct_rows(read_table(spark, folder, "player_boxscores"), [*keys, "pts"])
+    players = lines.groupBy(*keys).agg(F.sum("pts").alias("player_pts"))
     points = [F.col(c) for c in ("game_pts", "team_pts", "player_pts")]
     differ = F.coalesce(F.greatest(*points) != F.least(*points), F.lit(False)) | F.coalesce("unequal", F.lit(False))
     missing = points[0].isNull() | points[1].isNull() | points[2].isNull()

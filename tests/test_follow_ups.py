@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import datetime
 
+from courtside.operators import games as G
 from courtside.operators import scoreboard as SB
 from courtside.plans import follow_up_sql as FS
 from courtside.plans import follow_ups as FU
@@ -38,6 +39,31 @@ def test_alerts_and_reconciliation_equal_their_sql(spark, tables_dir):
         assert_same(FU.boxscore_reconciliation(spark, tables_dir(name)), con, FS.BOXSCORE_RECONCILIATION_SQL)
 
 
+def test_reconciliation_compares_player_lines_by_few_columns(spark, tmp_path):
+    """Small tables made up for the test: one line stored twice, two that differ only in the name, and lines without team or points."""
+    tables = {
+        "game_summaries": ("status string, season int, home_team_id long, away_team_id long, home_team_score int, away_team_score int, "
+                           "postseason_tourney string, load_ts timestamp", [(1, "Final", 2020, 10, 11, 8, 5, None, None), (2, "Final", 2020, 10, None, 3, 5, None, None)]),
+        "team_boxscores": ("team_id long, pts int", [(1, 10, 8), (1, 11, 5), (2, None, 5)]),
+        "player_boxscores": ("team_id long, player string, pts int, dnp_reason string", [
+            (1, 10, "Ann", 4, None), (1, 10, "Ann", 4, None), (1, 10, "Bo", 4, None), (1, 10, None, None, "ill"), (1, 11, "Cy", None, None), (2, None, "Di", 5, None)]),
+    }
+    for name, (columns, rows) in tables.items():
+        spark.createDataFrame(rows, f"game_id long, {columns}").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = FU.boxscore_reconciliation(spark, str(tmp_path))
+    assert sorted((r.game_id, r.side, r.team_pts, r.player_pts, r.verdict) for r in found.collect()) == [
+        (1, "away", 5, None, "incomplete"), (1, "home", 8, 8, "agree"), (2, "away", None, None, "incomplete"), (2, "home", None, None, "incomplete")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("Aggregate" in line and "dnp_reason" in line for line in plan)
+
+
+def test_lines_of_one_game_are_compared_in_many_tasks(spark):
+    rows = spark.createDataFrame([(1, 10, 2, k // 2) for k in range(400)], "game_id long, team_id long, pts int, player_id long")
+    found = G.distinct_rows(rows, ["game_id", "team_id", "pts"])
+    sizes = [len(part) for part in found.rdd.glom().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 60
+
+
 def test_no_game_is_alerted_twice(spark, tables_dir):
     states, sent = (read_table(spark, tables_dir("sf0.01"), t) for t in ("live_game_log", "sent_alerts"))
     first = FU.unsent_alerts(states, sent)
