@@ -44,8 +44,11 @@ def upcoming_games(games: DataFrame, team_box: DataFrame, as_of: str | date) ->
         sides = F.explode(F.array(side("home", "away"), side("away", "home"))).alias("side")
         return rows.select("game_id", "season", "date", sides).select("game_id", "season", "date", "side.*")
 
-    figures = team_box.distinct().groupBy("game_id", "team_id").agg(*(F.sum(c).alias(c) for c in ("pts", "pts_opp", "poss")))
-    past = by_side(canon.where(F.col("status") == G.FINAL))
+    sums = ["pts", "pts_opp", "poss"]
+    figures = G.distinct_rows(team_box, ["game_id", "team_id", *sums]).groupBy("game_id", "team_id").agg(*(F.sum(c).alias(c) for c in sums))
+    # Only the seasons with games ahead count: one small row each, however many games are stored.
+    seasons = F.broadcast(upcoming.select("season").distinct())
+    past = by_side(canon.where(F.col("status") == G.FINAL).join(seasons, "season", "left_semi"))
     won, lost = (F.when(test, 1).otherwise(0) for test in (F.col("margin") > 0, F.col("margin") < 0))
     form = before_date(past.join(figures, ["game_id", "team_id"], "left"), by_side(upcoming), ["team_id", "season"],
                        {"wins": won, "losses": lost} | {c: F.col(c) for c in ("pts", "pts_opp", "poss")})

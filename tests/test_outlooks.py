@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import adjusted_ratings as AR
 from courtside.operators import player_lines as PL
+from courtside.operators import previews
 from courtside.operators import win_chance as WC
 from courtside.plans import outlook_sql as OS
 from courtside.plans import outlooks as O
@@ -24,6 +25,23 @@ def test_previews_and_player_lines_equal_their_sql(spark, tables_dir):
         assert_same(O.canonical_player_lines(spark, tables_dir(name)), con, OS.CANONICAL_PLAYER_LINES_SQL)
 
 
+def test_previews_read_only_seasons_with_games_ahead(spark):
+    """Small tables made up for the test: an earlier season, games without season or team, and a team row stored twice."""
+    games = [(1, "Final", 2025, "2025-03-01", 10, 11, 80, 70), (2, "Final", 2025, "2025-03-05", 11, 10, 60, 66), (3, "Final", 2024, "2024-03-01", 10, 11, 50, 90),
+             (4, "Final", None, "2025-03-02", 10, 11, 50, 90), (5, "Final", 2025, "2025-03-06", None, 11, 50, 90),
+             (6, "Scheduled", 2025, "2025-04-01", 10, 11, 0, 0), (7, "Scheduled", None, "2025-04-01", 10, 11, 0, 0), (8, "Scheduled", 2025, "2025-04-01", None, 12, 0, 0)]
+    columns = "game_id long, status string, season int, date string, home_team_id long, away_team_id long, home_team_score int, away_team_score int"
+    games = spark.createDataFrame(games, columns).selectExpr("*", "null postseason_tourney", "timestamp '2025-03-10' load_ts").withColumn("date", F.to_date("date"))
+    box = spark.createDataFrame([(1, 10, 80, 70, 50.0, 0.0), (1, 10, 80, 70, 50.0, -0.0), (1, 10, 80, 70, 50.0, None), (2, 10, 66, 60, 100.0, 1.0), (3, 10, 50, 90, 50.0, 1.0)],
+                                "game_id long, team_id long, pts int, pts_opp int, poss double, net_rtg double")
+    found = previews.upcoming_games(games, box, "2025-03-22")
+    assert sorted(tuple(r)[:1] + tuple(r)[5:] for r in found.collect()) == [
+        (6, 2, 0, 27, 13.0, 1, 2, 26, None, 2, 2), (7, 0, 0, None, None, 0, 0, None, None, 0, 0), (8, 0, 0, None, None, 0, 0, None, None, 0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("Join LeftSemi" in line and "season" in line for line in plan)
+    assert not any("Aggregate" in line and "net_rtg" in line for line in plan)
+
+
 def test_every_player_line_is_merged_or_rejected(spark, tables_dir):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="lines-"))
     lines = read_table(spark, tables_dir("odd"), "player_boxscores")
